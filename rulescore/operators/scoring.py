@@ -117,25 +117,46 @@ def score(
     return out
 
 
+def rule_results(rules: Sequence[Rule], unknown_credit: float = UNKNOWN_CREDIT) -> Column:
+    """All rule outcomes of the current row as one array, in catalog order.
+
+    Keeping the array unexploded gives nested per-subject results with no
+    shuffle: nothing has to be regrouped by subject.
+    """
+    return F.array(*[rule_result(r, unknown_credit) for r in rules])
+
+
+def _as_text(c: Column) -> Column:
+    return c.cast("string")
+
+
 def criterion_statuses(
     subjects: DataFrame,
     rules: Sequence[Rule],
     keys: Sequence[str],
     extra: Sequence[str] = (),
+    with_probe_value: bool = False,
 ) -> DataFrame:
     """One row per subject and criterion: keys, rule_name, criterion_ord, status,
-    flag (1 when the predicate holds), probe, and any ``extra`` subject columns."""
+    flag (1 when the predicate holds), probe, and any ``extra`` subject columns.
+
+    With ``with_probe_value`` the subject's probe column is added as text
+    (``probe_value``; dates as yyyy-MM-dd, booleans as true or false).
+    """
     entries = []
     for rule in rules:
         for c in rule.criteria:
-            entries.append(
-                F.struct(
-                    F.lit(rule.name).alias("rule_name"),
-                    F.lit(c.ord).cast("int").alias("criterion_ord"),
-                    status(c).alias("status"),
-                    F.lit(c.probe).cast("string").alias("probe"),
-                )
-            )
+            fields = [
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(c.ord).cast("int").alias("criterion_ord"),
+                F.lit(c.predicate).alias("predicate"),
+                F.lit(c.probe).cast("string").alias("probe"),
+                status(c).alias("status"),
+            ]
+            if with_probe_value:
+                value = _as_text(F.col(f"`{c.probe}`")) if c.probe else F.lit(None).cast("string")
+                fields.append(value.alias("probe_value"))
+            entries.append(F.struct(*fields))
     return subjects.select(
         *[F.col(f"`{k}`") for k in keys],
         *[F.col(f"`{e}`") for e in extra],

@@ -77,13 +77,14 @@ def _conform(section: str, m: Column, i: Column) -> Column:
     return F.struct(*fields)
 
 
+def _conformer(section: str):
+    return lambda m, i: _conform(section, m, i)
+
+
 def union_members(requests: DataFrame) -> Column:
     """All members of a request's three lists as one array of conformed structs."""
     return F.concat(
-        *[
-            F.transform(F.coalesce(F.col(s), F.array()), lambda m, i, s=s: _conform(s, m, i))
-            for s in SECTIONS
-        ]
+        *[F.transform(F.coalesce(F.col(s), F.array()), _conformer(s)) for s in SECTIONS]
     )
 
 
