@@ -131,3 +131,28 @@ def upsert(
             f"{path}/_log"
         )
     return spark.read.parquet(f"{path}/snapshot/version={version}")
+
+
+def replace_by_key(
+    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], version: int
+) -> DataFrame:
+    """Replace the rows of ``updates``' keys in the keyed table at ``path``.
+
+    Used for running aggregates: each stream batch carries the new values of
+    the groups it touched.  Versioned and committed like a snapshot, so a
+    replayed batch rewrites its own version.
+    """
+    committed = current_version(spark, path)
+    earlier = _committed(spark, path, version - 1) if committed is not None else []
+    if earlier:
+        current = read_snapshot(spark, path, earlier[-1])
+        kept = current.join(updates.select(*key), list(key), "left_anti")
+        merged = kept.unionByName(updates)
+    else:
+        merged = updates
+    merged.write.mode("overwrite").parquet(f"{path}/snapshot/version={version}")
+    if committed is None or version > committed:
+        spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
+            f"{path}/_log"
+        )
+    return spark.read.parquet(f"{path}/snapshot/version={version}")
