@@ -143,8 +143,10 @@ def _decode_status(code: Column) -> Column:
     return F.when(code == 2, F.lit(True)).when(code == 0, F.lit(False))
 
 
-def _best_parent_status(people: Column, card: str, job_value: str) -> Column:
-    parents = F.filter(people, lambda y: y["family_role"].isin(*PARENT_RELATIONSHIPS))
+def _best_parent_status(
+    people: Column, card: str, job_value: str, roles: tuple[str, ...] = PARENT_RELATIONSHIPS
+) -> Column:
+    parents = F.filter(people, lambda y: y["family_role"].isin(*roles))
     codes = F.transform(parents, lambda y: _status_code(y[card], y["job_type"], job_value))
     return _decode_status(F.array_max(codes))
 
@@ -232,6 +234,7 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
         {
             "_parent_builder": _best_parent_status(p, "has_bocw_card", "bocw"),
             "_parent_unorganised": _best_parent_status(p, "has_uow_card", "uow"),
+            "_father_builder": _best_parent_status(p, "has_bocw_card", "bocw", ("father",)),
             "_father_card": _best_card(p, "father"),
             "_mother_card": _best_card(p, "mother"),
         }
@@ -240,6 +243,7 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
         p,
         lambda x: x.withField("parent_builder", F.col("_parent_builder"))
         .withField("parent_unorganised", F.col("_parent_unorganised"))
+        .withField("father_builder", F.col("_father_builder"))
         .withField("father_card", F.col("_father_card"))
         .withField("mother_card", F.col("_mother_card"))
         .withField("sibling_label", F.concat(_letter(x, True), _rank(p, x)))
@@ -248,7 +252,7 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
     return staged.withColumn("people", people).drop(
         "_kept", "_resp_slot", "_resp_gender", "_parent_listed", "_wife_slot",
         "_husband_slot", "_roles", "_parent_builder", "_parent_unorganised",
-        "_father_card", "_mother_card",
+        "_father_builder", "_father_card", "_mother_card",
     )
 
 
@@ -266,15 +270,23 @@ def member_rows(latest: DataFrame) -> DataFrame:
 
 
 def subject_rows(
-    households: DataFrame, as_of: str | _dt.date | None = None, keep: tuple[str, ...] = ("household_id",)
+    households: DataFrame,
+    as_of: str | _dt.date | None = None,
+    keep: tuple[str, ...] = ("household_id",),
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Subjects of the household catalog: members, features, age and as_of."""
+    """Subjects of the household catalog: members, features, age and as_of.
+
+    ``extra`` adds more per-person features (father_card, mother_card,
+    father_builder) for catalogs that use them.
+    """
     rows = explode_people(with_people(households), list(keep))
     return rows.select(
         *keep,
         "slot",
         *MEMBER_COLUMNS,
         *FEATURE_COLUMNS,
+        *extra,
         years_crossed("dob", as_of_column(as_of)).alias("age_years"),
         as_of_column(as_of).alias("as_of"),
     )

@@ -37,8 +37,54 @@ def holds(predicate: str) -> Column:
     return F.coalesce(F.expr(predicate), F.lit(False))
 
 
+class _Flags:
+    """Names of the per-row flag columns a catalog needs.
+
+    Every distinct predicate and every distinct probe's NULL test is computed
+    once, as its own boolean column, in a projection before the rule
+    outcomes.  The outcome projection then only adds small integers, which
+    keeps generated code small for large catalogs and evaluates a predicate
+    shared by several rules once.
+    """
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.pred: dict[str, str] = {}
+        self.null: dict[str, str] = {}
+        for rule in rules:
+            for c in rule.criteria:
+                self.pred.setdefault(c.predicate, f"_p{len(self.pred)}")
+                if c.probe is not None:
+                    self.null.setdefault(c.probe, f"_n{len(self.null)}")
+
+    def columns(self) -> list[Column]:
+        return [holds(p).alias(n) for p, n in self.pred.items()] + [
+            F.col(f"`{p}`").isNull().alias(n) for p, n in self.null.items()
+        ]
+
+    def passes(self, c: Criterion) -> Column:
+        return F.col(self.pred[c.predicate])
+
+    def unknown(self, c: Criterion) -> Column:
+        return ~self.passes(c) & F.col(self.null[c.probe])
+
+    def failed(self, c: Criterion) -> Column:
+        return ~self.passes(c) & ~F.col(self.null[c.probe])
+
+    def status(self, c: Criterion) -> Column:
+        s = F.when(self.passes(c), F.lit(PASS))
+        if c.probe is None:
+            return s.otherwise(F.lit(NEUTRAL))
+        return s.when(F.col(self.null[c.probe]), F.lit(UNKNOWN)).otherwise(F.lit(FAIL))
+
+
+def with_flags(subjects: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> tuple[DataFrame, _Flags]:
+    """``keep`` columns plus one flag column per distinct predicate and probe."""
+    flags = _Flags(rules)
+    return subjects.select(*[F.col(f"`{k}`") for k in keep], *flags.columns()), flags
+
+
 def status(c: Criterion) -> Column:
-    """pass / neutral / unknown / fail for one criterion."""
+    """pass / neutral / unknown / fail for one criterion (self-contained form)."""
     s = F.when(holds(c.predicate), F.lit(PASS))
     if c.probe is None:
         return s.otherwise(F.lit(NEUTRAL))
@@ -52,20 +98,22 @@ def _count(flags: list[Column]) -> Column:
     return total
 
 
-def rule_result(rule: Rule, unknown_credit: float = UNKNOWN_CREDIT) -> Column:
-    """Struct of one rule's outcome for the current row."""
+def rule_result(rule: Rule, unknown_credit: float = UNKNOWN_CREDIT, flags: _Flags | None = None) -> Column:
+    """Struct of one rule's outcome for the current row.
+
+    With ``flags`` the outcome reads the precomputed flag columns; without,
+    it evaluates the predicates itself.
+    """
     n = len(rule.criteria)
-    passes = [holds(c.predicate) for c in rule.criteria]
-    unknowns = [
-        ~holds(c.predicate) & F.col(f"`{c.probe}`").isNull()
-        for c in rule.criteria
-        if c.probe is not None
-    ]
-    fails = [
-        ~holds(c.predicate) & F.col(f"`{c.probe}`").isNotNull()
-        for c in rule.criteria
-        if c.probe is not None
-    ]
+    probed = [c for c in rule.criteria if c.probe is not None]
+    if flags is not None:
+        passes = [flags.passes(c) for c in rule.criteria]
+        unknowns = [flags.unknown(c) for c in probed]
+        fails = [flags.failed(c) for c in probed]
+    else:
+        passes = [holds(c.predicate) for c in rule.criteria]
+        unknowns = [~holds(c.predicate) & F.col(f"`{c.probe}`").isNull() for c in probed]
+        fails = [~holds(c.predicate) & F.col(f"`{c.probe}`").isNotNull() for c in probed]
     n_pass, n_unknown, n_fail = _count(passes), _count(unknowns), _count(fails)
     eligible = n_pass == n
     score = (
@@ -99,14 +147,24 @@ def score(
     exclusion condition is evaluated too (column ``excluded``) and forces
     eligible to false and the score to 0 where it holds.
     """
+    exclusions = {}
+    source = subjects
+    if apply_exclusions:
+        exclusions = {r.name: f"_x{i}" for i, r in enumerate(rules)}
+        source = subjects.withColumns(
+            {
+                exclusions[r.name]: holds(r.exclusion) if r.exclusion else F.lit(False)
+                for r in rules
+            }
+        )
+    staged, flags = with_flags(source, rules, [*keys, *exclusions.values()])
     results = []
     for rule in rules:
-        r = rule_result(rule, unknown_credit)
+        r = rule_result(rule, unknown_credit, flags)
         if apply_exclusions:
-            excluded = holds(rule.exclusion) if rule.exclusion else F.lit(False)
-            r = r.withField("excluded", excluded)
+            r = r.withField("excluded", F.col(exclusions[rule.name]))
         results.append(r)
-    out = subjects.select(*[F.col(f"`{k}`") for k in keys], F.inline_outer(F.array(*results)))
+    out = staged.select(*[F.col(f"`{k}`") for k in keys], F.inline_outer(F.array(*results)))
     if apply_exclusions:
         out = out.withColumns(
             {
@@ -137,12 +195,17 @@ def criterion_statuses(
     extra: Sequence[str] = (),
     with_probe_value: bool = False,
 ) -> DataFrame:
-    """One row per subject and criterion: keys, rule_name, criterion_ord, status,
-    flag (1 when the predicate holds), probe, and any ``extra`` subject columns.
+    """One row per subject and criterion: keys, rule_name, criterion_ord,
+    predicate, probe, status, flag (1 when the predicate holds) and any
+    ``extra`` subject columns.
 
     With ``with_probe_value`` the subject's probe column is added as text
     (``probe_value``; dates as yyyy-MM-dd, booleans as true or false).
     """
+    probes = sorted({c.probe for r in rules for c in r.criteria if c.probe}) if with_probe_value else []
+    text = {p: f"_v{i}" for i, p in enumerate(probes)}
+    source = subjects.withColumns({text[p]: _as_text(F.col(f"`{p}`")) for p in probes}) if probes else subjects
+    staged, flags = with_flags(source, rules, [*keys, *extra, *text.values()])
     entries = []
     for rule in rules:
         for c in rule.criteria:
@@ -151,30 +214,32 @@ def criterion_statuses(
                 F.lit(c.ord).cast("int").alias("criterion_ord"),
                 F.lit(c.predicate).alias("predicate"),
                 F.lit(c.probe).cast("string").alias("probe"),
-                status(c).alias("status"),
+                flags.status(c).alias("status"),
+                F.when(flags.passes(c), 1).otherwise(0).alias("flag"),
             ]
             if with_probe_value:
-                value = _as_text(F.col(f"`{c.probe}`")) if c.probe else F.lit(None).cast("string")
+                value = F.col(text[c.probe]) if c.probe else F.lit(None).cast("string")
                 fields.append(value.alias("probe_value"))
             entries.append(F.struct(*fields))
-    return subjects.select(
+    return staged.select(
         *[F.col(f"`{k}`") for k in keys],
         *[F.col(f"`{e}`") for e in extra],
         F.inline_outer(F.array(*entries)),
-    ).withColumn("flag", F.when(F.col("status") == PASS, 1).otherwise(0))
+    )
 
 
 def verdicts(subjects: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) -> DataFrame:
     """One row per subject and rule: 1 when every predicate holds, else 0."""
+    staged, flags = with_flags(subjects, rules, keys)
     entries = []
     for rule in rules:
         all_hold = F.lit(True)
         for c in rule.criteria:
-            all_hold = all_hold & holds(c.predicate)
+            all_hold = all_hold & flags.passes(c)
         entries.append(
             F.struct(
                 F.lit(rule.name).alias("rule_name"),
                 F.when(all_hold, 1).otherwise(0).alias("verdict"),
             )
         )
-    return subjects.select(*[F.col(f"`{k}`") for k in keys], F.inline_outer(F.array(*entries)))
+    return staged.select(*[F.col(f"`{k}`") for k in keys], F.inline_outer(F.array(*entries)))
