@@ -288,3 +288,27 @@ def child_scholarship_screening(
     return score(subjects, [rule], SUBJECT_KEYS).select(
         "household_id", "slot", "eligible", "n_pass", "n_unknown", "score"
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the family and location rows.
+HOUSEHOLD_FAMILIES_CLEAN_SQL = """
+WITH latest AS (
+  SELECT * FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+)
+SELECT household_id,
+  CASE WHEN trim(caste) <> '' THEN trim(caste) END AS caste,
+  CASE WHEN trim(caste_category) <> '' THEN trim(caste_category) END AS caste_category,
+  CASE WHEN trim(ration_card_type) <> '' THEN trim(ration_card_type) END AS ration_card_type,
+  CASE WHEN lower(trim(pr_of_cg)) IN ('yes', 'true') THEN true WHEN lower(trim(pr_of_cg)) IN ('no', 'false') THEN false END AS pr_of_cg,
+  CASE WHEN lower(trim(has_phone)) IN ('yes', 'true') THEN true WHEN lower(trim(has_phone)) IN ('no', 'false') THEN false END AS has_phone,
+  CASE WHEN lower(trim(has_residence_certificate)) IN ('yes', 'true') THEN true WHEN lower(trim(has_residence_certificate)) IN ('no', 'false') THEN false END AS has_residence_certificate,
+  CASE WHEN lower(trim(ptgo_or_pvtg)) IN ('yes', 'true') THEN true WHEN lower(trim(ptgo_or_pvtg)) IN ('no', 'false') THEN false END AS ptgo_or_pvtg,
+  CASE WHEN lower(trim(are_forest_dwellers)) IN ('yes', 'true') THEN true WHEN lower(trim(are_forest_dwellers)) IN ('no', 'false') THEN false END AS are_forest_dwellers,
+  coalesce(trim(neighbourhood_phone) <> '', false) AS has_neighbourhood_phone,
+  CASE WHEN lower(trim(location.area_type)) IN ('rural', 'urban') THEN lower(trim(location.area_type)) END AS location_type,
+  coalesce(CASE WHEN regexp_full_match(trim(location.pincode), '[+-]?[0-9]+') THEN try_cast(trim(location.pincode) AS INTEGER) END, 0) AS pincode,
+  coalesce(CASE WHEN regexp_full_match(trim(location.ward_number), '[+-]?[0-9]+') THEN try_cast(trim(location.ward_number) AS INTEGER) END, 0) AS ward_number,
+  CASE WHEN trim(location.village) <> '' THEN trim(location.village) END AS village
+FROM latest
+"""

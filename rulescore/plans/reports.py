@@ -252,3 +252,23 @@ def rule_catalog_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_display_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """A one-line display label for every rule."""
     return display_labels(read_table(spark, base_dir, "rule_criteria"))
+
+
+# Reference SQL (DuckDB, tables as views) for the catalog views.
+RULE_DISPLAY_LABELS_SQL = """
+SELECT catalog, rule_name, concat_ws(' : ', rule_name, catalog, department, rule_id) AS label
+FROM rule_criteria
+QUALIFY row_number() OVER (PARTITION BY catalog, rule_name ORDER BY criterion_ord) = 1
+"""
+
+RULE_CATALOG_LOAD_SQL = """
+SELECT catalog, rule_name,
+  coalesce(first(rule_id ORDER BY criterion_ord), rule_name) AS rule_id,
+  CAST(min(rule_ord) AS INTEGER) AS rule_ord,
+  CAST(count(*) AS INTEGER) AS n_criteria,
+  list(predicate ORDER BY criterion_ord) AS predicates,
+  list(probe ORDER BY criterion_ord) AS probes,
+  first(exclusion ORDER BY criterion_ord) FILTER (WHERE exclusion IS NOT NULL) AS exclusion
+FROM rule_criteria
+GROUP BY catalog, rule_name
+"""

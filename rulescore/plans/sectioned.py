@@ -85,3 +85,33 @@ def sectioned_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         "request_id", "section", "position", F.explode(F.array_distinct("dsw")).alias("tag")
     )
     return tags.groupBy("section", "tag").agg(F.count(F.lit(1)).alias("n_members"))
+
+
+# Reference SQL (DuckDB, tables as views) for the stacked member lists.
+SECTIONED_UNION_MEMBERS_SQL = """
+WITH b AS (
+  SELECT request_id, 'bocw' AS section, unnest(bocw) AS m, generate_subscripts(bocw, 1) AS position
+  FROM sectioned_households
+), p AS (
+  SELECT request_id, 'pmmvy' AS section, unnest(pmmvy) AS m, generate_subscripts(pmmvy, 1) AS position
+  FROM sectioned_households
+), r AS (
+  SELECT request_id, 'rte' AS section, unnest(rte) AS m, generate_subscripts(rte, 1) AS position
+  FROM sectioned_households
+)
+SELECT request_id, section, CAST(position AS INTEGER) AS position, m.id AS member_id, m.family_id, m.name, m.dob,
+  CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS VARCHAR) AS class,
+  CAST([] AS VARCHAR[]) AS dsw, coalesce(m.received_benefits, CAST([] AS VARCHAR[])) AS received_benefits,
+  0 AS n_dsw
+FROM b
+UNION ALL
+SELECT request_id, section, CAST(position AS INTEGER), m.id, m.family_id, m.name, m.dob, m.gender, CAST(NULL AS VARCHAR),
+  coalesce(m.dsw, CAST([] AS VARCHAR[])), coalesce(m.received_benefits, CAST([] AS VARCHAR[])),
+  CAST(len(coalesce(m.dsw, CAST([] AS VARCHAR[]))) AS INTEGER)
+FROM p
+UNION ALL
+SELECT request_id, section, CAST(position AS INTEGER), m.id, m.family_id, m.name, m.dob, m.gender, m.class,
+  coalesce(m.dsw, CAST([] AS VARCHAR[])), CAST([] AS VARCHAR[]),
+  CAST(len(coalesce(m.dsw, CAST([] AS VARCHAR[]))) AS INTEGER)
+FROM r
+"""

@@ -263,3 +263,53 @@ def resubmission_eligibility_changes(
         F.col("previous_eligible") != F.col("latest_eligible")
     )
     return both.filter((F.col("_n") == 2) & changed).drop("_n")
+
+
+# Reference SQL (DuckDB, tables as views, as_of 2026-01-01) for the worker
+# subject rows and the features derived from them.
+WORKER_SUBJECTS_SQL = """
+WITH latest AS (
+  SELECT * FROM workers
+  QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1
+)
+SELECT worker_id, age, number_of_children,
+  CASE WHEN lower(trim(gender)) IN ('male', 'female', 'other') THEN lower(trim(gender)) END AS gender,
+  CASE WHEN trim(occupation) <> '' AND lower(trim(occupation)) <> 'unknown' THEN trim(occupation) END AS occupation,
+  CASE WHEN trim(marital_status) <> '' AND lower(trim(marital_status)) <> 'unknown' THEN trim(marital_status) END AS marital_status,
+  CASE WHEN trim(pregnancy_status) <> '' AND lower(trim(pregnancy_status)) <> 'unknown' THEN trim(pregnancy_status) END AS pregnancy_status,
+  CASE WHEN trim(health_status) <> '' AND lower(trim(health_status)) <> 'unknown' THEN trim(health_status) END AS health_status,
+  CASE WHEN trim(children_school_or_college) <> '' AND lower(trim(children_school_or_college)) <> 'unknown' THEN trim(children_school_or_college) END AS children_school_or_college,
+  CASE WHEN trim(children_married) <> '' AND lower(trim(children_married)) <> 'unknown' THEN trim(children_married) END AS children_married,
+  CASE WHEN trim(occupation_of_surviving_spouse) <> '' AND lower(trim(occupation_of_surviving_spouse)) <> 'unknown' THEN trim(occupation_of_surviving_spouse) END AS occupation_of_surviving_spouse,
+  CASE WHEN trim(home_ownership_status) <> '' AND lower(trim(home_ownership_status)) <> 'unknown' THEN trim(home_ownership_status) END AS home_ownership_status,
+  CASE WHEN regexp_full_match(trim(bocw_card_registration_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+       THEN try_cast(substr(trim(bocw_card_registration_date), 1, 10) AS DATE) END AS bocw_card_registration_date,
+  CASE WHEN lower(trim(spouse_alive)) IN ('yes', 'true') THEN true WHEN lower(trim(spouse_alive)) IN ('no', 'false') THEN false END AS spouse_alive,
+  CASE WHEN lower(trim(receiving_pension)) IN ('yes', 'true') THEN true WHEN lower(trim(receiving_pension)) IN ('no', 'false') THEN false END AS receiving_pension,
+  CASE WHEN lower(trim(receiving_government_aid)) IN ('yes', 'true') THEN true WHEN lower(trim(receiving_government_aid)) IN ('no', 'false') THEN false END AS receiving_government_aid,
+  DATE '2026-01-01' AS as_of
+FROM latest
+"""
+
+WORKER_TENURE_CALENDAR_SQL = f"""
+WITH s AS ({WORKER_SUBJECTS_SQL})
+SELECT worker_id,
+  CAST(year(as_of) - year(bocw_card_registration_date) AS INTEGER) AS tenure_years,
+  CAST(12 * (year(as_of) - year(bocw_card_registration_date)) + month(as_of) - month(bocw_card_registration_date) AS INTEGER) AS tenure_months,
+  CAST(date_diff('day', bocw_card_registration_date, as_of) AS INTEGER) AS tenure_days
+FROM s
+"""
+
+FEATURE_FLAG_SQL = f"""
+WITH s AS ({WORKER_SUBJECTS_SQL})
+SELECT worker_id, CASE WHEN health_status IS NOT NULL THEN CAST(health_status = 'Deceased' AS INTEGER) END AS flag
+FROM s
+"""
+
+FEATURE_TENURE_SQL = f"""
+WITH s AS ({WORKER_SUBJECTS_SQL})
+SELECT worker_id,
+  date_diff('day', bocw_card_registration_date, as_of) / 365.25 AS tenure_years_exact,
+  date_diff('day', bocw_card_registration_date, as_of) / 365.25 >= 3 AS tenure_ok
+FROM s
+"""

@@ -54,3 +54,46 @@ def with_blank_as_null(df: DataFrame) -> DataFrame:
             for c, t in df.dtypes
         ]
     )
+
+
+def merge_header_cells(cells: list[str | None], use_last: bool = True) -> str:
+    """One column name from its header cells: the last non-blank cell, or all
+    non-blank cells joined by a space."""
+    parts = [c.lstrip("﻿").strip() for c in cells if c is not None and c.strip() != ""]
+    if not parts:
+        return ""
+    return parts[-1] if use_last else " ".join(parts)
+
+
+def read_multi_header_csv(
+    spark: SparkSession, path: str, n_headers: int, use_last: bool = True
+) -> DataFrame:
+    """Read a CSV export whose first ``n_headers`` rows are header rows.
+
+    Column names merge each column's header cells (see merge_header_cells).
+    Every file of the export starts with the same header rows; rows equal to
+    a header row are dropped wherever they occur, so a folder of such files
+    reads as one table.  Cells stay text.
+    """
+    if n_headers < 1:
+        raise ValueError("a CSV export has at least one header row")
+    raw = (
+        spark.read.option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .csv(path)
+    )
+    headers = raw.take(n_headers)
+    if len(headers) < n_headers:
+        raise ValueError(f"{path} has fewer than {n_headers} rows")
+    names = []
+    for i, c in enumerate(raw.columns):
+        name = merge_header_cells([h[i] for h in headers], use_last) or c
+        names.append(name)
+    is_header = F.lit(False)
+    for h in headers:
+        same = F.lit(True)
+        for i, c in enumerate(raw.columns):
+            same = same & F.col(c).eqNullSafe(F.lit(h[i]))
+        is_header = is_header | same
+    return raw.filter(~is_header).toDF(*names)

@@ -177,3 +177,14 @@ def late_submission_report(
     )
     _run(writer, trigger_once)
     return read_snapshot(spark, f"{out}/report").select("day", "n_rows", "n_late", "max_delay_hours")
+
+
+# Reference SQL (DuckDB, tables as views): the report over all rows read.
+LATE_SUBMISSION_REPORT_SQL = """
+SELECT CAST(surveyed_at AS DATE) AS day,
+  count(*) AS n_rows,
+  count(*) FILTER (WHERE received_at > surveyed_at + INTERVAL 7 DAY) AS n_late,
+  max(date_diff('microsecond', surveyed_at, received_at) / 3600000000.0) AS max_delay_hours
+FROM households
+GROUP BY 1
+"""
