@@ -192,7 +192,7 @@ def household_intake_rejects(
     The rejects are written as a table; scoring still reads every member, with
     unparseable values as NULL (unknown).
     """
-    out = out_dir or table_dir(spark, "household_intake_rejects")
+    out = out_dir or table_dir(spark, "household_intake_rejects", base_dir)
     return write_table(intake_rejects(latest(spark, base_dir)), out)
 
 
@@ -221,7 +221,7 @@ def household_screening_batch(
     Writes the rejects of the intake next to the results and returns the
     results table read back.
     """
-    out = out_dir or table_dir(spark, "household_screening_batch")
+    out = out_dir or table_dir(spark, "household_screening_batch", base_dir)
     household_intake_rejects(spark, base_dir, f"{out}/rejects")
     return write_table(household_scores(spark, base_dir, as_of), f"{out}/results")
 

@@ -199,7 +199,7 @@ def household_latest_snapshot(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge household submissions into a one-row-per-household snapshot table."""
-    out = out_dir or table_dir(spark, "household_latest_snapshot")
+    out = out_dir or table_dir(spark, "household_latest_snapshot", base_dir)
     return upsert_households(spark, read_table(spark, base_dir, "households"), out)
 
 
@@ -221,7 +221,7 @@ def household_tables_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store locations, families and members of the latest submissions; count them back."""
-    out = out_dir or table_dir(spark, "household_tables_export")
+    out = out_dir or table_dir(spark, "household_tables_export", base_dir)
     families = hp.household_families_clean(spark, base_dir)
     location_cols = ["location_type", "pincode", "ward_number", "village"]
     locations = families.select("household_id", *location_cols)

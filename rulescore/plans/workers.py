@@ -52,7 +52,7 @@ def worker_intake_rejects(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Latest worker records with malformed dates or out-of-domain values, and why."""
-    out = out_dir or table_dir(spark, "worker_intake_rejects")
+    out = out_dir or table_dir(spark, "worker_intake_rejects", base_dir)
     latest = wk.latest_workers(read_table(spark, base_dir, "workers"))
     return write_table(wk.worker_rejects(latest), out)
 
@@ -64,7 +64,7 @@ def worker_screening_batch(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score each worker's latest record against the worker catalog; written as a table."""
-    out = out_dir or table_dir(spark, "worker_screening_batch")
+    out = out_dir or table_dir(spark, "worker_screening_batch", base_dir)
     worker_intake_rejects(spark, base_dir, f"{out}/rejects")
     return write_table(worker_scores(spark, base_dir, as_of), f"{out}/results")
 
@@ -133,7 +133,7 @@ def results_json_export(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write nested worker results as JSON Lines with explicit nulls; read them back."""
-    out = out_dir or table_dir(spark, "results_json_export")
+    out = out_dir or table_dir(spark, "results_json_export", base_dir)
     nested = worker_results_nested(spark, base_dir, as_of)
     docs = nested.select(
         "worker_id",
@@ -208,7 +208,7 @@ def worker_latest_snapshot(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert worker records into a current table, one row per worker, latest winning."""
-    out = out_dir or table_dir(spark, "worker_latest_snapshot")
+    out = out_dir or table_dir(spark, "worker_latest_snapshot", base_dir)
     return upsert_workers(spark, read_table(spark, base_dir, "workers"), out)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,9 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    """Folder of a named output table under the shared folder."""
-    return f"{shared_dir(spark)}/rulescore/{name}"
+def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder of a named output table under the shared folder.
+
+    With ``source`` (the input folder) the folder is keyed by it too, so a
+    stream checkpoint or a snapshot built from one input is never resumed or
+    merged with another input's rows.
+    """
+    folder = f"{shared_dir(spark)}/rulescore/{name}"
+    if source is not None:
+        folder = f"{folder}/src-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
+    return folder
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

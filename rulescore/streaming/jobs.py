@@ -78,7 +78,7 @@ def household_stream_screening(
     trigger_once: bool = True,
 ) -> DataFrame:
     """Score household documents as they arrive; append results to a file sink."""
-    out = out_dir or table_dir(spark, "household_stream_screening")
+    out = out_dir or table_dir(spark, "household_stream_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "household")
     stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
     results = household_stream_scores(stream, rules, as_of)
@@ -107,7 +107,7 @@ def worker_stream_screening(
     trigger_once: bool = True,
 ) -> DataFrame:
     """Score worker records as they arrive; append results to a file sink."""
-    out = out_dir or table_dir(spark, "worker_stream_screening")
+    out = out_dir or table_dir(spark, "worker_stream_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "worker")
     stream = _stream(spark, stream_source(base_dir, "workers"), WORKERS)
     results = worker_stream_scores(stream, rules, as_of)
@@ -128,7 +128,7 @@ def household_snapshot_stream(
     trigger_once: bool = True,
 ) -> DataFrame:
     """Keep the one-row-per-household snapshot current from a stream of submissions."""
-    out = out_dir or table_dir(spark, "household_snapshot_stream")
+    out = out_dir or table_dir(spark, "household_snapshot_stream", base_dir)
     stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -163,7 +163,7 @@ def late_submission_report(
     counted however late it comes); each batch's updated days replace their
     rows in the report table.
     """
-    out = out_dir or table_dir(spark, "late_submission_report")
+    out = out_dir or table_dir(spark, "late_submission_report", base_dir)
     stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
     counts = late_counts(stream)
 
