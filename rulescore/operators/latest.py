@@ -21,12 +21,21 @@ def latest_per_key(
     Rows tied on the whole tuple are expected to be identical copies; any one
     of them is kept.  Output columns are the input columns in input order.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
-    name = key_name or (key if isinstance(key, str) else "_key")
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    if isinstance(key, str) and key_name in (None, key):
+        # The key leaves the aggregate as the grouping column itself, so the
+        # output keeps its hash partitioning on the key and later per-key
+        # aggregates and windows need no further shuffle.
+        others = [c for c in df.columns if c != key]
+        packed = F.struct(*[F.col(f"`{c}`") for c in others])
+        latest = df.groupBy(key).agg(F.max_by(packed, order).alias("_latest"))
+        return latest.select(
+            *[F.col(key) if c == key else F.col(f"_latest.`{c}`").alias(c) for c in df.columns]
+        )
+    key_col = F.col(key) if isinstance(key, str) else key
     packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     return (
-        df.groupBy(key_col.alias(name))
+        df.groupBy(key_col.alias(key_name or "_key"))
         .agg(F.max_by(packed, order).alias("_latest"))
         .select("_latest.*")
     )

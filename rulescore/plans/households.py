@@ -31,17 +31,29 @@ SUBJECT_KEYS = ("household_id", "slot")
 VALID_GENDERS = ("male", "female", "other", "unknown")
 
 
-def latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hh.latest_households(read_table(spark, base_dir, "households"))
+MEMBER_INPUT = ("household_id", "received_at", "surveyed_at", "members")
+
+
+def latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Each household's latest submission, reading only ``columns`` (all when None).
+
+    The latest row is picked with the row packed into one aggregate value,
+    which the optimizer cannot prune through, so jobs name the columns they
+    need and the scan reads only those.
+    """
+    rows = read_table(spark, base_dir, "households")
+    if columns is not None:
+        rows = rows.select(*columns)
+    return hh.latest_households(rows)
 
 
 def _people(spark: SparkSession, base_dir: str) -> DataFrame:
-    return hh.explode_people(hh.with_people(latest(spark, base_dir)), ["household_id"])
+    return hh.explode_people(hh.with_people(latest(spark, base_dir, MEMBER_INPUT)), ["household_id"])
 
 
 def household_members_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed, cleaned member rows of each household's latest submission."""
-    return hh.member_rows(latest(spark, base_dir))
+    return hh.member_rows(latest(spark, base_dir, MEMBER_INPUT))
 
 
 def household_families_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,12 +92,12 @@ def household_subjects(
     spark: SparkSession, base_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Subject rows of the household catalog."""
-    return hh.subject_rows(latest(spark, base_dir), as_of)
+    return hh.subject_rows(latest(spark, base_dir, MEMBER_INPUT), as_of)
 
 
 def member_name_normalise(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every member name with white-space runs made one space, blank names included."""
-    rows = latest(spark, base_dir).select(
+    rows = latest(spark, base_dir, MEMBER_INPUT).select(
         "household_id", F.posexplode(F.col("members")).alias("_pos", "_m")
     )
     clean = collapse_whitespace(F.col("_m.name"))
@@ -134,7 +146,7 @@ def household_card_gap_days(
 def feature_term(spark: SparkSession, base_dir: str, term: str = "Construction") -> DataFrame:
     """Whether each kept member's raw job text contains ``term`` (case-sensitive)."""
     people = hh.explode_people(
-        latest(spark, base_dir).withColumn("people", hh.kept_members(F.col("members"))),
+        latest(spark, base_dir, MEMBER_INPUT).withColumn("people", hh.kept_members(F.col("members"))),
         ["household_id"],
     )
     return people.select("household_id", "slot", F.col("job").contains(term).alias("has_term"))
@@ -193,7 +205,7 @@ def household_intake_rejects(
     unparseable values as NULL (unknown).
     """
     out = out_dir or table_dir(spark, "household_intake_rejects", base_dir)
-    return write_table(intake_rejects(latest(spark, base_dir)), out)
+    return write_table(intake_rejects(latest(spark, base_dir, MEMBER_INPUT)), out)
 
 
 def household_rules(spark: SparkSession, base_dir: str):

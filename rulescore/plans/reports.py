@@ -149,16 +149,23 @@ def household_benefit_counts(
 ) -> DataFrame:
     """Per household: kept members, eligible pairs, rules reached, best partial score.
 
-    Scores come out of the household rows already partitioned by
-    household_id, so this aggregate reuses that partitioning.
+    Both aggregates group by household_id (first with the rule), and the
+    scores come out of household rows already hash-partitioned by
+    household_id, so neither needs a shuffle of its own.  Every rule scores
+    every kept member, so a rule's row count is the member count.
     """
     scores = hp.household_scores(spark, base_dir, as_of)
     s = F.col("score")
-    return scores.groupBy("household_id").agg(
-        F.count_distinct("slot").cast("int").alias("n_members"),
-        F.count(F.when(s == 1, 1)).cast("int").alias("n_eligible_pairs"),
-        F.count_distinct(F.when(s == 1, F.col("rule_name"))).cast("int").alias("n_rules_reached"),
-        F.max(F.when((s > 0) & (s < 1), s)).alias("best_partial"),
+    per_rule = scores.groupBy("household_id", "rule_name").agg(
+        F.count(F.lit(1)).alias("_members"),
+        F.count(F.when(s == 1, 1)).alias("_eligible"),
+        F.max(F.when((s > 0) & (s < 1), s)).alias("_partial"),
+    )
+    return per_rule.groupBy("household_id").agg(
+        F.max("_members").cast("int").alias("n_members"),
+        F.sum("_eligible").cast("int").alias("n_eligible_pairs"),
+        F.count(F.when(F.col("_eligible") > 0, 1)).cast("int").alias("n_rules_reached"),
+        F.max("_partial").alias("best_partial"),
     )
 
 
@@ -166,7 +173,9 @@ def pincode_rule_rollup(
     spark: SparkSession, base_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
 ) -> DataFrame:
     """Household rule outcomes rolled up by postal code."""
-    latest = hp.latest(spark, base_dir).withColumn("pincode", pincode_text(F.col("location")))
+    latest = hp.latest(spark, base_dir, (*hp.MEMBER_INPUT, "location")).withColumn(
+        "pincode", pincode_text(F.col("location"))
+    )
     subjects = hh.subject_rows(latest, as_of, keep=("household_id", "pincode"))
     scores = score(subjects, hp.household_rules(spark, base_dir), ["pincode"])
     out = _outcome_counts(scores, ["pincode", "rule_name"])
