@@ -313,3 +313,51 @@ def family_rows(latest: DataFrame) -> DataFrame:
 def pincode_text(location: Column) -> Column:
     """location.pincode trimmed, with blank and NULL as one NULL group."""
     return blank_to_null(location["pincode"])
+
+
+def household_join(members: DataFrame, families: DataFrame) -> DataFrame:
+    """Members with their family's columns; families without members drop out.
+
+    For member and family tables stored apart (as written by the tables
+    export).  Both sides are keyed by household_id; tables bucketed on it
+    join without a shuffle.
+    """
+    return members.join(families, "household_id", "inner")
+
+
+def flat_features(members: DataFrame) -> DataFrame:
+    """Household features of a flat member table (one row per member), by window.
+
+    Needs household_id, slot, family_role, gender, dob, has_bocw_card,
+    has_uow_card and job_type.  Adds parent_builder, parent_unorganised,
+    father_builder, father_card, mother_card, sibling_label and child_label,
+    with the same meaning as in ``with_people``.  Every window is partitioned
+    by household_id, so one shuffle (none if the table is already
+    partitioned by it) serves them all.
+    """
+    from pyspark.sql import Window
+
+    hh_window = Window.partitionBy("household_id")
+    role = F.col("family_role")
+    parent = role.isin(*PARENT_RELATIONSHIPS)
+
+    def best(code: Column, who: Column) -> Column:
+        return _decode_status(F.max(F.when(who, code)).over(hh_window))
+
+    builder = _status_code(F.col("has_bocw_card"), F.col("job_type"), "bocw")
+    unorganised = _status_code(F.col("has_uow_card"), F.col("job_type"), "uow")
+    card = F.when(F.col("has_bocw_card"), 2).when(F.col("has_bocw_card").isNull(), 1).otherwise(0)
+    group = Window.partitionBy("household_id", "family_role", "gender").orderBy(F.col("dob").desc_nulls_last())
+    rank = F.rank().over(group).cast("string")
+    row = F.struct(role.alias("family_role"), F.col("gender").alias("gender"))
+    return members.withColumns(
+        {
+            "parent_builder": best(builder, parent),
+            "parent_unorganised": best(unorganised, parent),
+            "father_builder": best(builder, role == "father"),
+            "father_card": best(card, role == "father"),
+            "mother_card": best(card, role == "mother"),
+            "sibling_label": F.concat(_letter(row, True), rank),
+            "child_label": F.concat(_letter(row, False), rank),
+        }
+    )

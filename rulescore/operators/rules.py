@@ -38,6 +38,10 @@ class Rule:
     catalog: str | None = None
     exclusion: str | None = None
     department: str | None = None
+    # Helper columns computed before this rule's criteria, as (name, SQL)
+    # pairs.  They are scoped to the rule: two rules may define the same
+    # helper name differently.
+    features: tuple[tuple[str, str], ...] = ()
 
     @property
     def key(self) -> str:

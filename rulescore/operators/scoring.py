@@ -37,6 +37,12 @@ def holds(predicate: str) -> Column:
     return F.coalesce(F.expr(predicate), F.lit(False))
 
 
+# Stand-ins for a missing answer in sentinel mode, by column type.
+SENTINELS = {"string": "'unknown'", "date": "DATE '1857-08-30'"}
+NUMBER_SENTINEL = "-19"
+NUMERIC = ("double", "float", "int", "bigint", "smallint", "tinyint")
+
+
 class _Flags:
     """Names of the per-row flag columns a catalog needs.
 
@@ -44,25 +50,27 @@ class _Flags:
     once, as its own boolean column, in a projection before the rule
     outcomes.  The outcome projection then only adds small integers, which
     keeps generated code small for large catalogs and evaluates a predicate
-    shared by several rules once.
+    shared by several rules once.  Predicates of a rule with its own helper
+    columns are computed in that rule's scope.
     """
 
     def __init__(self, rules: Sequence[Rule]):
-        self.pred: dict[str, str] = {}
+        self.pred: dict[tuple[str | None, str], str] = {}
         self.null: dict[str, str] = {}
         for rule in rules:
+            scope = rule.name if rule.features else None
             for c in rule.criteria:
-                self.pred.setdefault(c.predicate, f"_p{len(self.pred)}")
+                self.pred.setdefault((scope, c.predicate), f"_p{len(self.pred)}")
                 if c.probe is not None:
                     self.null.setdefault(c.probe, f"_n{len(self.null)}")
+        self._scope: str | None = None
 
-    def columns(self) -> list[Column]:
-        return [holds(p).alias(n) for p, n in self.pred.items()] + [
-            F.col(f"`{p}`").isNull().alias(n) for p, n in self.null.items()
-        ]
+    def scoped(self, rule: Rule) -> "_Flags":
+        self._scope = rule.name if rule.features else None
+        return self
 
     def passes(self, c: Criterion) -> Column:
-        return F.col(self.pred[c.predicate])
+        return F.col(self.pred[(self._scope, c.predicate)])
 
     def unknown(self, c: Criterion) -> Column:
         return ~self.passes(c) & F.col(self.null[c.probe])
@@ -77,10 +85,61 @@ class _Flags:
         return s.when(F.col(self.null[c.probe]), F.lit(UNKNOWN)).otherwise(F.lit(FAIL))
 
 
-def with_flags(subjects: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> tuple[DataFrame, _Flags]:
-    """``keep`` columns plus one flag column per distinct predicate and probe."""
+def _sentinel_view(subjects: DataFrame) -> dict[str, Column]:
+    """Text, number and date columns with NULL replaced by the sentinels."""
+    out = {}
+    for name, dtype in subjects.dtypes:
+        c = F.col(f"`{name}`")
+        if dtype == "string":
+            out[name] = F.coalesce(c, F.expr(SENTINELS["string"]))
+        elif dtype == "date":
+            out[name] = F.coalesce(c, F.expr(SENTINELS["date"]))
+        elif dtype in NUMERIC:
+            out[name] = F.coalesce(c, F.expr(NUMBER_SENTINEL).cast(dtype))
+    return out
+
+
+def with_flags(
+    subjects: DataFrame,
+    rules: Sequence[Rule],
+    keep: Sequence[str],
+    unknowns: str = "null",
+) -> tuple[DataFrame, _Flags]:
+    """``keep`` columns plus one flag column per distinct predicate and probe.
+
+    ``unknowns="sentinel"`` makes predicates see missing text as 'unknown',
+    missing numbers as -19 and missing dates as 1857-08-30 (booleans stay
+    NULL), as intake systems that store sentinels do; probes still see the
+    NULLs, except that a date probe always counts as known.
+    """
+    if unknowns not in ("null", "sentinel"):
+        raise ValueError("unknowns is 'null' or 'sentinel'")
     flags = _Flags(rules)
-    return subjects.select(*[F.col(f"`{k}`") for k in keep], *flags.columns()), flags
+    dtypes = dict(subjects.dtypes)
+    kept = {k: f"_k{i}" for i, k in enumerate(keep)}
+    null_cols = {
+        n: (F.lit(False) if unknowns == "sentinel" and dtypes.get(p) == "date" else F.col(f"`{p}`").isNull())
+        for p, n in flags.null.items()
+    }
+    base = subjects.withColumns({**{v: F.col(f"`{k}`") for k, v in kept.items()}, **null_cols})
+    if unknowns == "sentinel":
+        base = base.withColumns(_sentinel_view(subjects))
+    shared = {n: holds(p) for (scope, p), n in flags.pred.items() if scope is None}
+    base = base.withColumns(shared)
+    for rule in rules:
+        if not rule.features:
+            continue
+        helpers = dict(rule.features)
+        clash = set(helpers) & set(subjects.columns)
+        if clash:
+            raise ValueError(f"helper columns of {rule.name} shadow subject columns: {sorted(clash)}")
+        base = base.withColumns({h: F.expr(e) for h, e in helpers.items()})
+        base = base.withColumns(
+            {flags.pred[(rule.name, c.predicate)]: holds(c.predicate) for c in rule.criteria}
+        ).drop(*helpers)
+    flag_cols = list(flags.pred.values()) + list(flags.null.values())
+    staged = base.select(*[F.col(v).alias(k) for k, v in kept.items()], *flag_cols)
+    return staged, flags
 
 
 def status(c: Criterion) -> Column:
@@ -107,6 +166,7 @@ def rule_result(rule: Rule, unknown_credit: float = UNKNOWN_CREDIT, flags: _Flag
     n = len(rule.criteria)
     probed = [c for c in rule.criteria if c.probe is not None]
     if flags is not None:
+        flags.scoped(rule)
         passes = [flags.passes(c) for c in rule.criteria]
         unknowns = [flags.unknown(c) for c in probed]
         fails = [flags.failed(c) for c in probed]
@@ -139,13 +199,15 @@ def score(
     keys: Sequence[str],
     unknown_credit: float = UNKNOWN_CREDIT,
     apply_exclusions: bool = False,
+    unknowns: str = "null",
 ) -> DataFrame:
     """One row per subject and rule: keys, rule_name, rule_id, rule_ord,
     eligible, n_pass, n_unknown, n_fail, score.
 
     Row count is subjects x rules.  With ``apply_exclusions`` each rule's
     exclusion condition is evaluated too (column ``excluded``) and forces
-    eligible to false and the score to 0 where it holds.
+    eligible to false and the score to 0 where it holds.  ``unknowns``
+    chooses how predicates see missing answers (see ``with_flags``).
     """
     exclusions = {}
     source = subjects
@@ -157,7 +219,7 @@ def score(
                 for r in rules
             }
         )
-    staged, flags = with_flags(source, rules, [*keys, *exclusions.values()])
+    staged, flags = with_flags(source, rules, [*keys, *exclusions.values()], unknowns)
     results = []
     for rule in rules:
         r = rule_result(rule, unknown_credit, flags)
@@ -209,6 +271,7 @@ def criterion_statuses(
     entries = []
     for rule in rules:
         for c in rule.criteria:
+            flags.scoped(rule)
             fields = [
                 F.lit(rule.name).alias("rule_name"),
                 F.lit(c.ord).cast("int").alias("criterion_ord"),
@@ -233,6 +296,7 @@ def verdicts(subjects: DataFrame, rules: Sequence[Rule], keys: Sequence[str]) ->
     staged, flags = with_flags(subjects, rules, keys)
     entries = []
     for rule in rules:
+        flags.scoped(rule)
         all_hold = F.lit(True)
         for c in rule.criteria:
             all_hold = all_hold & flags.passes(c)
