@@ -205,7 +205,11 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
         {
             "_resp_slot": respondent["slot"],
             "_resp_gender": respondent["gender"],
-            "_parent_listed": F.exists(k, lambda x: x["relationship"].isin(*PARENT_RELATIONSHIPS)),
+            # exists() is three-valued: a NULL relationship would make it
+            # NULL rather than false, so the test itself is made two-valued.
+            "_parent_listed": F.exists(
+                k, lambda x: F.coalesce(x["relationship"].isin(*PARENT_RELATIONSHIPS), F.lit(False))
+            ),
             "_wife_slot": F.array_max(
                 F.transform(F.filter(k, lambda x: x["relationship"] == "wife"), lambda x: x["slot"])
             ),

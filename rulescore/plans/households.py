@@ -324,3 +324,71 @@ SELECT household_id,
   CASE WHEN trim(location.village) <> '' THEN trim(location.village) END AS village
 FROM latest
 """
+
+HOUSEHOLD_MEMBERS_CLEAN_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), entries AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
+), named AS (
+  SELECT household_id, slot, m,
+    trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g')) AS clean_name
+  FROM entries
+)
+SELECT household_id, CAST(slot AS INTEGER) AS slot, clean_name AS name,
+  CASE WHEN lower(trim(m.gender)) IN ('male', 'female', 'other') THEN lower(trim(m.gender)) END AS gender,
+  CASE WHEN regexp_full_match(trim(m.dob), '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN CAST(try_strptime(trim(m.dob), '%d-%m-%Y') AS DATE) END AS dob,
+  m.relationship_with_respondent AS relationship,
+  CASE WHEN lower(trim(m.pregnancy)) IN ('yes', 'true') THEN true WHEN lower(trim(m.pregnancy)) IN ('no', 'false') THEN false END AS pregnancy,
+  CASE WHEN trim(m.job_type) <> '' AND lower(trim(m.job_type)) <> 'unknown' THEN lower(trim(m.job_type)) END AS job_type,
+  CASE WHEN lower(trim(m.in_educational_institute)) IN ('yes', 'true') THEN true WHEN lower(trim(m.in_educational_institute)) IN ('no', 'false') THEN false END AS in_educational_institute,
+  try_cast(trim(m.tenth_percentage_marks) AS DOUBLE) AS tenth_percentage_marks,
+  try_cast(trim(m.twelfth_percentage_marks) AS DOUBLE) AS twelfth_percentage_marks,
+  CASE WHEN lower(trim(m.has_bocw_card)) IN ('yes', 'true') THEN true WHEN lower(trim(m.has_bocw_card)) IN ('no', 'false') THEN false END AS has_bocw_card,
+  CASE WHEN regexp_full_match(trim(m.bocw_card_issue_date), '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN CAST(try_strptime(trim(m.bocw_card_issue_date), '%d-%m-%Y') AS DATE) END AS bocw_card_issue_date,
+  CASE WHEN lower(trim(m.has_uow_card)) IN ('yes', 'true') THEN true WHEN lower(trim(m.has_uow_card)) IN ('no', 'false') THEN false END AS has_uow_card,
+  CASE WHEN regexp_full_match(trim(m.uow_card_issue_date), '[0-9]{2}-[0-9]{2}-[0-9]{4}') THEN CAST(try_strptime(trim(m.uow_card_issue_date), '%d-%m-%Y') AS DATE) END AS uow_card_issue_date
+FROM named
+WHERE clean_name IS NOT NULL AND clean_name <> '' AND lower(clean_name) <> 'unknown'
+"""
+
+MEMBER_ROLE_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), entries AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
+), kept AS (
+  SELECT household_id, slot, m.relationship_with_respondent AS r, m.family_role AS supplied,
+    CASE WHEN lower(trim(m.gender)) IN ('male', 'female', 'other') THEN lower(trim(m.gender)) END AS g,
+    trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g')) AS clean_name
+  FROM entries
+), members AS (
+  SELECT * FROM kept WHERE clean_name IS NOT NULL AND clean_name <> '' AND lower(clean_name) <> 'unknown'
+), household AS (
+  SELECT household_id,
+    min(slot) FILTER (WHERE lower(trim(r)) = 'self') AS resp_slot,
+    coalesce(bool_or(r IN ('father', 'mother')), false) AS parent_listed,
+    max(slot) FILTER (WHERE r = 'wife') AS wife_slot,
+    max(slot) FILTER (WHERE r = 'husband') AS husband_slot
+  FROM members GROUP BY household_id
+), with_resp AS (
+  SELECT h.*, m.g AS resp_gender
+  FROM household h LEFT JOIN members m ON m.household_id = h.household_id AND m.slot = h.resp_slot
+)
+SELECT m.household_id, CAST(m.slot AS INTEGER) AS slot,
+  CASE
+    WHEN m.slot = w.resp_slot THEN
+      CASE WHEN w.parent_listed THEN 'child' WHEN w.resp_gender = 'male' THEN 'father' WHEN w.resp_gender = 'female' THEN 'mother' END
+    WHEN m.r IS NULL THEN
+      CASE WHEN lower(trim(m.supplied)) IN ('grandparent', 'father', 'mother', 'child', 'in-law', 'other') THEN lower(trim(m.supplied)) END
+    WHEN m.r IN ('father', 'mother') THEN m.r
+    WHEN m.r IN ('child', 'brother', 'sister', 'sibling') THEN 'child'
+    WHEN lower(replace(m.r, '-', '')) LIKE '%inlaw%' THEN 'in-law'
+    WHEN m.r IN ('', 'other') THEN 'other'
+    WHEN NOT w.parent_listed AND w.resp_gender = 'male' AND m.slot = w.wife_slot THEN 'mother'
+    WHEN NOT w.parent_listed AND w.resp_gender = 'female' AND m.slot = w.husband_slot THEN 'father'
+  END AS family_role
+FROM members m JOIN with_resp w USING (household_id)
+"""

@@ -281,3 +281,16 @@ SELECT catalog, rule_name,
 FROM rule_criteria
 GROUP BY catalog, rule_name
 """
+
+HOUSEHOLD_LATEST_SNAPSHOT_SQL = """
+WITH counts AS (
+  SELECT household_id, count(DISTINCT h) AS n_submissions FROM households h GROUP BY household_id
+), latest AS (
+  SELECT * FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+)
+SELECT l.household_id, l.received_at, l.surveyed_at, c.n_submissions,
+  CAST(coalesce(len(l.members), 0) AS INTEGER) AS n_members,
+  CASE WHEN trim(l.location.pincode) <> '' THEN trim(l.location.pincode) END AS pincode
+FROM latest l JOIN counts c USING (household_id)
+"""

@@ -313,3 +313,16 @@ SELECT worker_id,
   date_diff('day', bocw_card_registration_date, as_of) / 365.25 >= 3 AS tenure_ok
 FROM s
 """
+
+WORKER_LATEST_SNAPSHOT_SQL = """
+WITH counts AS (
+  SELECT worker_id, count(DISTINCT w) AS n_records FROM workers w GROUP BY worker_id
+), latest AS (
+  SELECT * FROM workers
+  QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1
+)
+SELECT l.worker_id, l.received_at,
+  CASE WHEN trim(l.health_status) <> '' THEN trim(l.health_status) END AS health_status,
+  l.age, c.n_records
+FROM latest l JOIN counts c USING (worker_id)
+"""

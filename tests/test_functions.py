@@ -45,3 +45,13 @@ def test_text(spark):
     got = df.select(collapse_whitespace("t"), tristate("t")).collect()
     assert got[0][0] == "a b"
     assert [r[1] for r in got] == [None, True, False, None]
+
+
+def test_survey_parent_listed_ignores_null_relationships(spark):
+    from rulescore.operators.survey import parent_listed
+
+    df = spark.createDataFrame(
+        [([{"is_respondent": False, "relationship": None}, {"is_respondent": True, "relationship": None}],)],
+        "m array<struct<is_respondent:boolean,relationship:string>>",
+    )
+    assert df.select(parent_listed(F.col("m"))).first()[0] is False

@@ -115,3 +115,15 @@ def test_family_defaults(spark):
     (r,) = hh.family_rows(frame(spark, [doc("h6", [])])).collect()
     assert r["pincode"] == 490001 and r["ward_number"] == 0
     assert r["has_neighbourhood_phone"] is False
+
+
+def test_null_relationship_does_not_block_spouse_role(spark):
+    # A member whose relationship key is absent must not make "a parent is
+    # listed" unknown.
+    out = people(spark, [doc("h7", [
+        member("Resp", rel="self", gender="male"),
+        member("Absent", rel=None, gender="male"),
+        member("Spouse", rel="wife", gender="female"),
+    ])])
+    assert out[("h7", 1)]["family_role"] == "father"
+    assert out[("h7", 3)]["family_role"] == "mother"
