@@ -392,3 +392,102 @@ SELECT m.household_id, CAST(m.slot AS INTEGER) AS slot,
   END AS family_role
 FROM members m JOIN with_resp w USING (household_id)
 """
+
+HOUSEHOLD_SUBJECTS_SQL = f"""
+WITH mc AS ({HOUSEHOLD_MEMBERS_CLEAN_SQL}),
+roles AS ({MEMBER_ROLE_SQL}),
+m AS (
+  SELECT mc.*, roles.family_role,
+    CASE WHEN mc.has_bocw_card OR mc.job_type = 'bocw' THEN 2
+         WHEN mc.has_bocw_card IS NULL OR mc.job_type IS NULL THEN 1 ELSE 0 END AS b_code,
+    CASE WHEN mc.has_uow_card OR mc.job_type = 'uow' THEN 2
+         WHEN mc.has_uow_card IS NULL OR mc.job_type IS NULL THEN 1 ELSE 0 END AS u_code
+  FROM mc JOIN roles USING (household_id, slot)
+), f AS (
+  SELECT *,
+    max(CASE WHEN family_role IN ('father', 'mother') THEN b_code END) OVER (PARTITION BY household_id) AS pb,
+    max(CASE WHEN family_role IN ('father', 'mother') THEN u_code END) OVER (PARTITION BY household_id) AS pu,
+    rank() OVER (PARTITION BY household_id, family_role, gender ORDER BY dob DESC NULLS LAST) AS rk
+  FROM m
+)
+SELECT household_id, slot, name, gender, dob, relationship, pregnancy, job_type, in_educational_institute,
+  tenth_percentage_marks, twelfth_percentage_marks, has_bocw_card, bocw_card_issue_date, has_uow_card,
+  uow_card_issue_date, family_role,
+  CASE pb WHEN 2 THEN true WHEN 0 THEN false END AS parent_builder,
+  CASE pu WHEN 2 THEN true WHEN 0 THEN false END AS parent_unorganised,
+  CASE WHEN family_role = 'mother' THEN 'm' WHEN family_role = 'father' THEN 'f'
+       WHEN family_role = 'child' AND gender = 'female' THEN 'g'
+       WHEN family_role = 'child' AND gender = 'male' THEN 'b' ELSE 'o' END || CAST(rk AS VARCHAR) AS sibling_label,
+  CASE WHEN family_role = 'mother' THEN 'm' WHEN family_role = 'father' THEN 'f'
+       WHEN family_role = 'child' THEN 'c' ELSE 'o' END || CAST(rk AS VARCHAR) AS child_label,
+  CAST(year(DATE '{DEFAULT_AS_OF}') - year(dob) AS INTEGER) AS age_years,
+  DATE '{DEFAULT_AS_OF}' AS as_of
+FROM f
+"""
+
+
+def _scoring_sql(subjects_sql: str, keys: str, rules: list) -> str:
+    """DuckDB text scoring ``rules`` (name, id, [(predicate, probe)]) over subjects."""
+    parts = []
+    for name, rule_id, criteria in rules:
+        n = len(criteria)
+        passes = [f"CASE WHEN coalesce({p}, false) THEN 1 ELSE 0 END" for p, _ in criteria]
+        unknowns = [
+            f"CASE WHEN NOT coalesce({p}, false) AND {probe} IS NULL THEN 1 ELSE 0 END"
+            for p, probe in criteria if probe
+        ] or ["0"]
+        fails = [
+            f"CASE WHEN NOT coalesce({p}, false) AND {probe} IS NOT NULL THEN 1 ELSE 0 END"
+            for p, probe in criteria if probe
+        ] or ["0"]
+        parts.append(
+            f"SELECT {keys}, '{name}' AS rule_name, '{rule_id or name}' AS rule_id, "
+            f"({' + '.join(passes)}) AS n_pass, ({' + '.join(unknowns)}) AS n_unknown, "
+            f"({' + '.join(fails)}) AS n_fail, {n} AS n FROM s"
+        )
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH s AS ({subjects_sql}), o AS ({union})
+SELECT {keys}, rule_name, rule_id, n_pass = n AS eligible,
+  CAST(n_pass AS INTEGER) AS n_pass, CAST(n_unknown AS INTEGER) AS n_unknown, CAST(n_fail AS INTEGER) AS n_fail,
+  CASE WHEN n_pass = n THEN 1.0 WHEN n_fail > 0 THEN 0.0
+       ELSE (n_pass + 0.001 * n_unknown) / n END::DOUBLE AS score
+FROM o
+"""
+
+
+# The household rules of the shipped rule table, in DuckDB's dialect.
+_HOUSEHOLD_TABLE_RULES = [
+    ("Builder toolkit grant", "HH-01", [
+        ("has_bocw_card = true OR job_type = 'bocw'", "has_bocw_card"),
+        ("age_years BETWEEN 18 AND 55", "dob"),
+    ]),
+    ("Women workers bicycle aid", None, [
+        ("gender = 'female'", "gender"),
+        ("age_years BETWEEN 18 AND 45", "dob"),
+        ("has_uow_card = true", "has_uow_card"),
+    ]),
+    ("Builder children study aid", "HH-03", [
+        ("family_role = 'child'", "family_role"),
+        ("parent_builder = true", None),
+        ("in_educational_institute = true", "in_educational_institute"),
+    ]),
+    ("First daughters savings bond", "HH-04", [
+        ("parent_builder = true", None),
+        ("sibling_label IN ('g1', 'g2')", None),
+        ("age_years BETWEEN 18 AND 22", "dob"),
+    ]),
+    ("Maternity support for builders", "HH-05", [
+        ("gender IN ('female', 'other')", "gender"),
+        ("pregnancy = true", "pregnancy"),
+        ("has_bocw_card = true OR job_type = 'bocw'", "has_bocw_card"),
+        ("date_diff('day', bocw_card_issue_date, as_of) > 90", "bocw_card_issue_date"),
+    ]),
+    ("High scorer award", None, [
+        ("family_role = 'child'", "family_role"),
+        ("parent_builder = true", None),
+        ("tenth_percentage_marks >= 80 OR twelfth_percentage_marks >= 80", "tenth_percentage_marks"),
+    ]),
+]
+
+HOUSEHOLD_SCREENING_BATCH_SQL = _scoring_sql(HOUSEHOLD_SUBJECTS_SQL, "household_id, slot", _HOUSEHOLD_TABLE_RULES)

@@ -115,3 +115,85 @@ SELECT request_id, section, CAST(position AS INTEGER), m.id, m.family_id, m.name
   CAST(len(coalesce(m.dsw, CAST([] AS VARCHAR[]))) AS INTEGER)
 FROM r
 """
+
+SECTIONED_SUBJECTS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM sectioned_households
+  QUALIFY row_number() OVER (PARTITION BY household.id ORDER BY received_at DESC, request_id DESC) = 1
+), b AS (
+  SELECT request_id, household, 'bocw' AS section, unnest(bocw) AS m, generate_subscripts(bocw, 1) AS position FROM latest
+), p AS (
+  SELECT request_id, household, 'pmmvy' AS section, unnest(pmmvy) AS m, generate_subscripts(pmmvy, 1) AS position FROM latest
+), r AS (
+  SELECT request_id, household, 'rte' AS section, unnest(rte) AS m, generate_subscripts(rte, 1) AS position FROM latest
+), u AS (
+  SELECT request_id, household, section, position, m.id, m.family_id, m.name, m.dob,
+    CAST(NULL AS VARCHAR) AS gender, CAST(NULL AS VARCHAR) AS class, m.occupation, m.labour_card_status,
+    m.marital_status, m.pregnancy_status, m.children_school, m.children_college, m.wife_or_cw_pregnant,
+    m.have_children, CAST([] AS VARCHAR[]) AS dsw, coalesce(m.received_benefits, CAST([] AS VARCHAR[])) AS received_benefits
+  FROM b
+  UNION ALL
+  SELECT request_id, household, section, position, m.id, m.family_id, m.name, m.dob, m.gender, NULL, NULL, NULL,
+    NULL, m.pregnancy_status, NULL, NULL, NULL, NULL,
+    coalesce(m.dsw, CAST([] AS VARCHAR[])), coalesce(m.received_benefits, CAST([] AS VARCHAR[]))
+  FROM p
+  UNION ALL
+  SELECT request_id, household, section, position, m.id, m.family_id, m.name, m.dob, m.gender, m.class, NULL, NULL,
+    NULL, NULL, NULL, NULL, NULL, NULL, coalesce(m.dsw, CAST([] AS VARCHAR[])), CAST([] AS VARCHAR[])
+  FROM r
+), c AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(dob), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+                 THEN try_cast(substr(trim(dob), 1, 10) AS DATE) END AS dob_date
+  FROM u WHERE family_id = household.id
+)
+SELECT request_id, household.id AS household_id, section, CAST(position AS INTEGER) AS position, id AS member_id, name,
+  dob_date AS dob,
+  CASE WHEN lower(trim(gender)) IN ('male', 'female', 'transgender', 'other') THEN lower(trim(gender)) END AS gender,
+  CASE WHEN trim(occupation) <> '' THEN trim(occupation) END AS occupation,
+  CASE WHEN trim(labour_card_status) <> '' THEN trim(labour_card_status) END AS labour_card_status,
+  CASE WHEN trim(marital_status) <> '' THEN trim(marital_status) END AS marital_status,
+  CASE WHEN trim(pregnancy_status) <> '' THEN trim(pregnancy_status) END AS pregnancy_status,
+  CASE WHEN trim(class) <> '' THEN trim(class) END AS class,
+  CASE WHEN trim(children_school) <> '' THEN trim(children_school) END AS children_school,
+  CASE WHEN trim(children_college) <> '' THEN trim(children_college) END AS children_college,
+  CASE WHEN lower(trim(wife_or_cw_pregnant)) IN ('yes', 'true') THEN true WHEN lower(trim(wife_or_cw_pregnant)) IN ('no', 'false') THEN false END AS wife_or_cw_pregnant,
+  CASE WHEN lower(trim(have_children)) IN ('yes', 'true') THEN true WHEN lower(trim(have_children)) IN ('no', 'false') THEN false END AS have_children,
+  dsw, received_benefits,
+  CASE WHEN trim(household.place_of_residence) <> '' THEN trim(household.place_of_residence) END AS por,
+  household.annual_income AS annual_income,
+  CAST(year(DATE '2026-01-01') - year(dob_date) AS INTEGER) AS age_years,
+  DATE '2026-01-01' AS as_of
+FROM c
+"""
+
+# The sectioned rules of the shipped rule table, in DuckDB's dialect.
+_SECTIONED_TABLE_RULES = [
+    ("Card enrolment drive", "SC-01", [
+        ("age_years BETWEEN 18 AND 60", "dob"),
+        ("por IN ('Delhi', 'UP')", "por"),
+        ("labour_card_status = 'To be Applied'", "labour_card_status"),
+    ]),
+    ("Entry class seat, low income", "SC-02", [
+        ("age_years BETWEEN 3 AND 7", "dob"),
+        ("por IN ('Delhi', 'UP')", "por"),
+        ("list_contains(dsw, 'ews')", None),
+        ("annual_income < 400000", "annual_income"),
+        ("class IN ('Nursery', 'KG', 'Class 1')", "class"),
+    ]),
+    ("Early pregnancy instalment", "SC-03", [
+        ("gender = 'female'", "gender"),
+        ("12 * (year(as_of) - year(dob)) + month(as_of) - month(dob) BETWEEN 220 AND 650", "dob"),
+        ("pregnancy_status = '6 months (180 days) or more'", "pregnancy_status"),
+    ]),
+]
+
+
+def _sectioned_screening_sql() -> str:
+    from rulescore.plans.households import _scoring_sql
+
+    return _scoring_sql(
+        SECTIONED_SUBJECTS_SQL, "request_id, section, position, member_id", _SECTIONED_TABLE_RULES
+    )
+
+
+SECTIONED_SCREENING_BATCH_SQL = _sectioned_screening_sql()

@@ -326,3 +326,47 @@ SELECT l.worker_id, l.received_at,
   l.age, c.n_records
 FROM latest l JOIN counts c USING (worker_id)
 """
+
+# The worker rules of the shipped rule table, in DuckDB's dialect.
+_WORKER_TABLE_RULES = [
+    ("Worker maternity payment", "WK-01", [
+        ("(gender = 'male' AND age >= 21) OR (gender = 'female' AND age >= 18)", "gender"),
+        ("occupation = 'Construction worker'", "occupation"),
+        ("marital_status = 'Married'", "marital_status"),
+        ("pregnancy_status IN ('Delivered first child', 'Delivered second child')", "pregnancy_status"),
+        ("number_of_children BETWEEN 1 AND 2", "number_of_children"),
+        ("year(as_of) - year(bocw_card_registration_date) >= 0", "bocw_card_registration_date"),
+    ]),
+    ("Worker hospital cover", "WK-02", [
+        ("occupation = 'Construction worker'", "occupation"),
+        ("health_status IN ('Hospitalised for more than 5 days', 'In plaster at residence')", "health_status"),
+        ("year(as_of) - year(bocw_card_registration_date) >= 1", "bocw_card_registration_date"),
+    ]),
+    ("Senior worker pension", "WK-03", [
+        ("age > 60", "age"),
+        ("occupation = 'Construction worker'", "occupation"),
+        ("health_status NOT IN ('Deceased')", "health_status"),
+        ("year(as_of) - year(bocw_card_registration_date) >= 3", "bocw_card_registration_date"),
+    ]),
+    ("Survivor allowance", "WK-04", [
+        ("occupation = 'Construction worker'", "occupation"),
+        ("health_status = 'Deceased'", "health_status"),
+        ("spouse_alive = true", "spouse_alive"),
+        ("occupation_of_surviving_spouse = 'Pensioner'", "occupation_of_surviving_spouse"),
+    ]),
+    ("Housing advance", "WK-05", [
+        ("age < 50", "age"),
+        ("occupation = 'Construction worker'", "occupation"),
+        ("home_ownership_status IN ('Home Owner', 'Going to Purchase')", "home_ownership_status"),
+        ("year(as_of) - year(bocw_card_registration_date) >= 5", "bocw_card_registration_date"),
+    ]),
+]
+
+
+def _worker_screening_sql() -> str:
+    from rulescore.plans.households import _scoring_sql
+
+    return _scoring_sql(WORKER_SUBJECTS_SQL, "worker_id", _WORKER_TABLE_RULES)
+
+
+WORKER_SCREENING_BATCH_SQL = _worker_screening_sql()
