@@ -491,3 +491,122 @@ _HOUSEHOLD_TABLE_RULES = [
 ]
 
 HOUSEHOLD_SCREENING_BATCH_SQL = _scoring_sql(HOUSEHOLD_SUBJECTS_SQL, "household_id, slot", _HOUSEHOLD_TABLE_RULES)
+
+
+def _status_sql(subjects_sql: str, keys: str, rules: list, extra: str = "") -> str:
+    """DuckDB text giving every criterion's status (and 0/1 flag) per subject."""
+    parts = []
+    for name, _, criteria in rules:
+        for ord_, (p, probe) in enumerate(criteria, start=1):
+            if probe:
+                status = (
+                    f"CASE WHEN coalesce({p}, false) THEN 'pass' WHEN {probe} IS NULL THEN 'unknown' "
+                    f"ELSE 'fail' END"
+                )
+            else:
+                status = f"CASE WHEN coalesce({p}, false) THEN 'pass' ELSE 'neutral' END"
+            probe_text = f"'{probe}'" if probe else "CAST(NULL AS VARCHAR)"
+            parts.append(
+                f"SELECT {keys}, '{name}' AS rule_name, {ord_} AS criterion_ord, {status} AS status, "
+                f"CASE WHEN coalesce({p}, false) THEN 1 ELSE 0 END AS flag, {probe_text} AS probe{extra} FROM s"
+            )
+    union = "\nUNION ALL\n".join(parts)
+    return f"WITH s AS ({subjects_sql}) SELECT * FROM ({union})"
+
+
+CRITERION_STATUS_SQL = f"""
+SELECT household_id, slot, rule_name, CAST(criterion_ord AS INTEGER) AS criterion_ord, status
+FROM ({_status_sql(HOUSEHOLD_SUBJECTS_SQL, "household_id, slot", _HOUSEHOLD_TABLE_RULES)})
+"""
+
+PARENT_BUILDER_STATUS_SQL = f"""
+SELECT household_id, slot, parent_builder, parent_unorganised FROM ({HOUSEHOLD_SUBJECTS_SQL})
+"""
+
+SIBLING_LABEL_GENDERED_SQL = f"SELECT household_id, slot, sibling_label FROM ({HOUSEHOLD_SUBJECTS_SQL})"
+
+SIBLING_LABEL_CHILD_SQL = f"SELECT household_id, slot, child_label FROM ({HOUSEHOLD_SUBJECTS_SQL})"
+
+PARENT_CARD_VALUE_SQL = f"""
+WITH s AS ({HOUSEHOLD_SUBJECTS_SQL}), c AS (
+  SELECT *, CASE WHEN has_bocw_card THEN 2 WHEN has_bocw_card IS NULL THEN 1 ELSE 0 END AS code FROM s
+), b AS (
+  SELECT *,
+    max(CASE WHEN family_role = 'father' THEN code END) OVER (PARTITION BY household_id) AS fc,
+    max(CASE WHEN family_role = 'mother' THEN code END) OVER (PARTITION BY household_id) AS mc
+  FROM c
+)
+SELECT household_id, slot, CASE fc WHEN 2 THEN true WHEN 0 THEN false END AS father_card,
+  CASE mc WHEN 2 THEN true WHEN 0 THEN false END AS mother_card
+FROM b
+"""
+
+COMPLETED_AGE_SQL = f"""
+WITH s AS ({HOUSEHOLD_MEMBERS_CLEAN_SQL}), d AS (SELECT *, DATE '{DEFAULT_AS_OF}' AS on_day FROM s)
+SELECT household_id, slot, CAST(CASE
+  WHEN dob IS NULL THEN NULL
+  WHEN dob <= on_day THEN year(on_day) - year(dob)
+    - CASE WHEN month(on_day) < month(dob) OR (month(on_day) = month(dob) AND day(on_day) < day(dob)) THEN 1 ELSE 0 END
+  ELSE -(year(dob) - year(on_day)
+    - CASE WHEN month(dob) < month(on_day) OR (month(dob) = month(on_day) AND day(dob) < day(on_day)) THEN 1 ELSE 0 END)
+END AS INTEGER) AS age_completed
+FROM d
+"""
+
+HOUSEHOLD_CARD_GAP_DAYS_SQL = f"""
+SELECT household_id, slot,
+  CAST(date_diff('day', bocw_card_issue_date, DATE '{DEFAULT_AS_OF}') AS INTEGER) AS card_age_days,
+  date_diff('day', bocw_card_issue_date, DATE '{DEFAULT_AS_OF}') > 90 AS card_over_90
+FROM ({HOUSEHOLD_MEMBERS_CLEAN_SQL})
+"""
+
+FEATURE_TERM_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), entries AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
+), named AS (
+  SELECT household_id, slot, m.job AS job,
+    trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g')) AS clean_name
+  FROM entries
+)
+SELECT household_id, CAST(slot AS INTEGER) AS slot, contains(job, 'Construction') AS has_term
+FROM named WHERE clean_name IS NOT NULL AND clean_name <> '' AND lower(clean_name) <> 'unknown'
+"""
+
+MEMBER_NAME_NORMALISE_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), entries AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
+), c AS (
+  SELECT household_id, slot, m.name AS name,
+    trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g')) AS name_clean
+  FROM entries
+)
+SELECT household_id, CAST(slot AS INTEGER) AS slot, name_clean,
+  CASE WHEN name IS NOT NULL THEN name_clean <> name END AS changed
+FROM c
+"""
+
+CHILD_SCHOLARSHIP_SCREENING_SQL = f"""
+SELECT household_id, slot, eligible, n_pass, n_unknown, score FROM ({_scoring_sql(
+    HOUSEHOLD_SUBJECTS_SQL, "household_id, slot", [("Child study grant", None, [
+        ("family_role = 'child'", "family_role"),
+        ("parent_builder = true", None),
+        ("in_educational_institute = true", "in_educational_institute"),
+    ])])})
+"""
+
+RULE_HELPER_COLUMNS_SQL = f"""
+WITH s AS ({HOUSEHOLD_SUBJECTS_SQL}), h AS (SELECT DISTINCT rule_name, helper_name FROM rule_helpers)
+SELECT s.household_id, s.slot, h.rule_name, h.helper_name,
+  CASE h.helper_name WHEN 'parent_builder' THEN CAST(s.parent_builder AS VARCHAR)
+    WHEN 'parent_unorganised' THEN CAST(s.parent_unorganised AS VARCHAR)
+    WHEN 'sibling_label' THEN s.sibling_label WHEN 'child_label' THEN s.child_label
+    WHEN 'family_role' THEN s.family_role END AS value
+FROM s CROSS JOIN h
+WHERE h.helper_name IN ('parent_builder', 'parent_unorganised', 'sibling_label', 'child_label', 'family_role')
+"""
