@@ -83,7 +83,7 @@ def sectioned_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     subjects = sectioned_subjects(spark, base_dir, None)
     tags = subjects.select(
         "request_id", "section", "position", F.explode(F.array_distinct("dsw")).alias("tag")
-    )
+    ).filter(F.col("tag").isNotNull())
     return tags.groupBy("section", "tag").agg(F.count(F.lit(1)).alias("n_members"))
 
 
@@ -197,3 +197,35 @@ def _sectioned_screening_sql() -> str:
 
 
 SECTIONED_SCREENING_BATCH_SQL = _sectioned_screening_sql()
+
+
+def _sectioned_status_sql() -> str:
+    from rulescore.plans.households import _status_sql
+
+    return _status_sql(SECTIONED_SUBJECTS_SQL, "request_id, section, position, member_id", _SECTIONED_TABLE_RULES)
+
+
+RULE_VERDICT_SQL = f"""
+SELECT request_id, section, position, rule_name, CAST(CASE WHEN bool_and(flag = 1) THEN 1 ELSE 0 END AS INTEGER) AS verdict
+FROM ({_sectioned_status_sql()})
+GROUP BY request_id, section, position, member_id, rule_name
+"""
+
+SECTIONED_TAG_COUNTS_SQL = f"""
+WITH s AS ({SECTIONED_SUBJECTS_SQL}), t AS (SELECT section, unnest(list_distinct(dsw)) AS tag FROM s)
+SELECT section, tag, count(*) AS n_members FROM t WHERE tag IS NOT NULL GROUP BY section, tag
+"""
+
+SECTIONED_KEY_CHECK_SQL = f"""
+WITH u AS ({SECTIONED_UNION_MEMBERS_SQL}), h AS (SELECT request_id, household.id AS hid FROM sectioned_households),
+d AS (SELECT request_id, member_id, count(*) AS n FROM u WHERE member_id IS NOT NULL GROUP BY request_id, member_id),
+r AS (
+  SELECT u.request_id, u.section, u.position, u.member_id,
+    list_sort(list_filter([
+      CASE WHEN coalesce(d.n, 0) > 1 THEN 'duplicate_id' END,
+      CASE WHEN u.family_id IS NULL OR u.family_id IS DISTINCT FROM h.hid THEN 'no_family' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+  FROM u JOIN h USING (request_id) LEFT JOIN d ON d.request_id = u.request_id AND d.member_id = u.member_id
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""

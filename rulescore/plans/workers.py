@@ -370,3 +370,72 @@ def _worker_screening_sql() -> str:
 
 
 WORKER_SCREENING_BATCH_SQL = _worker_screening_sql()
+
+
+def _worker_status_sql() -> str:
+    from rulescore.plans.households import _status_sql
+
+    return _status_sql(WORKER_SUBJECTS_SQL, "worker_id", _WORKER_TABLE_RULES)
+
+
+CRITERION_FLAGS_SQL = f"""
+SELECT worker_id, rule_name, CAST(criterion_ord AS INTEGER) AS criterion_ord, CAST(flag AS INTEGER) AS flag
+FROM ({_worker_status_sql()})
+"""
+
+RULE_EXCLUSION_SQL = f"""
+WITH s AS ({WORKER_SUBJECTS_SQL}), b AS ({WORKER_SCREENING_BATCH_SQL}),
+x AS (
+  SELECT b.worker_id, b.rule_name, b.eligible, b.score,
+    CASE WHEN b.rule_name = 'Housing advance' THEN coalesce(s.health_status = 'Deceased', false) ELSE false END AS excluded
+  FROM b JOIN s USING (worker_id)
+)
+SELECT worker_id, rule_name, excluded, eligible AND NOT excluded AS eligible,
+  CASE WHEN excluded THEN 0.0 ELSE score END AS score
+FROM x
+"""
+
+_WORKER_RULE_ORDS = ", ".join(
+    f"('{name}', {i})" for i, (name, _, _) in enumerate(_WORKER_TABLE_RULES, start=1)
+)
+
+WORKER_RESULTS_FLAT_SQL = f"""
+WITH b AS ({WORKER_SCREENING_BATCH_SQL}), o(rule_name, rule_ord) AS (VALUES {_WORKER_RULE_ORDS})
+SELECT worker_id, rule_id, rule_name, CAST(rule_ord AS INTEGER) AS rule_ord, score FROM b JOIN o USING (rule_name)
+"""
+
+WORKER_RESULTS_NESTED_SQL = f"""
+WITH f AS ({WORKER_RESULTS_FLAT_SQL})
+SELECT worker_id, list({{'rule_id': rule_id, 'rule_name': rule_name, 'score': score}} ORDER BY rule_ord) AS programs
+FROM f GROUP BY worker_id
+"""
+
+RESULTS_JSON_EXPORT_SQL = f"""
+WITH f AS ({WORKER_RESULTS_FLAT_SQL})
+SELECT worker_id,
+  list({{'programName': rule_name, 'programUuid': rule_id, 'proximityScore': score}} ORDER BY rule_ord) AS programEligibility
+FROM f GROUP BY worker_id
+"""
+
+WORKER_INTAKE_REJECTS_SQL = r"""
+WITH latest AS (
+  SELECT * FROM workers
+  QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1
+), r AS (
+  SELECT worker_id, list_sort(list_distinct(list_filter([
+    CASE WHEN trim(bocw_card_registration_date) <> '' AND NOT coalesce(
+      regexp_full_match(trim(bocw_card_registration_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+      AND try_cast(substr(trim(bocw_card_registration_date), 1, 10) AS DATE) IS NOT NULL, false)
+      THEN 'bad_registration_date' END,
+    CASE WHEN age < 0 OR age > 120 THEN 'bad_age' END,
+    CASE WHEN number_of_children < 0 OR number_of_children <> floor(number_of_children) THEN 'bad_children' END,
+    CASE WHEN trim(gender) <> '' AND trim(gender) NOT IN ('male', 'female', 'other', 'unknown') THEN 'bad_gender' END,
+    CASE WHEN trim(marital_status) <> '' AND trim(marital_status) NOT IN ('Married', 'Single', 'Divorced', 'Separated', 'Widowed', 'Unmarried', 'unknown') THEN 'bad_marital_status' END,
+    CASE WHEN trim(pregnancy_status) <> '' AND trim(pregnancy_status) NOT IN ('Pregnant', 'Delivered first child', 'Delivered second child', 'Twins', 'Miscarriage/ Still born', 'No pregnancy', 'unknown') THEN 'bad_pregnancy_status' END,
+    CASE WHEN trim(health_status) <> '' AND trim(health_status) NOT IN ('Deceased', 'Hospitalised for more than 5 days', 'In plaster at residence', 'Permanent disability as per disability certificate', 'None', 'unknown') THEN 'bad_health_status' END,
+    CASE WHEN trim(home_ownership_status) <> '' AND trim(home_ownership_status) NOT IN ('Home Owner', 'Tenant', 'Going to Purchase', 'unknown') THEN 'bad_home_ownership_status' END
+  ], lambda x: x IS NOT NULL))) AS reasons
+  FROM latest
+)
+SELECT worker_id, reasons FROM r WHERE len(reasons) > 0
+"""
