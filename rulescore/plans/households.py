@@ -610,3 +610,31 @@ SELECT s.household_id, s.slot, h.rule_name, h.helper_name,
 FROM s CROSS JOIN h
 WHERE h.helper_name IN ('parent_builder', 'parent_unorganised', 'sibling_label', 'child_label', 'family_role')
 """
+
+HOUSEHOLD_INTAKE_REJECTS_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), e AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot
+  FROM latest WHERE members IS NOT NULL
+), r AS (
+  SELECT household_id, CAST(slot AS INTEGER) AS slot, list_sort(list_distinct(list_filter([
+    CASE WHEN trim(m.dob) <> '' AND NOT coalesce(regexp_full_match(trim(m.dob), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+      AND try_strptime(trim(m.dob), '%d-%m-%Y') IS NOT NULL, false) THEN 'bad_dob' END,
+    CASE WHEN trim(m.bocw_card_issue_date) <> '' AND NOT coalesce(regexp_full_match(trim(m.bocw_card_issue_date), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+      AND try_strptime(trim(m.bocw_card_issue_date), '%d-%m-%Y') IS NOT NULL, false) THEN 'bad_bocw_card_issue_date' END,
+    CASE WHEN trim(m.uow_card_issue_date) <> '' AND NOT coalesce(regexp_full_match(trim(m.uow_card_issue_date), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+      AND try_strptime(trim(m.uow_card_issue_date), '%d-%m-%Y') IS NOT NULL, false) THEN 'bad_uow_card_issue_date' END,
+    CASE WHEN lower(trim(m.gender)) <> '' AND lower(trim(m.gender)) NOT IN ('male', 'female', 'other', 'unknown') THEN 'bad_gender' END,
+    CASE WHEN (trim(m.tenth_percentage_marks) <> '' AND NOT coalesce(try_cast(trim(m.tenth_percentage_marks) AS DOUBLE) BETWEEN 0 AND 100
+                 OR try_cast(trim(m.tenth_percentage_marks) AS DOUBLE) = -1, false))
+           OR (trim(m.twelfth_percentage_marks) <> '' AND NOT coalesce(try_cast(trim(m.twelfth_percentage_marks) AS DOUBLE) BETWEEN 0 AND 100
+                 OR try_cast(trim(m.twelfth_percentage_marks) AS DOUBLE) = -1, false)) THEN 'bad_marks' END
+  ], lambda x: x IS NOT NULL))) AS reasons
+  FROM e
+)
+SELECT * FROM r WHERE len(reasons) > 0
+UNION ALL
+SELECT household_id, CAST(NULL AS INTEGER), ['no_members'] FROM latest WHERE members IS NULL
+"""

@@ -294,3 +294,91 @@ SELECT l.household_id, l.received_at, l.surveyed_at, c.n_submissions,
   CASE WHEN trim(l.location.pincode) <> '' THEN trim(l.location.pincode) END AS pincode
 FROM latest l JOIN counts c USING (household_id)
 """
+
+
+def _report_sql():
+    from rulescore.plans.households import (
+        HOUSEHOLD_SCREENING_BATCH_SQL,
+        HOUSEHOLD_SUBJECTS_SQL,
+        _HOUSEHOLD_TABLE_RULES,
+        _status_sql,
+    )
+    from rulescore.plans.sectioned import (
+        SECTIONED_SCREENING_BATCH_SQL,
+        SECTIONED_SUBJECTS_SQL,
+        _SECTIONED_TABLE_RULES,
+    )
+    from rulescore.plans.workers import (
+        WORKER_SCREENING_BATCH_SQL,
+        WORKER_SUBJECTS_SQL,
+        _WORKER_TABLE_RULES,
+    )
+
+    benefit = f"""
+WITH b AS ({HOUSEHOLD_SCREENING_BATCH_SQL})
+SELECT household_id, CAST(count(DISTINCT slot) AS INTEGER) AS n_members,
+  CAST(count(*) FILTER (WHERE score = 1) AS INTEGER) AS n_eligible_pairs,
+  CAST(count(DISTINCT rule_name) FILTER (WHERE score = 1) AS INTEGER) AS n_rules_reached,
+  max(score) FILTER (WHERE score > 0 AND score < 1) AS best_partial
+FROM b GROUP BY household_id
+"""
+    rollup = f"""
+WITH b AS ({HOUSEHOLD_SCREENING_BATCH_SQL}), p AS (
+  SELECT household_id, CASE WHEN trim(location.pincode) <> '' THEN trim(location.pincode) END AS pincode
+  FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+)
+SELECT pincode, rule_name, count(*) AS n_subjects, count(*) FILTER (WHERE score = 1) AS n_eligible,
+  count(*) FILTER (WHERE score > 0 AND score < 1) AS n_partial, avg(score) AS mean_score
+FROM b JOIN p USING (household_id) GROUP BY pincode, rule_name
+"""
+    summary = f"""
+WITH a AS (
+  SELECT 'household' AS catalog, rule_name, score FROM ({HOUSEHOLD_SCREENING_BATCH_SQL})
+  UNION ALL SELECT 'worker', rule_name, score FROM ({WORKER_SCREENING_BATCH_SQL})
+  UNION ALL SELECT 'sectioned', rule_name, score FROM ({SECTIONED_SCREENING_BATCH_SQL})
+)
+SELECT catalog, rule_name, count(*) AS n_subjects, count(*) FILTER (WHERE score = 1) AS n_eligible,
+  count(*) FILTER (WHERE score > 0 AND score < 1) AS n_partial, count(*) FILTER (WHERE score = 0) AS n_zero,
+  avg(score) AS mean_score
+FROM a GROUP BY catalog, rule_name
+"""
+    statuses = [
+        ("household", _status_sql(HOUSEHOLD_SUBJECTS_SQL, "household_id || ':' || slot AS subject", _HOUSEHOLD_TABLE_RULES)),
+        ("worker", _status_sql(WORKER_SUBJECTS_SQL, "worker_id AS subject", _WORKER_TABLE_RULES)),
+        ("sectioned", _status_sql(SECTIONED_SUBJECTS_SQL, "request_id || ':' || section || ':' || position AS subject", _SECTIONED_TABLE_RULES)),
+    ]
+    union = "\nUNION ALL\n".join(f"SELECT '{c}' AS catalog, subject, rule_name, status, probe FROM ({q})" for c, q in statuses)
+    impact = f"""
+WITH st AS ({union}), pair AS (
+  SELECT catalog, subject, rule_name FROM st GROUP BY catalog, subject, rule_name
+  HAVING NOT bool_or(status = 'fail') AND bool_or(status = 'unknown')
+), blocked AS (
+  SELECT DISTINCT st.catalog, st.subject, st.rule_name, st.probe
+  FROM st JOIN pair USING (catalog, subject, rule_name) WHERE st.status = 'unknown'
+)
+SELECT catalog, rule_name, probe, count(*) AS n_blocked FROM blocked GROUP BY catalog, rule_name, probe
+"""
+    hh_status = _status_sql(HOUSEHOLD_SUBJECTS_SQL, "household_id, slot", _HOUSEHOLD_TABLE_RULES)
+    followup = f"""
+WITH b AS ({HOUSEHOLD_SCREENING_BATCH_SQL}), st AS ({hh_status}),
+near AS (SELECT * FROM b WHERE score < 1 AND score >= 0.3 AND n_fail = 0),
+q AS (
+  SELECT household_id, slot, list_sort(list(DISTINCT st.probe)) AS questions
+  FROM st JOIN near USING (household_id, slot, rule_name) WHERE st.status = 'unknown'
+  GROUP BY household_id, slot
+)
+SELECT household_id, slot, CAST(count(*) AS INTEGER) AS n_rules, max(score) AS best_score,
+  coalesce(any_value(q.questions), CAST([] AS VARCHAR[])) AS questions
+FROM near LEFT JOIN q USING (household_id, slot) GROUP BY household_id, slot
+"""
+    return benefit, rollup, summary, impact, followup
+
+
+(
+    HOUSEHOLD_BENEFIT_COUNTS_SQL,
+    PINCODE_RULE_ROLLUP_SQL,
+    RULE_OUTCOME_SUMMARY_SQL,
+    MISSING_ANSWER_IMPACT_SQL,
+    FOLLOWUP_QUESTION_LIST_SQL,
+) = _report_sql()
