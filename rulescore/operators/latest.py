@@ -18,10 +18,15 @@ def latest_per_key(
 ) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple.
 
-    Rows tied on the whole tuple are expected to be identical copies; any one
-    of them is kept.  Output columns are the input columns in input order.
+    Rows tied on the whole tuple are expected to be identical copies.  If
+    they are not, the row with the greatest fingerprint wins, so the pick
+    never depends on partitioning or arrival order.  Output columns are the
+    input columns in input order.
     """
-    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    order = F.struct(
+        *[F.col(c) if isinstance(c, str) else c for c in order_by],
+        F.xxhash64(*_fingerprint_parts(df)).alias("_tie"),
+    )
     if isinstance(key, str) and key_name in (None, key):
         # The key leaves the aggregate as the grouping column itself, so the
         # output keeps its hash partitioning on the key and later per-key
@@ -41,7 +46,16 @@ def latest_per_key(
     )
 
 
+def _fingerprint_parts(df: DataFrame) -> list[Column]:
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Hashes skip NULLs, so NULL and an empty list would hash alike: the
+    # NULL mask and the list sizes keep such rows apart.
+    nulls = [c.isNull() for c in cols]
+    sizes = [F.size(F.col(f"`{c}`")) for c, t in df.dtypes if t.startswith("array")]
+    return cols + nulls + sizes
+
+
 def row_fingerprint(df: DataFrame) -> Column:
     """A 96-bit fingerprint of the whole row, for counting distinct copies."""
-    cols = [F.col(f"`{c}`") for c in df.columns]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    parts = _fingerprint_parts(df)
+    return F.struct(F.xxhash64(*parts).alias("h1"), F.hash(*parts).alias("h2"))
