@@ -235,9 +235,15 @@ def household_tables_export(
     location_cols = ["location_type", "pincode", "ward_number", "village"]
     locations = families.select("household_id", *location_cols)
     family_only = families.drop(*location_cols)
-    members = hp.household_members_clean(spark, base_dir)
-    members = members.select(
-        hp.member_id(F.col("household_id"), F.col("slot")).alias("member_id"), *members.columns
+    people = hh.explode_people(
+        hh.with_people(hp.latest(spark, base_dir, hp.MEMBER_INPUT)), ["household_id"]
+    )
+    members = people.select(
+        hp.member_id(F.col("household_id"), F.col("slot")).alias("member_id"),
+        "household_id",
+        "slot",
+        *hh.MEMBER_COLUMNS,
+        "family_role",
     )
     written = {
         "locations": (write_table(locations, f"{out}/locations"), "household_id"),
@@ -382,3 +388,37 @@ FROM near LEFT JOIN q USING (household_id, slot) GROUP BY household_id, slot
     MISSING_ANSWER_IMPACT_SQL,
     FOLLOWUP_QUESTION_LIST_SQL,
 ) = _report_sql()
+
+
+def stored_tables_screening(
+    spark: SparkSession,
+    base_dir: str,
+    as_of: str | _dt.date | None = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Score households from the stored locations, families and members tables.
+
+    Writes the three tables (members carry their inferred family role),
+    reads them back, joins members to their family and derives the household
+    features with windows over household_id (one shuffle serves the join and
+    every window), then scores the household catalog.  The result equals household_screening_batch; this is the path
+    for intake that is kept as flat tables rather than documents.
+    """
+    out = out_dir or table_dir(spark, "stored_tables_screening", base_dir)
+    household_tables_export(spark, base_dir, out)
+    members = spark.read.parquet(f"{out}/members")
+    families = spark.read.parquet(f"{out}/families")
+    joined = hh.household_join(members, families.select("household_id"))
+    from rulescore.functions.dates import as_of_column, years_crossed
+
+    subjects = hh.flat_features(joined).select(
+        "household_id",
+        "slot",
+        *hh.MEMBER_COLUMNS,
+        *hh.FEATURE_COLUMNS,
+        years_crossed("dob", as_of_column(as_of)).alias("age_years"),
+        as_of_column(as_of).alias("as_of"),
+    )
+    return score(subjects, hp.household_rules(spark, base_dir), ["household_id", "slot"]).select(
+        "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
+    )
