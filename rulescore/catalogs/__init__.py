@@ -6,12 +6,12 @@ criterion unknown (None: the criterion is neutral when unmet).  Ages are
 calendar years crossed (``age_years``), tenure is ``year(as_of) -
 year(bocw_card_registration_date)``.
 
-Literals are the programs' own.  Fixes applied: the maternity card-date gap
-counts days from issue to as_of (the original reversed the dates); four
-sectioned literals that lie outside their field's domain use the domain
+Literals follow the programs' published rules, with these corrections: the
+maternity card-date gap counts days from the card's issue to as_of, and
+four sectioned literals that lie outside their field's domain use the domain
 value ('To be Applied', 'Married', 'Delivered 1st Child' /
-'Delivered 2nd Child', 'transgender').  Every worker rule's exclusion is the
-original's never-true '1=0'.
+'Delivered 2nd Child', 'transgender').  Every worker rule carries the
+never-true exclusion '1=0', as published.
 """
 
 from __future__ import annotations

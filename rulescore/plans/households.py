@@ -302,7 +302,7 @@ def child_scholarship_screening(
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the family and location rows.
+# Expected-result SQL (DuckDB, tables as views) for the family and location rows.
 HOUSEHOLD_FAMILIES_CLEAN_SQL = """
 WITH latest AS (
   SELECT * FROM households

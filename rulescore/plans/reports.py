@@ -269,7 +269,7 @@ def rule_display_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return display_labels(read_table(spark, base_dir, "rule_criteria"))
 
 
-# Reference SQL (DuckDB, tables as views) for the catalog views.
+# Expected-result SQL (DuckDB, tables as views) for the catalog views.
 RULE_DISPLAY_LABELS_SQL = """
 SELECT catalog, rule_name, concat_ws(' : ', rule_name, catalog, department, rule_id) AS label
 FROM rule_criteria

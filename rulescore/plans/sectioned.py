@@ -87,7 +87,7 @@ def sectioned_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tags.groupBy("section", "tag").agg(F.count(F.lit(1)).alias("n_members"))
 
 
-# Reference SQL (DuckDB, tables as views) for the stacked member lists.
+# Expected-result SQL (DuckDB, tables as views) for the stacked member lists.
 SECTIONED_UNION_MEMBERS_SQL = """
 WITH b AS (
   SELECT request_id, 'bocw' AS section, unnest(bocw) AS m, generate_subscripts(bocw, 1) AS position

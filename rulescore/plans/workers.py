@@ -265,7 +265,7 @@ def resubmission_eligibility_changes(
     return both.filter((F.col("_n") == 2) & changed).drop("_n")
 
 
-# Reference SQL (DuckDB, tables as views, as_of 2026-01-01) for the worker
+# Expected-result SQL (DuckDB, tables as views, as_of 2026-01-01) for the worker
 # subject rows and the features derived from them.
 WORKER_SUBJECTS_SQL = """
 WITH latest AS (

@@ -179,7 +179,7 @@ def late_submission_report(
     return read_snapshot(spark, f"{out}/report").select("day", "n_rows", "n_late", "max_delay_hours")
 
 
-# Reference SQL (DuckDB, tables as views): the report over all rows read.
+# Expected-result SQL (DuckDB, tables as views): the report over all rows read.
 LATE_SUBMISSION_REPORT_SQL = """
 SELECT CAST(surveyed_at AS DATE) AS day,
   count(*) AS n_rows,
