@@ -243,17 +243,21 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
             "_mother_card": _best_card(p, "mother"),
         }
     )
+    ranked = F.transform(p, lambda x: x.withField("_rank", _rank(p, x)))
+    staged = staged.withColumn("_ranked", ranked)
     people = F.transform(
-        p,
+        "_ranked",
         lambda x: x.withField("parent_builder", F.col("_parent_builder"))
         .withField("parent_unorganised", F.col("_parent_unorganised"))
         .withField("father_builder", F.col("_father_builder"))
         .withField("father_card", F.col("_father_card"))
         .withField("mother_card", F.col("_mother_card"))
-        .withField("sibling_label", F.concat(_letter(x, True), _rank(p, x)))
-        .withField("child_label", F.concat(_letter(x, False), _rank(p, x))),
+        .withField("sibling_label", F.concat(_letter(x, True), x["_rank"]))
+        .withField("child_label", F.concat(_letter(x, False), x["_rank"]))
+        .dropFields("_rank"),
     )
     return staged.withColumn("people", people).drop(
+        "_ranked",
         "_kept", "_resp_slot", "_resp_gender", "_parent_listed", "_wife_slot",
         "_husband_slot", "_roles", "_parent_builder", "_parent_unorganised",
         "_father_builder", "_father_card", "_mother_card",
