@@ -14,7 +14,6 @@ NO_TOKENS = ("no", "false")
 
 # Any run of Unicode white space (tabs, line breaks, no-break spaces).
 _WS_RUN = r"(?U)\s+"
-_WS_EDGES = r"(?U)^\s+|\s+$"
 
 
 def col(c: str | Column) -> Column:
@@ -58,11 +57,6 @@ def collapse_whitespace(c: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col(c), _WS_RUN, " "), "^ | $", "")
 
 
-def strip_whitespace(c: str | Column) -> Column:
-    """Leading and trailing Unicode white space removed, inner text untouched."""
-    return F.regexp_replace(col(c), _WS_EDGES, "")
-
-
 def number(c: str | Column) -> Column:
     """Trimmed text read as a double, NULL when it is not a number."""
     return F.trim(col(c)).try_cast("double")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,8 +54,3 @@ def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     if source is not None:
         folder = f"{folder}/src-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
     return folder
-
-
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job (streams, exports)."""
-    return f"{table_dir(spark, name)}/run-{uuid.uuid4().hex[:12]}"

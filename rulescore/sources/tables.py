@@ -44,6 +44,23 @@ def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*names)
 
 
+def read_rule_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a rule catalog kept as CSV (one row per criterion).
+
+    Cells may span lines (descriptions, long predicates).  Columns missing
+    from the file, such as ``rule_id`` or ``exclusion``, read as NULL; the
+    result has the rule table's schema.
+    """
+    raw = read_survey_csv(spark, path)
+    cols = []
+    for field in TABLES["rule_criteria"].fields:
+        if field.name in raw.columns:
+            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)
+
+
 def with_blank_as_null(df: DataFrame) -> DataFrame:
     """Turn blank text cells into NULL, keeping other values as read."""
     return df.select(

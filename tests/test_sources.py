@@ -9,6 +9,7 @@ from rulescore.plans import reports
 from rulescore.sources.tables import (
     read_json_documents,
     read_multi_header_csv,
+    read_rule_csv,
     read_survey_csv,
     read_table,
 )
@@ -62,3 +63,22 @@ def test_stored_tables_screening_equals_documents(spark, data_dir):
     direct = hp.household_scores(spark, base)
     assert stored.count() == direct.count()
     assert stored.exceptAll(direct).count() == 0
+
+
+def test_rule_csv_reader_and_load(spark):
+    from rulescore.operators.rules import load_rules
+
+    folder = tempfile.mkdtemp(prefix="rules-", dir="/tmp")
+    # Made-up catalog without a rule_id column; one description spans lines.
+    text = (
+        "rule_name,catalog,rule_ord,criterion_ord,predicate,probe,department,description\n"
+        'Grant,c,1,2,"age >= 18",age,Dept,"line one\nline two"\n'
+        "Grant,c,1,1,\"gender = 'female'\",gender,Dept,short\n"
+    )
+    with open(os.path.join(folder, "rules.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    table = read_rule_csv(spark, folder)
+    (rule,) = load_rules(table, "c")
+    assert [c.predicate for c in rule.criteria] == ["gender = 'female'", "age >= 18"]
+    assert rule.key == "Grant"
+    assert "line two" in table.filter("criterion_ord = 2").first()["description"]
