@@ -267,12 +267,11 @@ def resubmission_eligibility_changes(
 
 # Expected-result SQL (DuckDB, tables as views, as_of 2026-01-01) for the worker
 # subject rows and the features derived from them.
-WORKER_SUBJECTS_SQL = """
-WITH latest AS (
-  SELECT * FROM workers
-  QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1
-)
-SELECT worker_id, age, number_of_children,
+def _worker_subjects_sql(source: str, extra: str = "") -> str:
+    """DuckDB text cleaning the worker rows of ``source`` (one subject per row)."""
+    return f"""
+WITH latest AS ({source})
+SELECT worker_id, {extra}age, number_of_children,
   CASE WHEN lower(trim(gender)) IN ('male', 'female', 'other') THEN lower(trim(gender)) END AS gender,
   CASE WHEN trim(occupation) <> '' AND lower(trim(occupation)) <> 'unknown' THEN trim(occupation) END AS occupation,
   CASE WHEN trim(marital_status) <> '' AND lower(trim(marital_status)) <> 'unknown' THEN trim(marital_status) END AS marital_status,
@@ -282,7 +281,7 @@ SELECT worker_id, age, number_of_children,
   CASE WHEN trim(children_married) <> '' AND lower(trim(children_married)) <> 'unknown' THEN trim(children_married) END AS children_married,
   CASE WHEN trim(occupation_of_surviving_spouse) <> '' AND lower(trim(occupation_of_surviving_spouse)) <> 'unknown' THEN trim(occupation_of_surviving_spouse) END AS occupation_of_surviving_spouse,
   CASE WHEN trim(home_ownership_status) <> '' AND lower(trim(home_ownership_status)) <> 'unknown' THEN trim(home_ownership_status) END AS home_ownership_status,
-  CASE WHEN regexp_full_match(trim(bocw_card_registration_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z')
+  CASE WHEN regexp_full_match(trim(bocw_card_registration_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?Z')
        THEN try_cast(substr(trim(bocw_card_registration_date), 1, 10) AS DATE) END AS bocw_card_registration_date,
   CASE WHEN lower(trim(spouse_alive)) IN ('yes', 'true') THEN true WHEN lower(trim(spouse_alive)) IN ('no', 'false') THEN false END AS spouse_alive,
   CASE WHEN lower(trim(receiving_pension)) IN ('yes', 'true') THEN true WHEN lower(trim(receiving_pension)) IN ('no', 'false') THEN false END AS receiving_pension,
@@ -291,6 +290,11 @@ SELECT worker_id, age, number_of_children,
 FROM latest
 """
 
+
+WORKER_SUBJECTS_SQL = _worker_subjects_sql(
+    "SELECT * FROM workers QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1"
+)
+
 WORKER_TENURE_CALENDAR_SQL = f"""
 WITH s AS ({WORKER_SUBJECTS_SQL})
 SELECT worker_id,
@@ -439,3 +443,35 @@ WITH latest AS (
 )
 SELECT worker_id, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+def _stream_and_change_sql() -> tuple[str, str]:
+    from rulescore.plans.households import _scoring_sql
+
+    keys = "worker_id, received_at"
+    every_row = _scoring_sql(
+        _worker_subjects_sql("SELECT * FROM workers", "received_at, "), keys, _WORKER_TABLE_RULES
+    )
+    stream = f"SELECT worker_id, received_at, rule_name, eligible, score FROM ({every_row})"
+    distinct = "(SELECT DISTINCT * FROM workers)"
+    latest_src = (
+        f"SELECT * FROM {distinct} QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1"
+    )
+    previous_src = (
+        f"SELECT d.* FROM {distinct} d JOIN (SELECT worker_id, max(received_at) AS m FROM workers GROUP BY worker_id) x "
+        "USING (worker_id) WHERE d.received_at < x.m "
+        "QUALIFY row_number() OVER (PARTITION BY d.worker_id ORDER BY d.received_at DESC) = 1"
+    )
+    latest = _scoring_sql(_worker_subjects_sql(latest_src, "received_at, "), keys, _WORKER_TABLE_RULES)
+    previous = _scoring_sql(_worker_subjects_sql(previous_src, "received_at, "), keys, _WORKER_TABLE_RULES)
+    changes = f"""
+WITH a AS ({latest}), b AS ({previous})
+SELECT a.worker_id, a.rule_name, b.received_at AS previous_received_at, a.received_at AS latest_received_at,
+  b.score AS previous_score, a.score AS latest_score, b.eligible AS previous_eligible, a.eligible AS latest_eligible
+FROM a JOIN b USING (worker_id, rule_name)
+WHERE a.score <> b.score OR a.eligible <> b.eligible
+"""
+    return stream, changes
+
+
+WORKER_STREAM_SCREENING_SQL, RESUBMISSION_ELIGIBILITY_CHANGES_SQL = _stream_and_change_sql()
