@@ -422,3 +422,19 @@ def stored_tables_screening(
     return score(subjects, hp.household_rules(spark, base_dir), ["household_id", "slot"]).select(
         "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
     )
+
+HOUSEHOLD_TABLES_EXPORT_SQL = r"""
+WITH latest AS (
+  SELECT household_id, members FROM households
+  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+), entries AS (
+  SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
+), kept AS (
+  SELECT household_id, slot FROM entries
+  WHERE trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g')) NOT IN ('')
+    AND lower(trim(regexp_replace(m.name, '[\s\p{Z}\x{0085}\x{000B}]+', ' ', 'g'))) <> 'unknown'
+)
+SELECT 'locations' AS table_name, count(*) AS n_rows, count(DISTINCT household_id) AS n_keys FROM latest
+UNION ALL SELECT 'families', count(*), count(DISTINCT household_id) FROM latest
+UNION ALL SELECT 'members', count(*), count(DISTINCT household_id || ':' || slot) FROM kept
+"""

@@ -475,3 +475,24 @@ WHERE a.score <> b.score OR a.eligible <> b.eligible
 
 
 WORKER_STREAM_SCREENING_SQL, RESUBMISSION_ELIGIBILITY_CHANGES_SQL = _stream_and_change_sql()
+
+
+def _audit_sql() -> str:
+    from rulescore.plans.households import _status_sql
+
+    parts = []
+    for name, _, criteria in _WORKER_TABLE_RULES:
+        rule = [(name, None, [c]) for c in criteria]
+        for ord_, (sub, c) in enumerate(zip(rule, criteria), start=1):
+            p, probe = c
+            value = f"CAST({probe} AS VARCHAR)" if probe else "CAST(NULL AS VARCHAR)"
+            text = p.replace("'", "''")
+            parts.append(
+                f"SELECT worker_id, rule_name, CAST({ord_} AS INTEGER) AS criterion_ord, '{text}' AS predicate, "
+                f"probe, status, probe_value FROM ("
+                f"{_status_sql(WORKER_SUBJECTS_SQL, 'worker_id, ' + value + ' AS probe_value', [sub])})"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+SUBJECT_AUDIT_SQL = _audit_sql()
