@@ -638,3 +638,20 @@ SELECT * FROM r WHERE len(reasons) > 0
 UNION ALL
 SELECT household_id, CAST(NULL AS INTEGER), ['no_members'] FROM latest WHERE members IS NULL
 """
+
+
+def household_screening_sentinel(
+    spark: SparkSession, base_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
+) -> DataFrame:
+    """Household screening with missing answers read as stored sentinels.
+
+    Intake systems that store 'unknown', -19 and 1857-08-30 for missing
+    answers let those values take part in comparisons (a missing income
+    passes "income < 400000", a missing card date passes a tenure test).
+    This scores the household catalog that way, for comparison with the
+    default reading, where such criteria are unknown.
+    """
+    subjects = household_subjects(spark, base_dir, as_of)
+    return score(subjects, household_rules(spark, base_dir), SUBJECT_KEYS, unknowns="sentinel").select(
+        "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
+    )
