@@ -40,9 +40,19 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     return None if row is None else row[0]
 
 
-def _committed(spark: SparkSession, path: str, up_to: int) -> list[int]:
-    log = spark.read.parquet(f"{path}/_log").filter(F.col("version") <= up_to)
-    return sorted({r[0] for r in log.select("version").distinct().collect()})
+def _base_version(spark: SparkSession, path: str, below: int) -> int | None:
+    """The newest committed version before ``below``: the one a merge starts from.
+
+    Versions are committed in order and a version is rewritten until it
+    commits, so every version folder up to it is committed as well.
+    """
+    row = (
+        spark.read.parquet(f"{path}/_log")
+        .filter(F.col("version") < below)
+        .agg(F.max("version"))
+        .first()
+    )
+    return None if row is None else row[0]
 
 
 def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
@@ -114,15 +124,11 @@ def upsert(
     committed = current_version(spark, path)
     if version is None:
         version = 0 if committed is None else committed + 1
-    earlier = _committed(spark, path, version - 1) if committed is not None else []
+    base = _base_version(spark, path, version) if committed is not None else None
     current = seen = None
-    if earlier:
-        current = read_snapshot(spark, path, earlier[-1])
-        seen = (
-            spark.read.parquet(f"{path}/seen")
-            .filter(F.col("version").isin(earlier))
-            .drop("version")
-        )
+    if base is not None:
+        current = read_snapshot(spark, path, base)
+        seen = spark.read.parquet(f"{path}/seen").filter(F.col("version") <= base).drop("version")
     merged, new_fps = merge_latest(current, seen, batch, key, order, count_name)
     merged.write.mode("overwrite").parquet(f"{path}/snapshot/version={version}")
     new_fps.write.mode("overwrite").parquet(f"{path}/seen/version={version}")
@@ -143,9 +149,9 @@ def replace_by_key(
     replayed batch rewrites its own version.
     """
     committed = current_version(spark, path)
-    earlier = _committed(spark, path, version - 1) if committed is not None else []
-    if earlier:
-        current = read_snapshot(spark, path, earlier[-1])
+    base = _base_version(spark, path, version) if committed is not None else None
+    if base is not None:
+        current = read_snapshot(spark, path, base)
         kept = current.join(updates.select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates)
     else:
