@@ -325,11 +325,14 @@ SELECT household_id,
 FROM latest
 """
 
-HOUSEHOLD_MEMBERS_CLEAN_SQL = r"""
-WITH latest AS (
-  SELECT household_id, members FROM households
-  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
-), entries AS (
+# Each household's latest submission: the source rows of the member SQL.
+_LATEST_MEMBERS = (
+    "SELECT household_id, members FROM households "
+    "QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1"
+)
+
+_HOUSEHOLD_MEMBERS_CLEAN_SQL_TEMPLATE = r"""
+WITH latest AS (__LATEST__), entries AS (
   SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
 ), named AS (
   SELECT household_id, slot, m,
@@ -353,11 +356,11 @@ FROM named
 WHERE clean_name IS NOT NULL AND clean_name <> '' AND lower(clean_name) <> 'unknown'
 """
 
-MEMBER_ROLE_SQL = r"""
-WITH latest AS (
-  SELECT household_id, members FROM households
-  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
-), entries AS (
+HOUSEHOLD_MEMBERS_CLEAN_SQL = _HOUSEHOLD_MEMBERS_CLEAN_SQL_TEMPLATE.replace("__LATEST__", _LATEST_MEMBERS)
+
+
+_MEMBER_ROLE_SQL_TEMPLATE = r"""
+WITH latest AS (__LATEST__), entries AS (
   SELECT household_id, unnest(members) AS m, generate_subscripts(members, 1) AS slot FROM latest
 ), kept AS (
   SELECT household_id, slot, m.relationship_with_respondent AS r, m.family_role AS supplied,
@@ -393,9 +396,16 @@ SELECT m.household_id, CAST(m.slot AS INTEGER) AS slot,
 FROM members m JOIN with_resp w USING (household_id)
 """
 
-HOUSEHOLD_SUBJECTS_SQL = f"""
-WITH mc AS ({HOUSEHOLD_MEMBERS_CLEAN_SQL}),
-roles AS ({MEMBER_ROLE_SQL}),
+MEMBER_ROLE_SQL = _MEMBER_ROLE_SQL_TEMPLATE.replace("__LATEST__", _LATEST_MEMBERS)
+
+
+def _subjects_sql(latest: str) -> str:
+    """Household subjects (DuckDB) over the given source rows (household_id, members)."""
+    members = _HOUSEHOLD_MEMBERS_CLEAN_SQL_TEMPLATE.replace("__LATEST__", latest)
+    roles = _MEMBER_ROLE_SQL_TEMPLATE.replace("__LATEST__", latest)
+    return f"""
+WITH mc AS ({members}),
+roles AS ({roles}),
 m AS (
   SELECT mc.*, roles.family_role,
     CASE WHEN mc.has_bocw_card OR mc.job_type = 'bocw' THEN 2
@@ -426,6 +436,10 @@ FROM f
 """
 
 
+HOUSEHOLD_SUBJECTS_SQL = _subjects_sql(_LATEST_MEMBERS)
+
+
+
 def _scoring_sql(subjects_sql: str, keys: str, rules: list) -> str:
     """DuckDB text scoring ``rules`` (name, id, [(predicate, probe)]) over subjects."""
     parts = []
@@ -655,3 +669,19 @@ def household_screening_sentinel(
     return score(subjects, household_rules(spark, base_dir), SUBJECT_KEYS, unknowns="sentinel").select(
         "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
     )
+
+
+# Every submitted row scored on its own: each row gets an id of its own, so
+# the per-household windows above run per row.  Exact copies may swap ids,
+# which changes nothing since their results are identical.
+_ROW_ID = "row_number() OVER (ORDER BY household_id, received_at, surveyed_at, hash(h))"
+HOUSEHOLD_STREAM_SCREENING_SQL = f"""
+WITH ids AS (SELECT CAST({_ROW_ID} AS VARCHAR) AS rid, household_id, received_at FROM households h),
+scored AS ({_scoring_sql(
+    _subjects_sql(f"SELECT CAST({_ROW_ID} AS VARCHAR) AS household_id, members FROM households h"),
+    "household_id, slot",
+    _HOUSEHOLD_TABLE_RULES,
+)})
+SELECT ids.household_id, ids.received_at, scored.slot, scored.rule_name, scored.eligible, scored.score
+FROM scored JOIN ids ON scored.household_id = ids.rid
+"""
