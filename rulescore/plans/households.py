@@ -440,18 +440,23 @@ HOUSEHOLD_SUBJECTS_SQL = _subjects_sql(_LATEST_MEMBERS)
 
 
 
-def _scoring_sql(subjects_sql: str, keys: str, rules: list) -> str:
-    """DuckDB text scoring ``rules`` (name, id, [(predicate, probe)]) over subjects."""
+def _scoring_sql(subjects_sql: str, keys: str, rules: list, missing=None) -> str:
+    """DuckDB text scoring ``rules`` (name, id, [(predicate, probe)]) over subjects.
+
+    ``missing(probe)`` gives the SQL test for a missing probe value
+    (default ``<probe> IS NULL``).
+    """
+    missing = missing or (lambda probe: f"{probe} IS NULL")
     parts = []
     for name, rule_id, criteria in rules:
         n = len(criteria)
         passes = [f"CASE WHEN coalesce({p}, false) THEN 1 ELSE 0 END" for p, _ in criteria]
         unknowns = [
-            f"CASE WHEN NOT coalesce({p}, false) AND {probe} IS NULL THEN 1 ELSE 0 END"
+            f"CASE WHEN NOT coalesce({p}, false) AND {missing(probe)} THEN 1 ELSE 0 END"
             for p, probe in criteria if probe
         ] or ["0"]
         fails = [
-            f"CASE WHEN NOT coalesce({p}, false) AND {probe} IS NOT NULL THEN 1 ELSE 0 END"
+            f"CASE WHEN NOT coalesce({p}, false) AND NOT ({missing(probe)}) THEN 1 ELSE 0 END"
             for p, probe in criteria if probe
         ] or ["0"]
         parts.append(
@@ -685,3 +690,24 @@ scored AS ({_scoring_sql(
 SELECT ids.household_id, ids.received_at, scored.slot, scored.rule_name, scored.eligible, scored.score
 FROM scored JOIN ids ON scored.household_id = ids.rid
 """
+
+
+# Sentinel reading: predicates see missing text as 'unknown', numbers as -19
+# and dates as 1857-08-30; probes see the NULLs, and a date probe is known.
+_SENTINEL_TEXT = ("name", "gender", "relationship", "job_type", "family_role", "sibling_label", "child_label")
+_SENTINEL_NUMBER = ("tenth_percentage_marks", "twelfth_percentage_marks", "age_years")
+_SENTINEL_DATE = ("dob", "bocw_card_issue_date", "uow_card_issue_date")
+_SENTINEL_PROBES = ("has_bocw_card", "gender", "has_uow_card", "family_role", "in_educational_institute",
+                    "pregnancy", "tenth_percentage_marks")
+HOUSEHOLD_SCREENING_SENTINEL_SQL = _scoring_sql(
+    f"""SELECT household_id, slot, pregnancy, in_educational_institute, has_bocw_card, has_uow_card,
+      parent_builder, parent_unorganised, as_of,
+      {", ".join(f"coalesce({c}, 'unknown') AS {c}" for c in _SENTINEL_TEXT)},
+      {", ".join(f"coalesce({c}, -19) AS {c}" for c in _SENTINEL_NUMBER)},
+      {", ".join(f"coalesce({c}, DATE '1857-08-30') AS {c}" for c in _SENTINEL_DATE)},
+      {", ".join(f"{c} IS NULL AS missing_{c}" for c in _SENTINEL_PROBES)}
+    FROM ({HOUSEHOLD_SUBJECTS_SQL})""",
+    "household_id, slot",
+    _HOUSEHOLD_TABLE_RULES,
+    missing=lambda probe: "false" if probe in _SENTINEL_DATE else f"missing_{probe}",
+)
