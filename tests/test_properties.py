@@ -94,3 +94,15 @@ def test_catalog_scores_are_well_formed(spark, data_dir, name):
         (F.col("score") < 0) | (F.col("score") > 1) | ((F.col("score") == 1) != F.col("eligible"))
     )
     assert bad.count() == 0
+
+
+def test_pregnancy_marks_follow_best_matches(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    members = survey.survey_members_long(spark, base).collect()
+    best = {(r["record_id"], r["slot"]) for r in survey.pregnant_name_match(spark, base).collect()}
+    want = {}
+    for m in members:
+        key = (m["record_id"], m["slot"])
+        want[key] = True if key in best else (False if m["gender"] == "male" else None)
+    got = {(r["record_id"], r["slot"]): r["pregnant"] for r in survey.pregnancy_status_marks(spark, base).collect()}
+    assert got == want and any(v is True for v in got.values())
