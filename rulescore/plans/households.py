@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,10 +214,17 @@ def household_rules(spark: SparkSession, base_dir: str):
 
 
 def household_scores(
-    spark: SparkSession, base_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
+    spark: SparkSession,
+    base_dir: str,
+    as_of: str | _dt.date | None = DEFAULT_AS_OF,
+    latest_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Scores of every kept member against the household catalog (not written)."""
-    subjects = household_subjects(spark, base_dir, as_of)
+    """Scores of every kept member against the household catalog (not written).
+
+    ``latest_rows`` reuses already deduplicated household rows.
+    """
+    rows = latest_rows if latest_rows is not None else latest(spark, base_dir, MEMBER_INPUT)
+    subjects = hh.subject_rows(rows, as_of)
     return score(subjects, household_rules(spark, base_dir), SUBJECT_KEYS).select(
         "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
     )
@@ -231,11 +239,18 @@ def household_screening_batch(
     """Score every kept member of each latest household against the household catalog.
 
     Writes the rejects of the intake next to the results and returns the
-    results table read back.
+    results table read back.  Both outputs come from one deduplication: the
+    latest rows are kept (memory, then local disk) for the two writes, so the
+    household table is scanned and shuffled once.  A lost executor only
+    recomputes its own partitions.
     """
     out = out_dir or table_dir(spark, "household_screening_batch", base_dir)
-    household_intake_rejects(spark, base_dir, f"{out}/rejects")
-    return write_table(household_scores(spark, base_dir, as_of), f"{out}/results")
+    rows = latest(spark, base_dir, MEMBER_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(intake_rejects(rows), f"{out}/rejects")
+        return write_table(household_scores(spark, base_dir, as_of, rows), f"{out}/results")
+    finally:
+        rows.unpersist()
 
 
 def criterion_status(

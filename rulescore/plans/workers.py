@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +43,16 @@ def worker_subjects(
 
 
 def worker_scores(
-    spark: SparkSession, base_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
+    spark: SparkSession,
+    base_dir: str,
+    as_of: str | _dt.date | None = DEFAULT_AS_OF,
+    latest_rows: DataFrame | None = None,
 ) -> DataFrame:
-    subjects = worker_subjects(spark, base_dir, as_of)
+    """Scores of each worker's latest record (``latest_rows`` reuses deduplicated rows)."""
+    if latest_rows is None:
+        subjects = worker_subjects(spark, base_dir, as_of)
+    else:
+        subjects = wk.clean_workers(latest_rows, as_of)
     return score(subjects, worker_rules(spark, base_dir), KEYS).select(*SCORE_COLUMNS)
 
 
@@ -63,10 +71,18 @@ def worker_screening_batch(
     as_of: str | _dt.date | None = DEFAULT_AS_OF,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Score each worker's latest record against the worker catalog; written as a table."""
+    """Score each worker's latest record against the worker catalog; written as a table.
+
+    Rejects and results come from one deduplication of the worker table,
+    kept (memory, then local disk) for the two writes.
+    """
     out = out_dir or table_dir(spark, "worker_screening_batch", base_dir)
-    worker_intake_rejects(spark, base_dir, f"{out}/rejects")
-    return write_table(worker_scores(spark, base_dir, as_of), f"{out}/results")
+    rows = wk.latest_workers(read_table(spark, base_dir, "workers")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(wk.worker_rejects(rows), f"{out}/rejects")
+        return write_table(worker_scores(spark, base_dir, as_of, rows), f"{out}/results")
+    finally:
+        rows.unpersist()
 
 
 def criterion_flags(
