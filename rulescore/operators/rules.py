@@ -77,6 +77,8 @@ def catalog_rules(rule_criteria: DataFrame, catalog: str | None = None) -> DataF
     return grouped.select(
         "catalog",
         "rule_name",
+        # The check leads a column every caller keeps: as a column of its own
+        # it could be pruned away and never run.
         F.coalesce(checked.cast("string"), first["rule_id"], F.col("rule_name")).alias("rule_id"),
         "rule_ord",
         F.col("_n").cast("int").alias("n_criteria"),
