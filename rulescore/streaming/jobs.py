@@ -188,3 +188,46 @@ SELECT CAST(surveyed_at AS DATE) AS day,
 FROM households
 GROUP BY 1
 """
+
+
+def household_stream_latest_screening(
+    spark: SparkSession,
+    base_dir: str,
+    as_of: str | _dt.date | None = DEFAULT_AS_OF,
+    out_dir: str | None = None,
+    trigger_once: bool = True,
+) -> DataFrame:
+    """Keep latest-wins household scores current from a stream of submissions.
+
+    Each micro batch is merged into a snapshot of whole latest rows; the
+    households the batch touched are re-scored from their current row and
+    replace their previous scores.  Only touched households are re-scored,
+    and the final table equals screening the latest submission of every
+    household read so far.
+    """
+    from rulescore.operators.scoring import score as score_rows
+    from rulescore.operators.snapshots import upsert
+    from rulescore.operators.latest import row_fingerprint
+
+    out = out_dir or table_dir(spark, "household_stream_latest_screening", base_dir)
+    rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "household")
+    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS).select(
+        "household_id", "received_at", "surveyed_at", "members"
+    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.select("household_id", row_fingerprint(batch).alias("fp"), "received_at", "surveyed_at", "members")
+        current = upsert(
+            session, f"{out}/snapshot", rows, "household_id", ["received_at", "surveyed_at"], "n_submissions", batch_id
+        )
+        touched = current.join(batch.select("household_id").distinct(), "household_id", "left_semi")
+        subjects = hh.subject_rows(touched.drop("n_submissions"), as_of)
+        scores = score_rows(subjects, rules, ["household_id", "slot"]).select(
+            "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
+        )
+        replace_by_key(session, f"{out}/scores", scores, ["household_id"], batch_id)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
+    _run(writer, trigger_once)
+    return read_snapshot(spark, f"{out}/scores")

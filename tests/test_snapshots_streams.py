@@ -74,3 +74,20 @@ def test_household_scores_do_not_depend_on_other_households(spark, data_dir):
     part = score(hh.subject_rows(some, "2026-01-01"), rules, ["household_id", "slot"])
     joined = part.join(full, part.columns, "left_anti")
     assert part.count() > 0 and joined.count() == 0
+
+
+def test_latest_stream_scores_over_batches_with_late_old_rows(spark, data_dir):
+    from rulescore.plans import households as hp
+
+    base = os.path.join(data_dir, "odd")
+    work = _fresh("latest-stream")
+    rows = read_table(spark, base, "households")
+    read_table(spark, base, "rule_criteria").write.parquet(f"{work}/rule_criteria.parquet")
+    newer = rows.filter(F.col("received_at") >= "2025-01-01")
+    older = rows.filter(F.col("received_at") < "2025-01-01")
+    out = _fresh("latest-stream-out")
+    newer.write.parquet(f"{work}/households.parquet")
+    jobs.household_stream_latest_screening(spark, work, out_dir=out)
+    older.write.mode("append").parquet(f"{work}/households.parquet")
+    streamed = jobs.household_stream_latest_screening(spark, work, out_dir=out)
+    assert _sorted(streamed) == _sorted(hp.household_scores(spark, base))
