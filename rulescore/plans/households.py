@@ -726,3 +726,8 @@ HOUSEHOLD_SCREENING_SENTINEL_SQL = _scoring_sql(
     _HOUSEHOLD_TABLE_RULES,
     missing=lambda probe: "false" if probe in _SENTINEL_DATE else f"missing_{probe}",
 )
+
+MEMBER_SURROGATE_KEYS_SQL = f"""
+SELECT household_id, slot, substr(sha256(household_id || ':' || CAST(slot AS VARCHAR)), 1, 32) AS member_id
+FROM ({HOUSEHOLD_MEMBERS_CLEAN_SQL})
+"""
