@@ -26,7 +26,8 @@ from rulescore.operators import households as hh
 from rulescore.operators import workers as wk
 from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import score
-from rulescore.operators.snapshots import read_snapshot, replace_by_key
+from rulescore.operators.latest import row_fingerprint
+from rulescore.operators.snapshots import read_snapshot, replace_by_key, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
 from rulescore.plans.reports import upsert_households
 from rulescore.session import table_dir
@@ -205,10 +206,6 @@ def household_stream_latest_screening(
     and the final table equals screening the latest submission of every
     household read so far.
     """
-    from rulescore.operators.scoring import score as score_rows
-    from rulescore.operators.snapshots import upsert
-    from rulescore.operators.latest import row_fingerprint
-
     out = out_dir or table_dir(spark, "household_stream_latest_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "household")
     stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS).select(
@@ -223,7 +220,7 @@ def household_stream_latest_screening(
         )
         touched = current.join(batch.select("household_id").distinct(), "household_id", "left_semi")
         subjects = hh.subject_rows(touched.drop("n_submissions"), as_of)
-        scores = score_rows(subjects, rules, ["household_id", "slot"]).select(
+        scores = score(subjects, rules, ["household_id", "slot"]).select(
             "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
         )
         replace_by_key(session, f"{out}/scores", scores, ["household_id"], batch_id)
