@@ -61,7 +61,7 @@ def position_probabilities(weights: dict[str, np.ndarray], states: np.ndarray) -
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 600, batch: int = 192, seed: int = 7
+    texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 400, batch: int = 192, seed: int = 7
 ) -> dict[str, np.ndarray]:
     """Weights learned from windows of text and their language numbers."""
     rng = np.random.default_rng(seed)

@@ -150,7 +150,7 @@ def all_scores(weights: dict, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.float32), *parts]), text
 
 
-def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: int = 4, steps: int = 180, seed: int = 7) -> dict[str, np.ndarray]:
+def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: int = 4, steps: int = 150, seed: int = 7) -> dict[str, np.ndarray]:
     """Weights from sampled windows, the text each is from and its label.
 
     None are learned unless there are toxic and clean texts.
@@ -162,7 +162,7 @@ def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: i
     normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
     everything = Words(np.frombuffer(b"".join(windows), np.uint8), np.cumsum([0, *map(len, windows)]))
     # Words and 4-grams seen in few texts would only be learned by heart.
-    least = max(3, len(np.unique(texts)) // 150)
+    least = max(3, len(np.unique(texts)) // 60)
     of_word = np.repeat(texts, np.diff(everything.bounds))
     of_gram = np.repeat(of_word, np.diff(np.append(everything.first, len(everything.grams))))
     hashes, counts = np.unique(np.unique(everything.hashes.astype(np.uint64) << np.uint64(32) | of_word.astype(np.uint64)) >> np.uint64(32), return_counts=True)
@@ -228,7 +228,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_ro
     known = labels.select("doc_id", F.col(label).alias("label")).filter("doc_id IS NOT NULL")
     # Bounded by sample_rows, so every task can hold it.
     chosen = [known.filter(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for v in (0, 1)]
-    size = WINDOW * 7
+    size = WINDOW * 6
     parts = [
         F.substring("text", 1 + F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int"), F.lit(size))
         for i in range(sample_windows)
