@@ -102,8 +102,10 @@ def scan_history(versions: DataFrame, ledger: str, text_col: str = "text", rules
     findings = spark.read.schema(schema).parquet(ledger).filter((F.col("rules") == rule_version(rules)) & (F.size("spans") > 0))
     others = [c for c in versions.columns if c not in (text_col, "blob", "spans")]
     paths = versions.select(*others, F.sha2(text, 256).alias("blob"))
-    # A run that died after its append may have left a pair twice.
-    return paths.join(findings.dropDuplicates(["blob"]).drop("rules"), "blob", "left").select(
+    # A run that died after its append may have left a pair twice.  Grouping by
+    # both columns leaves the join a shuffle of its own, so that Spark can split
+    # a blob that very many paths hold.
+    return paths.join(findings.dropDuplicates(["blob", "rules"]).drop("rules"), "blob", "left").select(
         *others, "blob", F.coalesce("spans", F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")).alias("spans")
     )
 
