@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescore.llm import gru
-from rulescore.llm.texts import flat_bytes, fold, read
+from rulescore.llm.texts import bounded_sample, flat_bytes, fold, read
 
 WINDOW = 64
 HIDDEN = 8
@@ -127,13 +127,9 @@ def fit(labelled: DataFrame, text: str, label: str, key: str, sample_rows: int =
         F.substring(F.col(text), 1 + F.pmod(F.xxhash64(F.col(key), F.lit(i)), F.greatest(F.length(text) - WINDOW + 1, F.lit(1))).cast("int"), F.lit(WINDOW))
         for i in range(4)
     ]
-    sample = (
-        labelled.filter(F.col(label).isNotNull() & (F.length(text) > 0))
-        .select(F.col(label).alias("label"), F.xxhash64(key).alias("rank"), F.array(*at).alias("parts"))
-        .orderBy("rank", "label", "parts")
-        .limit(sample_rows)
-        .collect()
-    )
+    known = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
+    sample = bounded_sample(known, key, sample_rows).select(F.col(label).alias("label"), F.array(*at).alias("parts")).collect()
+    sample.sort()
     pairs = [(p.encode()[:WINDOW], r.label) for r in sample for p in r.parts if p]
     languages = sorted({label for _, label in pairs})
     if not languages:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescore.llm.components import components
-from rulescore.llm.texts import flat_bytes, materialise, read
+from rulescore.llm.texts import bounded_sample, flat_bytes, materialise, read
 
 SAMPLE = 20_000
 SHARD = 1_000
@@ -166,7 +166,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """
     (name,) = fingerprints.columns
     total = fingerprints.count()
-    sample = fingerprints.orderBy(F.xxhash64(name)).limit(SAMPLE).toPandas()[name].to_numpy(np.int64).view(np.uint64)
+    sample = bounded_sample(fingerprints, name, SAMPLE).toPandas()[name].to_numpy(np.int64).view(np.uint64)
     tree = grow(sample, radius, max(8, SHARD * len(sample) / max(total, 1)), DEPTH)
 
     @F.arrow_udf("array<long>")

@@ -34,6 +34,18 @@ def fold(id_col: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % folds, F.lit(-1))
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, those with the smallest hash of ``key``.
+
+    The rows are counted first, so that hardly more than ``rows`` of them take
+    part in the sort, however many there are.
+    """
+    places = 1 << 30
+    share = 1.5 * rows / max(df.count(), 1)
+    likely = df.filter(F.pmod(F.xxhash64(key), F.lit(places)) < int(min(1.0, share) * places)) if share < 1 else df
+    return likely.orderBy(F.pmod(F.xxhash64(key), F.lit(places)), key).limit(rows)
+
+
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts in one array, and the offsets that bound each text.
 

@@ -14,13 +14,15 @@ the most suspicious first.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescore.llm import gru
-from rulescore.llm.texts import flat_bytes, fold, read
+from rulescore.llm.texts import bounded_sample, flat_bytes, fold, read
 
 WINDOW = 32
 STRIDE = 16
@@ -28,6 +30,7 @@ HIDDEN = 8
 EMBEDDING = 8
 GRAM_BITS = 15
 BATCH = 1024
+BLOCK = 1 << 20
 
 # Lower-cased value of a byte that belongs to a word; 0 for all others.
 WORD_BYTE = np.zeros(256, np.uint32)
@@ -143,11 +146,53 @@ def gradients(weights: dict, words: Words, keep: dict, grad: np.ndarray) -> dict
     }
 
 
-def all_scores(weights: dict, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Logit and text number of every window."""
-    starts, ends, text = words.windows()
-    parts = [window_scores(weights, words, starts[k : k + BATCH], ends[k : k + BATCH]) for k in range(0, len(starts), BATCH)]
-    return np.concatenate([np.zeros(0, np.float32), *parts]), text
+def blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Words]]:
+    """Words of about ``BLOCK`` bytes of text at a time, and their first text's number.
+
+    A longer text comes in several blocks that share more than a window.
+    """
+    text = 0
+    while text < len(bounds) - 1:
+        low, high = bounds[text], bounds[text + 1]
+        if high - low > BLOCK:
+            for start in range(low, high, BLOCK):
+                start, end = max(low, start - 16 * WINDOW), min(start + BLOCK, high)
+                yield text, Words(data[start:end], np.array([0, end - start]))
+            text += 1
+        else:
+            after = int(np.searchsorted(bounds, low + BLOCK, "right")) - 1
+            yield text, Words(data[low : bounds[after]], bounds[text : after + 1] - low)
+            text = after
+
+
+def worst_windows(weights: dict, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Highest window logit of each text; minus infinity for one without words."""
+    worst = np.full(len(bounds) - 1, -np.inf)
+    for first, words in blocks(data, bounds):
+        starts, ends, text = words.windows()
+        for k in range(0, len(starts), BATCH):
+            part = slice(k, k + BATCH)
+            np.maximum.at(worst, first + text[part], window_scores(weights, words, starts[part], ends[part]))
+    return worst
+
+
+def common_inputs(data: np.ndarray, bounds: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words, and which 4-grams, that enough texts contain.
+
+    The others would only be learned by heart.
+    """
+    least = max(3, len(np.unique(texts)) // 60)
+    seen: tuple[list, list] = ([], [])
+    for first, words in blocks(data, bounds):
+        of_word = np.repeat(texts[first : first + len(words.bounds) - 1], np.diff(words.bounds)).astype(np.uint64)
+        of_gram = np.repeat(of_word, np.diff(np.append(words.first, len(words.grams))))
+        for kind, values, of in ((0, words.hashes, of_word), (1, words.grams, of_gram)):
+            seen[kind].append(np.unique(values.astype(np.uint64) << np.uint64(32) | of))
+    counted = [np.unique(np.unique(np.concatenate(pairs)) >> np.uint64(32), return_counts=True) for pairs in seen]
+    hashes, grams = (values[counts >= least] for values, counts in counted)
+    common = np.zeros(1 << GRAM_BITS, np.float32)
+    common[grams.astype(np.intp)] = 1
+    return np.append(0, hashes).astype(np.uint32), common
 
 
 def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: int = 4, steps: int = 150, seed: int = 7) -> dict[str, np.ndarray]:
@@ -160,15 +205,8 @@ def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: i
         return {}
     rng = np.random.default_rng(seed)
     normal = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
-    everything = Words(np.frombuffer(b"".join(windows), np.uint8), np.cumsum([0, *map(len, windows)]))
-    # Words and 4-grams seen in few texts would only be learned by heart.
-    least = max(3, len(np.unique(texts)) // 60)
-    of_word = np.repeat(texts, np.diff(everything.bounds))
-    of_gram = np.repeat(of_word, np.diff(np.append(everything.first, len(everything.grams))))
-    hashes, counts = np.unique(np.unique(everything.hashes.astype(np.uint64) << np.uint64(32) | of_word.astype(np.uint64)) >> np.uint64(32), return_counts=True)
-    grams = (np.unique(everything.grams.astype(np.uint64) << np.uint64(32) | of_gram.astype(np.uint64)) >> np.uint64(32)).astype(np.intp)
-    common = (np.bincount(grams, minlength=1 << GRAM_BITS) >= least).astype(np.float32)
-    vocabulary = np.append(0, hashes[counts >= least]).astype(np.uint32)
+    data, bounds = np.frombuffer(b"".join(windows), np.uint8), np.cumsum([0, *map(len, windows)])
+    vocabulary, common = common_inputs(data, bounds, texts)
     trained = {
         "grams": normal(0.05, EMBEDDING, 1 << GRAM_BITS) * common, "words": np.zeros((EMBEDDING, len(vocabulary)), np.float32),
         "input": normal(0.3, 6 * HIDDEN, 2 * EMBEDDING), "input_bias": np.zeros(6 * HIDDEN, np.float32),
@@ -180,9 +218,7 @@ def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: i
     for turn in range(rounds):
         examples, suspicious = toxic, clean
         if turn:
-            logits, window = all_scores(weights, everything)
-            worst = np.full(len(windows), -np.inf)
-            np.maximum.at(worst, window, logits)
+            worst = worst_windows(weights, data, bounds)
             ranked = toxic[np.lexsort((-worst[toxic], texts[toxic]))]
             examples = ranked[np.append(True, np.diff(texts[ranked]) != 0)]
             suspicious = clean[np.argsort(-worst[clean], kind="stable")][: max(64, len(clean) // 50)]
@@ -197,9 +233,8 @@ def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: i
             adam.step(gradients(weights, words, keep, grad), scale=1 - (turn * steps + step) / (rounds * steps))
     # A long text has many windows, any of which may look slightly suspicious,
     # so the cut lies midway between nearly all toxic and nearly all clean texts.
-    logits, window = all_scores(weights, everything)
     worst = np.full(texts.max() + 1, -np.inf)
-    np.maximum.at(worst, texts[window], logits)
+    np.maximum.at(worst, texts, worst_windows(weights, data, bounds))
     toxic_text = np.zeros(len(worst), bool)
     toxic_text[texts[toxic]] = True
     scored = np.isfinite(worst)
@@ -211,11 +246,9 @@ def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: i
 def text_scores(weights: dict, column: pa.Array) -> np.ndarray:
     """Toxicity from 0 to 1 of each text; 0 without words, or if nothing was learned."""
     data, bounds = flat_bytes(column)
-    scores = np.zeros(len(bounds) - 1)
-    if len(data) and weights:
-        logits, text = all_scores(weights, Words(data, bounds))
-        np.maximum.at(scores, text, gru.sigmoid(logits.astype(np.float64)))
-    return scores
+    if not weights:
+        return np.zeros(len(bounds) - 1)
+    return gru.sigmoid(worst_windows(weights, data, bounds))
 
 
 def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = 3000, sample_windows: int = 12) -> dict:
@@ -227,7 +260,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_ro
     """
     known = labels.select("doc_id", F.col(label).alias("label")).filter("doc_id IS NOT NULL")
     # Bounded by sample_rows, so every task can hold it.
-    chosen = [known.filter(F.col("label") == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for v in (0, 1)]
+    chosen = [bounded_sample(known.filter(F.col("label") == v), "doc_id", sample_rows) for v in (0, 1)]
     size = WINDOW * 6
     parts = [
         F.substring("text", 1 + F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int"), F.lit(size))
