@@ -58,8 +58,12 @@ def collapse_whitespace(c: str | Column) -> Column:
 
 
 def number(c: str | Column) -> Column:
-    """Trimmed text read as a double, NULL when it is not a number."""
-    return F.trim(col(c)).try_cast("double")
+    """Trimmed text read as a double, NULL unless it is a plain decimal number.
+
+    A cast alone would also take `75d`, `0x1p3` and `NaN`.
+    """
+    t = F.trim(col(c))
+    return F.when(t.rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"), t.try_cast("double"))
 
 
 def whole_number(c: str | Column, default: int | None = None) -> Column:

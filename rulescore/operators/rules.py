@@ -13,11 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A catalog is code, not data: it is read to the driver to build one
-# projection.  Refuse anything that is clearly not a rule catalog.
-MAX_CATALOG_ROWS = 20_000
-
-
 class CatalogError(ValueError):
     """The rule table breaks a catalog invariant."""
 
@@ -91,11 +86,12 @@ def catalog_rules(rule_criteria: DataFrame, catalog: str | None = None) -> DataF
 
 
 def load_rules(rule_criteria: DataFrame, catalog: str | None = None) -> list[Rule]:
-    """Read a catalog to the driver as ordered, validated rules."""
+    """Read a catalog to the driver as ordered, validated rules.
+
+    A catalog is code that its owners write: the driver needs all of it to
+    build the scoring projection.
+    """
     rc = rule_criteria if catalog is None else rule_criteria.filter(F.col("catalog") == catalog)
-    n = rc.count()
-    if n > MAX_CATALOG_ROWS:
-        raise CatalogError(f"rule table has {n} rows; a catalog is at most {MAX_CATALOG_ROWS}")
     rows = catalog_rules(rc).orderBy("rule_ord", "rule_name").collect()
     rules = []
     for r in rows:

@@ -35,7 +35,9 @@ def current_version(spark: SparkSession, path: str) -> int | None:
     """Highest committed version, or None for a table not written yet."""
     try:
         row = spark.read.parquet(f"{path}/_log").agg(F.max("version")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row[0]
 
@@ -140,10 +142,12 @@ def upsert(
 
 
 def replace_by_key(
-    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], version: int
+    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], version: int, touched: DataFrame | None = None
 ) -> DataFrame:
     """Replace the rows of ``updates``' keys in the keyed table at ``path``.
 
+    ``touched`` names the keys to replace where some have no new row.
+
     Used for running aggregates: each stream batch carries the new values of
     the groups it touched.  Versioned and committed like a snapshot, so a
     replayed batch rewrites its own version.
@@ -152,7 +156,7 @@ def replace_by_key(
     base = _base_version(spark, path, version) if committed is not None else None
     if base is not None:
         current = read_snapshot(spark, path, base)
-        kept = current.join(updates.select(*key), list(key), "left_anti")
+        kept = current.join((updates if touched is None else touched).select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates)
     else:
         merged = updates

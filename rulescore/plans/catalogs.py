@@ -22,7 +22,7 @@ def catalog_household(
 ) -> DataFrame:
     """Kept members of each latest household scored against the built-in household catalog."""
     subjects = hh.subject_rows(
-        hp.latest(spark, base_dir), as_of, extra=("father_card", "mother_card", "father_builder")
+        hp.latest(spark, base_dir, hp.MEMBER_INPUT), as_of, extra=("father_card", "mother_card", "father_builder")
     )
     return score(subjects, catalogs.rules("household"), ["household_id", "slot"]).select(
         "household_id", "slot", *OUTCOME

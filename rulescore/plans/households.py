@@ -18,9 +18,9 @@ from rulescore.functions.text import collapse_whitespace, sorted_reasons, number
 from rulescore.functions.dates import survey_date
 from rulescore.operators import households as hh
 from rulescore.operators.arrays import explode_structs
-from rulescore.operators.rules import MAX_CATALOG_ROWS, load_rules
+from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import criterion_statuses, score
-from rulescore.session import table_dir
+from rulescore.session import run_dir
 from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_table
 
@@ -33,6 +33,10 @@ VALID_GENDERS = ("male", "female", "other", "unknown")
 
 
 MEMBER_INPUT = ("household_id", "received_at", "surveyed_at", "members")
+FAMILY_INPUT = (
+    "household_id", "received_at", "surveyed_at", "caste", "caste_category", "ration_card_type",
+    "neighbourhood_phone", "location", *hh.FAMILY_TRISTATES,
+)
 
 
 def latest(spark: SparkSession, base_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def household_members_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def household_families_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """One typed family and location row per household's latest submission."""
-    return hh.family_rows(latest(spark, base_dir))
+    return hh.family_rows(latest(spark, base_dir, FAMILY_INPUT))
 
 
 def member_role(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,7 +209,7 @@ def household_intake_rejects(
     The rejects are written as a table; scoring still reads every member, with
     unparseable values as NULL (unknown).
     """
-    out = out_dir or table_dir(spark, "household_intake_rejects", base_dir)
+    out = out_dir or run_dir(spark, "household_intake_rejects", base_dir)
     return write_table(intake_rejects(latest(spark, base_dir, MEMBER_INPUT)), out)
 
 
@@ -244,7 +248,7 @@ def household_screening_batch(
     household table is scanned and shuffled once.  A lost executor only
     recomputes its own partitions.
     """
-    out = out_dir or table_dir(spark, "household_screening_batch", base_dir)
+    out = out_dir or run_dir(spark, "household_screening_batch", base_dir)
     rows = latest(spark, base_dir, MEMBER_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(intake_rejects(rows), f"{out}/rejects")
@@ -269,14 +273,11 @@ def rule_helper_columns(
     """The helper values each household rule uses, per subject, scoped by rule.
 
     The helper table is catalog metadata, like the rules: it is read to the
-    driver (after a size check) and turned into one projection, so there is
+    driver and turned into one projection, so there is
     no join.
     """
     subjects = household_subjects(spark, base_dir, as_of)
     helpers = read_table(spark, base_dir, "rule_helpers").select("rule_name", "helper_name").distinct()
-    n = helpers.count()
-    if n > MAX_CATALOG_ROWS:
-        raise ValueError(f"rule_helpers has {n} rows; a catalog is at most {MAX_CATALOG_ROWS}")
     pairs = sorted(
         (r["rule_name"], r["helper_name"])
         for r in helpers.collect()

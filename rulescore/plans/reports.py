@@ -23,7 +23,7 @@ from rulescore.plans import sectioned as sp
 from rulescore.plans import workers as wp
 from rulescore.operators import households as hh
 from rulescore.plans.households import DEFAULT_AS_OF
-from rulescore.session import table_dir
+from rulescore.session import run_dir, table_dir
 from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_table
 
@@ -219,7 +219,7 @@ def upsert_households(spark: SparkSession, rows: DataFrame, path: str, version:
         row_fingerprint(rows).alias("fp"),
         "received_at",
         "surveyed_at",
-        F.coalesce(F.size("members"), F.lit(0)).cast("int").alias("n_members"),
+        F.when(F.col("members").isNull(), 0).otherwise(F.size("members")).cast("int").alias("n_members"),
         pincode_text(F.col("location")).alias("pincode"),
     )
     merged = upsert(spark, path, batch, "household_id", ["received_at", "surveyed_at"], "n_submissions", version)
@@ -230,7 +230,7 @@ def household_tables_export(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store locations, families and members of the latest submissions; count them back."""
-    out = out_dir or table_dir(spark, "household_tables_export", base_dir)
+    out = out_dir or run_dir(spark, "household_tables_export", base_dir)
     families = hp.household_families_clean(spark, base_dir)
     location_cols = ["location_type", "pincode", "ward_number", "village"]
     locations = families.select("household_id", *location_cols)
@@ -404,7 +404,7 @@ def stored_tables_screening(
     every window), then scores the household catalog.  The result equals household_screening_batch; this is the path
     for intake that is kept as flat tables rather than documents.
     """
-    out = out_dir or table_dir(spark, "stored_tables_screening", base_dir)
+    out = out_dir or run_dir(spark, "stored_tables_screening", base_dir)
     household_tables_export(spark, base_dir, out)
     members = spark.read.parquet(f"{out}/members")
     families = spark.read.parquet(f"{out}/families")

@@ -11,7 +11,7 @@ from rulescore.operators import sectioned as sc
 from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import score, verdicts
 from rulescore.plans.households import DEFAULT_AS_OF
-from rulescore.session import table_dir
+from rulescore.session import run_dir
 from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def sectioned_screening_batch(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score members of each household's latest request; written as a table."""
-    out = out_dir or table_dir(spark, "sectioned_screening_batch", base_dir)
+    out = out_dir or run_dir(spark, "sectioned_screening_batch", base_dir)
     return write_table(sectioned_scores(spark, base_dir, as_of), f"{out}/results")
 
 
@@ -70,7 +70,7 @@ def sectioned_key_check(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Members whose id repeats in their request or whose family is not the household."""
-    out = out_dir or table_dir(spark, "sectioned_key_check", base_dir)
+    out = out_dir or run_dir(spark, "sectioned_key_check", base_dir)
     return write_table(sc.key_rejects(_requests(spark, base_dir)), out)
 
 

@@ -17,11 +17,12 @@ from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import criterion_statuses, rule_results, score
 from rulescore.operators.snapshots import upsert
 from rulescore.plans.households import DEFAULT_AS_OF
-from rulescore.session import table_dir
+from rulescore.session import run_dir, table_dir
 from rulescore.sources.schemas import RULE_CRITERIA
 from rulescore.sources.sinks import write_json_lines, write_table
 from rulescore.sources.tables import read_table
 
+SALTS = 16
 KEYS = ("worker_id",)
 SCORE_COLUMNS = ["worker_id", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"]
 PROGRAM = "array<struct<rule_id:string,rule_name:string,score:double>>"
@@ -60,7 +61,7 @@ def worker_intake_rejects(
     spark: SparkSession, base_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Latest worker records with malformed dates or out-of-domain values, and why."""
-    out = out_dir or table_dir(spark, "worker_intake_rejects", base_dir)
+    out = out_dir or run_dir(spark, "worker_intake_rejects", base_dir)
     latest = wk.latest_workers(read_table(spark, base_dir, "workers"))
     return write_table(wk.worker_rejects(latest), out)
 
@@ -76,7 +77,7 @@ def worker_screening_batch(
     Rejects and results come from one deduplication of the worker table,
     kept (memory, then local disk) for the two writes.
     """
-    out = out_dir or table_dir(spark, "worker_screening_batch", base_dir)
+    out = out_dir or run_dir(spark, "worker_screening_batch", base_dir)
     rows = wk.latest_workers(read_table(spark, base_dir, "workers")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(wk.worker_rejects(rows), f"{out}/rejects")
@@ -149,7 +150,7 @@ def results_json_export(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Write nested worker results as JSON Lines with explicit nulls; read them back."""
-    out = out_dir or table_dir(spark, "results_json_export", base_dir)
+    out = out_dir or run_dir(spark, "results_json_export", base_dir)
     nested = worker_results_nested(spark, base_dir, as_of)
     docs = nested.select(
         "worker_id",
@@ -254,8 +255,12 @@ def resubmission_eligibility_changes(
     workers = read_table(spark, base_dir, "workers").dropDuplicates()
     latest = wk.latest_workers(workers)
     cutoff = latest.select("worker_id", F.col("received_at").alias("_latest_at"))
-    older = workers.join(cutoff, "worker_id").filter(F.col("received_at") < F.col("_latest_at"))
-    previous = wk.latest_workers(older.drop("_latest_at"))
+    # A worker with very many rows is dealt to SALTS tasks; the other side has
+    # one small row per worker, repeated for each.
+    salted = workers.withColumn("_salt", F.pmod(F.xxhash64(*workers.columns), F.lit(SALTS)))
+    cutoff = cutoff.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    older = salted.join(cutoff, ["worker_id", "_salt"]).filter(F.col("received_at") < F.col("_latest_at"))
+    previous = wk.latest_workers(older.drop("_latest_at", "_salt"))
     rules = worker_rules(spark, base_dir)
     tagged = latest.withColumn("_which", F.lit("latest")).unionByName(
         previous.withColumn("_which", F.lit("previous"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,11 @@ def table_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     if source is not None:
         folder = f"{folder}/src-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:12]}"
     return folder
+
+
+def run_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A new folder for one run's output of a job that rewrites its tables.
+
+    Results that an earlier run returned stay readable.
+    """
+    return f"{table_dir(spark, name, source)}/run-{uuid.uuid4().hex}"

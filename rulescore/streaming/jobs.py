@@ -17,6 +17,7 @@ running.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,6 @@ from rulescore.session import table_dir
 from rulescore.sources.schemas import HOUSEHOLDS, WORKERS
 from rulescore.sources.tables import read_table, table_path
 
-MAX_FILES_PER_TRIGGER = 64
 LATE_AFTER = "7 days"
 
 
@@ -45,12 +45,21 @@ def stream_source(base_dir: str, name: str) -> str:
     return f"{table_path(base_dir, name)}*"
 
 
-def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .parquet(path)
-    )
+def _stream(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
+    """Arriving files as a stream, at most ``files_per_batch`` at a time (None: all there are)."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def scores_dir(folder: str, as_of, rules) -> str:
+    """Folder for scores at one date by one version of the rules.
+
+    A checkpoint remembers which files were scored, not how, so another date or
+    an edited catalog starts afresh.
+    """
+    return f"{folder}/scores-{hashlib.sha1(repr((str(as_of), rules)).encode()).hexdigest()[:12]}"
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:
@@ -77,11 +86,13 @@ def household_stream_screening(
     as_of: str | _dt.date | None = DEFAULT_AS_OF,
     out_dir: str | None = None,
     trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score household documents as they arrive; append results to a file sink."""
     out = out_dir or table_dir(spark, "household_stream_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "household")
-    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
+    out = scores_dir(out, as_of, rules)
+    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS, files_per_batch)
     results = household_stream_scores(stream, rules, as_of)
     writer = (
         results.writeStream.format("parquet")
@@ -106,11 +117,13 @@ def worker_stream_screening(
     as_of: str | _dt.date | None = DEFAULT_AS_OF,
     out_dir: str | None = None,
     trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score worker records as they arrive; append results to a file sink."""
     out = out_dir or table_dir(spark, "worker_stream_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "worker")
-    stream = _stream(spark, stream_source(base_dir, "workers"), WORKERS)
+    out = scores_dir(out, as_of, rules)
+    stream = _stream(spark, stream_source(base_dir, "workers"), WORKERS, files_per_batch)
     results = worker_stream_scores(stream, rules, as_of)
     writer = (
         results.writeStream.format("parquet")
@@ -127,10 +140,11 @@ def household_snapshot_stream(
     base_dir: str,
     out_dir: str | None = None,
     trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the one-row-per-household snapshot current from a stream of submissions."""
     out = out_dir or table_dir(spark, "household_snapshot_stream", base_dir)
-    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
+    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_households(batch.sparkSession, batch, f"{out}/snapshot", version=batch_id)
@@ -157,6 +171,7 @@ def late_submission_report(
     base_dir: str,
     out_dir: str | None = None,
     trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Submissions per survey day and how many arrived late, as a running report.
 
@@ -165,7 +180,7 @@ def late_submission_report(
     rows in the report table.
     """
     out = out_dir or table_dir(spark, "late_submission_report", base_dir)
-    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS)
+    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS, files_per_batch)
     counts = late_counts(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -197,6 +212,7 @@ def household_stream_latest_screening(
     as_of: str | _dt.date | None = DEFAULT_AS_OF,
     out_dir: str | None = None,
     trigger_once: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep latest-wins household scores current from a stream of submissions.
 
@@ -208,7 +224,8 @@ def household_stream_latest_screening(
     """
     out = out_dir or table_dir(spark, "household_stream_latest_screening", base_dir)
     rules = load_rules(read_table(spark, base_dir, "rule_criteria"), "household")
-    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS).select(
+    out = scores_dir(out, as_of, rules)
+    stream = _stream(spark, stream_source(base_dir, "households"), HOUSEHOLDS, files_per_batch).select(
         "household_id", "received_at", "surveyed_at", "members"
     )
 
@@ -218,12 +235,13 @@ def household_stream_latest_screening(
         current = upsert(
             session, f"{out}/snapshot", rows, "household_id", ["received_at", "surveyed_at"], "n_submissions", batch_id
         )
-        touched = current.join(batch.select("household_id").distinct(), "household_id", "left_semi")
+        households = batch.select("household_id").distinct()
+        touched = current.join(households, "household_id", "left_semi")
         subjects = hh.subject_rows(touched.drop("n_submissions"), as_of)
         scores = score(subjects, rules, ["household_id", "slot"]).select(
             "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
         )
-        replace_by_key(session, f"{out}/scores", scores, ["household_id"], batch_id)
+        replace_by_key(session, f"{out}/scores", scores, ["household_id"], batch_id, touched=households)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
     _run(writer, trigger_once)
