@@ -8,11 +8,13 @@ Rule text is trusted code written by the catalog's owners.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+
 class CatalogError(ValueError):
     """The rule table breaks a catalog invariant."""
 
@@ -85,34 +87,45 @@ def catalog_rules(rule_criteria: DataFrame, catalog: str | None = None) -> DataF
     )
 
 
+def _as_rule(row: Row) -> Rule:
+    criteria = zip(row["criterion_ords"], row["predicates"], row["probes"])
+    return Rule(
+        name=row["rule_name"],
+        criteria=tuple(Criterion(o, p, pr) for o, p, pr in criteria),
+        rule_id=row["rule_id"],
+        ord=row["rule_ord"],
+        catalog=row["catalog"],
+        exclusion=row["exclusion"],
+        department=row["department"],
+    )
+
+
 def load_rules(rule_criteria: DataFrame, catalog: str | None = None) -> list[Rule]:
     """Read a catalog to the driver as ordered, validated rules.
 
     A catalog is code that its owners write: the driver needs all of it to
     build the scoring projection.
     """
-    rc = rule_criteria if catalog is None else rule_criteria.filter(F.col("catalog") == catalog)
-    rows = catalog_rules(rc).orderBy("rule_ord", "rule_name").collect()
-    rules = []
-    for r in rows:
-        crits = tuple(
-            Criterion(o, p, pr) for o, p, pr in zip(r["criterion_ords"], r["predicates"], r["probes"])
-        )
-        rules.append(
-            Rule(
-                name=r["rule_name"],
-                criteria=crits,
-                rule_id=r["rule_id"],
-                ord=r["rule_ord"],
-                catalog=r["catalog"],
-                exclusion=r["exclusion"],
-                department=r["department"],
-            )
-        )
+    rows = catalog_rules(rule_criteria, catalog).orderBy("rule_ord", "rule_name").collect()
+    rules = [_as_rule(r) for r in rows]
     validate(rules)
     return rules
 
 
+def load_catalogs(rule_criteria: DataFrame) -> dict[str, list[Rule]]:
+    """All catalogs of a rule table by name, each ordered and validated.
+
+    A catalog without rules has an empty list, so that a version that drops a
+    whole catalog can still be compared with another.
+    """
+    catalogs: dict[str, list[Rule]] = defaultdict(list)
+    for row in catalog_rules(rule_criteria).orderBy("catalog", "rule_ord", "rule_name").collect():
+        catalogs[row["catalog"]].append(_as_rule(row))
+    for rules in catalogs.values():
+        validate(rules)
+    return catalogs
+
+
 def validate(rules: list[Rule]) -> None:
     """Reject empty rules, repeated positions, blank predicates, repeated names."""
     if not rules:

@@ -157,6 +157,7 @@ TABLES = {
     "sectioned_households": SECTIONED_HOUSEHOLDS,
     "survey_wide": SURVEY_WIDE,
     "rule_criteria": RULE_CRITERIA,
+    "rule_criteria_draft": RULE_CRITERIA,
     "rule_helpers": RULE_HELPERS,
     "column_map": COLUMN_MAP,
 }

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rulescore.sources.schemas import TABLES
 
+# Times in JSON requests, to the microsecond.
+REQUEST_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of a table stored as ``<base_dir>/<name>.parquet``."""
@@ -27,6 +31,22 @@ def read_json_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).json(path)
 
 
+def read_json_requests(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read JSON requests, one object a line, whose ``beneficiaries`` list holds
+    documents of table ``name``.
+
+    Returns request (its text), readable and documents.  Keys may come in any
+    order and unknown ones are ignored; an absent key reads as NULL, and true
+    and false as text where an answer is text.  A request that isn't valid, or
+    holds a value of the wrong type, is not readable and has no documents.
+    """
+    schema = StructType([StructField("beneficiaries", ArrayType(TABLES[name])), StructField("_unreadable", StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable", "timestampNTZFormat": REQUEST_TIME}
+    found = spark.read.text(path).filter("trim(value) != ''").select("value", F.from_json("value", schema, options).alias("found"))
+    readable = F.col("found").isNotNull() & F.col("found._unreadable").isNull()
+    return found.select(F.col("value").alias("request"), readable.alias("readable"), F.when(readable, F.col("found.beneficiaries")).alias("documents"))
+
+
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a survey CSV export as text columns with trimmed header names.
 
