@@ -34,7 +34,7 @@ def outcome_changes(subjects: DataFrame, old: Sequence[Rule], new: Sequence[Rule
     absent = F.struct(F.lit(False).alias("eligible"), F.lit(0.0).alias("score"))
 
     def change(name: str) -> Column:
-        before, after = (rule_result(v[name], flags=flags) if name in v else absent for v in versions)
+        before, after = (rule_result(v[name], flags) if name in v else absent for v in versions)
         return F.struct(
             F.lit(name).alias("rule_name"),
             before["eligible"].alias("old_eligible"), after["eligible"].alias("new_eligible"),

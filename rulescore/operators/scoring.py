@@ -142,14 +142,6 @@ def with_flags(
     return staged, flags
 
 
-def status(c: Criterion) -> Column:
-    """pass / neutral / unknown / fail for one criterion (self-contained form)."""
-    s = F.when(holds(c.predicate), F.lit(PASS))
-    if c.probe is None:
-        return s.otherwise(F.lit(NEUTRAL))
-    return s.when(F.col(f"`{c.probe}`").isNull(), F.lit(UNKNOWN)).otherwise(F.lit(FAIL))
-
-
 def _count(flags: list[Column]) -> Column:
     total = F.lit(0)
     for f in flags:
@@ -157,23 +149,14 @@ def _count(flags: list[Column]) -> Column:
     return total
 
 
-def rule_result(rule: Rule, unknown_credit: float = UNKNOWN_CREDIT, flags: _Flags | None = None) -> Column:
-    """Struct of one rule's outcome for the current row.
-
-    With ``flags`` the outcome reads the precomputed flag columns; without,
-    it evaluates the predicates itself.
-    """
+def rule_result(rule: Rule, flags: _Flags, unknown_credit: float = UNKNOWN_CREDIT) -> Column:
+    """Struct of one rule's outcome for the current row, from its flag columns."""
     n = len(rule.criteria)
+    flags.scoped(rule)
     probed = [c for c in rule.criteria if c.probe is not None]
-    if flags is not None:
-        flags.scoped(rule)
-        passes = [flags.passes(c) for c in rule.criteria]
-        unknowns = [flags.unknown(c) for c in probed]
-        fails = [flags.failed(c) for c in probed]
-    else:
-        passes = [holds(c.predicate) for c in rule.criteria]
-        unknowns = [~holds(c.predicate) & F.col(f"`{c.probe}`").isNull() for c in probed]
-        fails = [~holds(c.predicate) & F.col(f"`{c.probe}`").isNotNull() for c in probed]
+    passes = [flags.passes(c) for c in rule.criteria]
+    unknowns = [flags.unknown(c) for c in probed]
+    fails = [flags.failed(c) for c in probed]
     n_pass, n_unknown, n_fail = _count(passes), _count(unknowns), _count(fails)
     eligible = n_pass == n
     score = (
@@ -222,7 +205,7 @@ def score(
     staged, flags = with_flags(source, rules, [*keys, *exclusions.values()], unknowns)
     results = []
     for rule in rules:
-        r = rule_result(rule, unknown_credit, flags)
+        r = rule_result(rule, flags, unknown_credit)
         if apply_exclusions:
             r = r.withField("excluded", F.col(exclusions[rule.name]))
         results.append(r)
@@ -237,13 +220,23 @@ def score(
     return out
 
 
-def rule_results(rules: Sequence[Rule], unknown_credit: float = UNKNOWN_CREDIT) -> Column:
-    """All rule outcomes of the current row as one array, in catalog order.
+def unknown_probes(rule: Rule, flags: _Flags) -> Column:
+    """Distinct probe columns of the rule's unknown criteria for the current row."""
+    flags.scoped(rule)
+    probes = [F.when(flags.unknown(c), F.lit(c.probe)) for c in rule.criteria if c.probe is not None]
+    return F.array_distinct(F.filter(F.array(*probes).cast("array<string>"), lambda p: p.isNotNull()))
+
+
+def nested_results(subjects: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns and ``results``: all rule outcomes of a subject as one
+    array in catalog order, each with its unknown ``probes``.
 
-    Keeping the array unexploded gives nested per-subject results with no
-    shuffle: nothing has to be regrouped by subject.
+    Keeping the array unexploded needs no shuffle: nothing has to be regrouped
+    by subject.
     """
-    return F.array(*[rule_result(r, unknown_credit) for r in rules])
+    staged, flags = with_flags(subjects, rules, keep)
+    results = [rule_result(r, flags).withField("probes", unknown_probes(r, flags)) for r in rules]
+    return staged.select(*[F.col(f"`{k}`") for k in keep], F.array(*results).alias("results"))
 
 
 def _as_text(c: Column) -> Column:

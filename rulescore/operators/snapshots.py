@@ -1,29 +1,30 @@
-"""Latest-wins snapshot tables with upserts, for batch runs and streams.
-
-A snapshot keeps one row per key: the row with the greatest order tuple
-(received_at, then surveyed_at) and a count of the distinct rows seen for the
-key.  Distinct rows are tracked as fingerprints in a second table, so an
-exact copy that arrives again (a replayed file, a resubmitted duplicate) is
-never counted twice, and merging in any arrival order gives the same table
-as one run over all rows.
-
-Storage is a folder of versions plus a commit log:
-
-    <path>/snapshot/version=<n>   current rows at version n
-    <path>/seen/version=<n>       fingerprints first seen in version n
-    <path>/_log                   one row per committed version
-
-Fingerprints are append-only: a merge writes only the new ones.
-
-A version is written first and committed by appending its number to the
-log, so a job that dies half-way leaves the previous version current, and a
-rerun of the same version overwrites the half-written folder.
+"""Keyed tables kept current by appending: latest-wins snapshots and running results.
+
+Each merge writes only what its batch brings, under a version of its own, and
+the current state is found on reading.  So a merge costs as much as its batch,
+however large the table is.
+
+    <path>/<part>/version=<n>             rows that version n brought
+    <path>/_log                           one row per committed version
+    <path>/compact/through=<n>/<part>     rows of all versions up to n, resolved
+    <path>/_compacted                     one row per finished compaction
+
+A version is written first and then committed by its number in the log, so a
+job that dies half-way leaves the earlier state, and a rerun of the same version
+overwrites the half-written folder.  ``compact`` is a separate job that keeps
+reads cheap; run it as often as reads should be.  Versions up to a finished
+compaction are not read any more and may be deleted.
+
+A snapshot keeps one row per key, that with the greatest order tuple, and counts
+the different rows seen for the key by their fingerprints.  Neither depends on
+the order in which rows arrive or on whether some arrive twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -31,138 +32,116 @@ from pyspark.sql.utils import AnalysisException
 from rulescore.operators.latest import latest_per_key
 
 
-def current_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version, or None for a table not written yet."""
+def _newest(spark: SparkSession, log: str, upto: int | None = None) -> int | None:
+    """Highest version in a log, at most ``upto``; None for a log not written yet."""
     try:
-        row = spark.read.parquet(f"{path}/_log").agg(F.max("version")).first()
+        entries = spark.read.schema("version long").parquet(log)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    return None if row is None else row[0]
+    return entries.filter(F.lit(True) if upto is None else F.col("version") <= upto).agg(F.max("version")).first()[0]
 
 
-def _base_version(spark: SparkSession, path: str, below: int) -> int | None:
-    """The newest committed version before ``below``: the one a merge starts from.
+def _commit(spark: SparkSession, log: str, version: int) -> None:
+    spark.range(version, version + 1, numPartitions=1).toDF("version").write.mode("append").parquet(log)
 
-    Versions are committed in order and a version is rewritten until it
-    commits, so every version folder up to it is committed as well.
-    """
-    row = (
-        spark.read.parquet(f"{path}/_log")
-        .filter(F.col("version") < below)
-        .agg(F.max("version"))
-        .first()
-    )
-    return None if row is None else row[0]
-
-
-def read_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame | None:
-    """The snapshot at ``version`` (default: the newest committed one)."""
-    v = current_version(spark, path) if version is None else version
-    if v is None:
-        return None
-    return spark.read.parquet(f"{path}/snapshot/version={v}")
 
+def current_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed version, or None for a table not written yet."""
+    return _newest(spark, f"{path}/_log")
 
-def merge_latest(
-    current: DataFrame | None,
-    seen: DataFrame | None,
-    batch: DataFrame,
-    key: str,
-    order: Sequence[str],
-    count_name: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Merge ``batch`` into ``current``; return (snapshot, new fingerprints).
 
-    ``batch`` has ``key``, ``fp`` (row fingerprint), the ``order`` columns and
-    the value columns.  A batch row replaces the stored one only when its
-    order tuple is strictly greater.
-    """
-    values = [c for c in batch.columns if c not in (key, "fp")]
-    fps = batch.select(key, "fp").distinct()
-    new_fps = fps if seen is None else fps.join(seen, [key, "fp"], "left_anti")
-    counts = new_fps.groupBy(key).agg(F.count(F.lit(1)).alias("_new"))
-    candidate = latest_per_key(batch.select(key, *values), key, order)
-
-    if current is None:
-        merged = candidate.join(counts, key, "left").select(
-            key, *values, F.coalesce(F.col("_new"), F.lit(0)).cast("long").alias(count_name)
-        )
-        return merged, new_fps
-
-    old = current.select(key, F.struct(*values).alias("_old"), F.col(count_name).alias("_n"))
-    new = candidate.select(key, F.struct(*values).alias("_cand"))
-    joined = old.join(new, key, "full").join(counts, key, "left")
-    old_key = F.struct(*[F.col("_old")[c] for c in order])
-    new_key = F.struct(*[F.col("_cand")[c] for c in order])
-    take_new = F.col("_old").isNull() | (F.col("_cand").isNotNull() & (new_key > old_key))
-    winner = F.when(take_new, F.col("_cand")).otherwise(F.col("_old"))
-    merged = joined.select(
-        key,
-        *[winner[c].alias(c) for c in values],
-        (F.coalesce(F.col("_n"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
-        .cast("long")
-        .alias(count_name),
-    )
-    return merged, new_fps
-
-
-def upsert(
-    spark: SparkSession,
-    path: str,
-    batch: DataFrame,
-    key: str,
-    order: Sequence[str],
-    count_name: str,
-    version: int | None = None,
-) -> DataFrame:
-    """Merge ``batch`` into the snapshot at ``path`` and commit a new version.
+def append_version(spark: SparkSession, path: str, parts: dict[str, DataFrame], version: int | None = None) -> int:
+    """Write ``parts`` as a version and commit it.
 
-    ``version`` pins the version to write (a stream passes its batch id, so a
-    replayed batch rewrites the same version); by default it is the next one.
-    The merge starts from the newest committed version below it.
+    ``version`` pins its number (a stream passes its batch id, so a replayed
+    batch rewrites its own version); by default it is the next one.
     """
     committed = current_version(spark, path)
     if version is None:
         version = 0 if committed is None else committed + 1
-    base = _base_version(spark, path, version) if committed is not None else None
-    current = seen = None
-    if base is not None:
-        current = read_snapshot(spark, path, base)
-        seen = spark.read.parquet(f"{path}/seen").filter(F.col("version") <= base).drop("version")
-    merged, new_fps = merge_latest(current, seen, batch, key, order, count_name)
-    merged.write.mode("overwrite").parquet(f"{path}/snapshot/version={version}")
-    new_fps.write.mode("overwrite").parquet(f"{path}/seen/version={version}")
+    for name, rows in parts.items():
+        rows.write.mode("overwrite").parquet(f"{path}/{name}/version={version}")
     if committed is None or version > committed:
-        spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            f"{path}/_log"
-        )
-    return spark.read.parquet(f"{path}/snapshot/version={version}")
+        _commit(spark, f"{path}/_log", version)
+    return version
+
+
+def read_part(spark: SparkSession, path: str, name: str, version: int) -> DataFrame:
+    """All rows of a part up to ``version``, with the version that brought them."""
+    rows = spark.read.parquet(f"{path}/{name}").withColumn("version", F.col("version").cast("long")).filter(F.col("version") <= version)
+    through = _newest(spark, f"{path}/_compacted", version)
+    if through is None:
+        return rows
+    return spark.read.parquet(f"{path}/compact/through={through}/{name}").unionByName(rows.filter(F.col("version") > through))
+
+
+def compact(spark: SparkSession, path: str, resolve: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Merge all committed versions into one, so that reads start from it.
 
+    ``resolve`` names the parts and what is left of their rows.
+    """
+    version = current_version(spark, path)
+    if version is None or version == _newest(spark, f"{path}/_compacted"):
+        return
+    for name, reduced in resolve.items():
+        reduced(read_part(spark, path, name, version)).write.mode("overwrite").parquet(f"{path}/compact/through={version}/{name}")
+    _commit(spark, f"{path}/_compacted", version)
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: Sequence[str], version: int | None = None) -> int:
+    """Merge ``batch`` into the snapshot at ``path``; returns the version.
 
-def replace_by_key(
-    spark: SparkSession, path: str, updates: DataFrame, key: Sequence[str], version: int, touched: DataFrame | None = None
+    ``batch`` has ``key``, ``fp`` (row fingerprint), the ``order`` columns and
+    the value columns.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return append_version(spark, path, {"rows": latest_per_key(batch.drop("fp"), key, order), "seen": batch.select(key, "fp").distinct()}, version)
+    finally:
+        batch.unpersist()
+
+
+def read_snapshot(
+    spark: SparkSession, path: str, key: str, order: Sequence[str], count_name: str, version: int | None = None, only: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the rows of ``updates``' keys in the keyed table at ``path``.
+    """One row per key, the latest, and the number of different rows seen for it.
+
+    ``version`` (default: the newest) shows an earlier state; ``only`` limits
+    the result to some keys before anything is merged.
+    """
+    if version is None:
+        version = current_version(spark, path)
+    rows, seen = (read_part(spark, path, name, version).drop("version") for name in ("rows", "seen"))
+    if only is not None:
+        rows, seen = rows.join(only, key, "left_semi"), seen.join(only, key, "left_semi")
+    counts = seen.distinct().groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    return latest_per_key(rows, key, order).join(counts, key)
+
+
+def compact_snapshot(spark: SparkSession, path: str, key: str, order: Sequence[str]) -> None:
+    """Compact a snapshot table: one row per key, each fingerprint once."""
+    through = F.lit(current_version(spark, path)).cast("long")
+    compact(spark, path, {
+        "rows": lambda rows: latest_per_key(rows.drop("version"), key, order).withColumn("version", through),
+        "seen": lambda seen: seen.drop("version").distinct().withColumn("version", through),
+    })
+
 
-    ``touched`` names the keys to replace where some have no new row.
+def replace_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str, version: int, touched: DataFrame | None = None) -> None:
+    """Replace the rows of some keys in the table at ``path`` by ``updates``.
 
-    Used for running aggregates: each stream batch carries the new values of
-    the groups it touched.  Versioned and committed like a snapshot, so a
-    replayed batch rewrites its own version.
+    ``touched`` names the keys to replace, where some have no new row.  Used for
+    running results: each stream batch carries the new rows of its keys.
     """
-    committed = current_version(spark, path)
-    base = _base_version(spark, path, version) if committed is not None else None
-    if base is not None:
-        current = read_snapshot(spark, path, base)
-        kept = current.join((updates if touched is None else touched).select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    merged.write.mode("overwrite").parquet(f"{path}/snapshot/version={version}")
-    if committed is None or version > committed:
-        spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
-            f"{path}/_log"
-        )
-    return spark.read.parquet(f"{path}/snapshot/version={version}")
+    keys = (updates if touched is None else touched).select(key).distinct()
+    append_version(spark, path, {"rows": updates, "keys": keys}, version)
+
+
+def read_replaced(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The current rows: of each key, those of the last version that replaced it."""
+    version = current_version(spark, path)
+    last = read_part(spark, path, "keys", version).groupBy(key).agg(F.max("version").alias("version"))
+    rows = read_part(spark, path, "rows", version)
+    return rows.join(last.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")) & (rows["version"] == last["version"]), "left_semi").drop("version")

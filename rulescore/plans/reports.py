@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescore.operators.households import pincode_text
 from rulescore.operators.latest import row_fingerprint
 from rulescore.operators.rules import Rule, catalog_rules, display_labels
-from rulescore.operators.scoring import holds, rule_result, score
-from rulescore.operators.snapshots import upsert
+from rulescore.operators.scoring import nested_results, score
+from rulescore.operators.snapshots import compact_snapshot, read_snapshot, upsert
 from rulescore.plans import households as hp
 from rulescore.plans import sectioned as sp
 from rulescore.plans import workers as wp
@@ -27,6 +27,8 @@ from rulescore.session import run_dir, table_dir
 from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_table
 
+SUBMISSION_ORDER = ("received_at", "surveyed_at")
+
 
 def _outcome_counts(scores: DataFrame, groups: list[str]) -> DataFrame:
     s = F.col("score")
@@ -52,45 +54,11 @@ def rule_outcome_summary(
     return _outcome_counts(scores, ["catalog", "rule_name"])
 
 
-def _unknown_probes(rule: Rule) -> Column:
-    """Distinct probe columns of the rule's unknown criteria for the current row."""
-    probes = [
-        F.when(~holds(c.predicate) & F.col(f"`{c.probe}`").isNull(), F.lit(c.probe))
-        for c in rule.criteria
-        if c.probe is not None
-    ]
-    if not probes:
-        return F.array().cast("array<string>")
-    return F.array_distinct(F.filter(F.array(*probes), lambda p: p.isNotNull()))
-
-
-def _has_fail(rule: Rule) -> Column:
-    fails = [
-        ~holds(c.predicate) & F.col(f"`{c.probe}`").isNotNull()
-        for c in rule.criteria
-        if c.probe is not None
-    ]
-    out = F.lit(False)
-    for f in fails:
-        out = out | f
-    return out
-
-
 def blocked_pairs(subjects: DataFrame, rules: list[Rule]) -> DataFrame:
     """Held-back subject-rule pairs (no failed criterion, some unknown) and their
     unknown probe columns: rule_name, probes."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(r.name).alias("rule_name"),
-                _has_fail(r).alias("has_fail"),
-                _unknown_probes(r).alias("probes"),
-            )
-            for r in rules
-        ]
-    )
-    pairs = subjects.select(F.inline_outer(entries))
-    return pairs.filter(~F.col("has_fail") & (F.size("probes") > 0)).select("rule_name", "probes")
+    pairs = nested_results(subjects, rules, []).select(F.inline_outer("results"))
+    return pairs.filter((F.col("n_fail") == 0) & (F.size("probes") > 0)).select("rule_name", "probes")
 
 
 def missing_answer_impact(
@@ -124,12 +92,9 @@ def followup_question_list(
     """
     subjects = hp.household_subjects(spark, base_dir, as_of)
     rules = hp.household_rules(spark, base_dir)
-    outcomes = F.array(
-        *[rule_result(r).withField("probes", _unknown_probes(r)) for r in rules]
-    )
-    staged = subjects.select("household_id", "slot", outcomes.alias("_o"))
+    staged = nested_results(subjects, rules, ["household_id", "slot"])
     near = F.filter(
-        "_o",
+        "results",
         lambda o: (o["score"] < 1) & (o["score"] >= threshold) & (o["n_fail"] == 0),
     )
     staged = staged.select("household_id", "slot", near.alias("_near"))
@@ -222,8 +187,18 @@ def upsert_households(spark: SparkSession, rows: DataFrame, path: str, version:
         F.when(F.col("members").isNull(), 0).otherwise(F.size("members")).cast("int").alias("n_members"),
         pincode_text(F.col("location")).alias("pincode"),
     )
-    merged = upsert(spark, path, batch, "household_id", ["received_at", "surveyed_at"], "n_submissions", version)
-    return merged.select("household_id", "received_at", "surveyed_at", "n_submissions", "n_members", "pincode")
+    return read_households(spark, path, upsert(spark, path, batch, "household_id", SUBMISSION_ORDER, version))
+
+
+def read_households(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The household snapshot at ``path``, one row per household."""
+    snapshot = read_snapshot(spark, path, "household_id", SUBMISSION_ORDER, "n_submissions", version)
+    return snapshot.select("household_id", "received_at", "surveyed_at", "n_submissions", "n_members", "pincode")
+
+
+def compact_households(spark: SparkSession, path: str) -> None:
+    """Merge the versions of the household snapshot, so that reading it stays cheap."""
+    compact_snapshot(spark, path, "household_id", SUBMISSION_ORDER)
 
 
 def household_tables_export(

@@ -14,8 +14,8 @@ from rulescore.functions.text import blank_to_null
 from rulescore.operators import workers as wk
 from rulescore.operators.latest import row_fingerprint
 from rulescore.operators.rules import load_rules
-from rulescore.operators.scoring import criterion_statuses, rule_results, score
-from rulescore.operators.snapshots import upsert
+from rulescore.operators.scoring import criterion_statuses, nested_results, score
+from rulescore.operators.snapshots import read_snapshot, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
 from rulescore.session import run_dir, table_dir
 from rulescore.sources.schemas import RULE_CRITERIA
@@ -114,15 +114,14 @@ def worker_results_nested(
     The list is built in the scoring projection itself, so no regrouping
     shuffle is needed.
     """
-    subjects = worker_subjects(spark, base_dir, as_of)
-    results = rule_results(worker_rules(spark, base_dir))
+    nested = nested_results(worker_subjects(spark, base_dir, as_of), worker_rules(spark, base_dir), KEYS)
     programs = F.transform(
-        results,
+        "results",
         lambda r: F.struct(
             r["rule_id"].alias("rule_id"), r["rule_name"].alias("rule_name"), r["score"].alias("score")
         ),
     )
-    return subjects.select("worker_id", programs.cast(PROGRAM).alias("programs"))
+    return nested.select("worker_id", programs.cast(PROGRAM).alias("programs"))
 
 
 def flatten_results(nested: DataFrame) -> DataFrame:
@@ -238,8 +237,8 @@ def upsert_workers(spark: SparkSession, rows: DataFrame, path: str, version: int
         blank_to_null("health_status").alias("health_status"),
         "age",
     )
-    merged = upsert(spark, path, batch, "worker_id", ["received_at"], "n_records", version)
-    return merged.select("worker_id", "received_at", "health_status", "age", "n_records")
+    merged = upsert(spark, path, batch, "worker_id", ["received_at"], version)
+    return read_snapshot(spark, path, "worker_id", ["received_at"], "n_records", merged).select("worker_id", "received_at", "health_status", "age", "n_records")
 
 
 def resubmission_eligibility_changes(

@@ -28,9 +28,9 @@ from rulescore.operators import workers as wk
 from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import score
 from rulescore.operators.latest import row_fingerprint
-from rulescore.operators.snapshots import read_snapshot, replace_by_key, upsert
+from rulescore.operators.snapshots import read_replaced, read_snapshot, replace_by_key, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
-from rulescore.plans.reports import upsert_households
+from rulescore.plans.reports import SUBMISSION_ORDER, read_households, upsert_households
 from rulescore.session import table_dir
 from rulescore.sources.schemas import HOUSEHOLDS, WORKERS
 from rulescore.sources.tables import read_table, table_path
@@ -151,8 +151,7 @@ def household_snapshot_stream(
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
     _run(writer, trigger_once)
-    snap = read_snapshot(spark, f"{out}/snapshot")
-    return snap.select("household_id", "received_at", "surveyed_at", "n_submissions", "n_members", "pincode")
+    return read_households(spark, f"{out}/snapshot")
 
 
 def late_counts(stream: DataFrame) -> DataFrame:
@@ -184,7 +183,8 @@ def late_submission_report(
     counts = late_counts(stream)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        replace_by_key(batch.sparkSession, f"{out}/report", batch, ["day"], batch_id)
+        replace_by_key(batch.sparkSession, f"{out}/report", batch.persist(), "day", batch_id)
+        batch.unpersist()
 
     writer = (
         counts.writeStream.outputMode("update")
@@ -192,7 +192,7 @@ def late_submission_report(
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
     _run(writer, trigger_once)
-    return read_snapshot(spark, f"{out}/report").select("day", "n_rows", "n_late", "max_delay_hours")
+    return read_replaced(spark, f"{out}/report", "day").select("day", "n_rows", "n_late", "max_delay_hours")
 
 
 # Expected-result SQL (DuckDB, tables as views): the report over all rows read.
@@ -231,18 +231,20 @@ def household_stream_latest_screening(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()
         rows = batch.select("household_id", row_fingerprint(batch).alias("fp"), "received_at", "surveyed_at", "members")
-        current = upsert(
-            session, f"{out}/snapshot", rows, "household_id", ["received_at", "surveyed_at"], "n_submissions", batch_id
-        )
+        version = upsert(session, f"{out}/snapshot", rows, "household_id", SUBMISSION_ORDER, batch_id)
         households = batch.select("household_id").distinct()
-        touched = current.join(households, "household_id", "left_semi")
+        touched = read_snapshot(
+            session, f"{out}/snapshot", "household_id", SUBMISSION_ORDER, "n_submissions", version, only=households
+        )
         subjects = hh.subject_rows(touched.drop("n_submissions"), as_of)
         scores = score(subjects, rules, ["household_id", "slot"]).select(
             "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
         )
-        replace_by_key(session, f"{out}/scores", scores, ["household_id"], batch_id, touched=households)
+        replace_by_key(session, f"{out}/scores", scores, "household_id", batch_id, touched=households)
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
     _run(writer, trigger_once)
-    return read_snapshot(spark, f"{out}/scores")
+    return read_replaced(spark, f"{out}/scores", "household_id")

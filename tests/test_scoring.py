@@ -107,3 +107,20 @@ def test_catalog_orders_criteria(spark):
     (rule,) = load_rules(_criteria(spark, rows), "c")
     assert [c.predicate for c in rule.criteria] == ["p1", "p2"]
     assert rule.exclusion == "1=0" and rule.key == "a"
+
+
+def test_wide_and_nested_results(spark):
+    from rulescore.operators.rules import Criterion, Rule
+    from rulescore.operators.scoring import nested_results
+    from rulescore.plans.survey import wide_results
+
+    people = spark.createDataFrame([("a", 30, True), ("b", 10, None)], "id string, age int, card boolean")
+    rules = [Rule("Adults", (Criterion(1, "age >= 18", "age"), Criterion(2, "card", "card")), rule_id="R1"), Rule("Card", (Criterion(1, "card", "card"),))]
+    wide = wide_results(people, rules)
+    assert wide.columns == [
+        "id", "age", "card", "R1__criteria1", "R1__criteria2", "R1__main_criteria", "R1__proximity_score",
+        "Card__criteria1", "Card__main_criteria", "Card__proximity_score",
+    ]
+    assert sorted(map(tuple, wide.collect())) == [("a", 30, True, 1, 1, 1, 1.0, 1, 1, 1.0), ("b", 10, None, 0, 0, 0, 0.0, 0, 0, 0.001)]
+    nested = {r.id: [(o.rule_name, o.score, o.probes) for o in r.results] for r in nested_results(people, rules, ["id"]).collect()}
+    assert nested == {"a": [("Adults", 1.0, []), ("Card", 1.0, [])], "b": [("Adults", 0.0, ["card"]), ("Card", 0.001, ["card"])]}

@@ -35,6 +35,21 @@ def test_household_snapshot_order_independent(spark, data_dir):
     assert _sorted(one) == _sorted(three)
 
 
+def test_a_merge_writes_only_its_batch_and_compaction_changes_nothing(spark, data_dir):
+    rows = read_table(spark, os.path.join(data_dir, "odd"), "households")
+    path = _fresh("snap-delta")
+    reports.upsert_households(spark, rows, path)
+    one = rows.filter(F.col("household_id") == rows.select(F.min("household_id")).first()[0])
+    newer = one.limit(1).withColumn("received_at", F.lit("2099-01-01").cast(rows.schema["received_at"].dataType))
+    merged = _sorted(reports.upsert_households(spark, newer, path))
+    for part in ("rows", "seen"):
+        assert spark.read.parquet(f"{path}/{part}/version=1").count() == 1
+    reports.compact_households(spark, path)
+    assert _sorted(reports.read_households(spark, path)) == merged
+    assert merged == _sorted(reports.upsert_households(spark, rows, path))
+    assert merged == _sorted(reports.upsert_households(spark, rows.unionByName(newer), _fresh("snap-whole")))
+
+
 def test_worker_snapshot_counts_distinct_rows(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     rows = read_table(spark, base, "workers")
