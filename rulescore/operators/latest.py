@@ -13,37 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(
-    df: DataFrame, key: str | Column, order_by: Sequence[str | Column], key_name: str | None = None
-) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Column, order_by: Sequence[str], key_name: str | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` tuple.
 
-    Rows tied on the whole tuple are expected to be identical copies.  If
-    they are not, the row with the greatest fingerprint wins, so the pick
-    never depends on partitioning or arrival order.  Output columns are the
-    input columns in input order.
+    Of rows tied on it, the greatest counts when their other columns are
+    compared one by one in the order of ``df`` (NULL lowest, text by code
+    point), so the pick never depends on partitioning or arrival order.  Output
+    columns are the input columns in input order.
+
+    A key given by name leaves the aggregate as the grouping column itself, so
+    the output keeps its hash partitioning on the key and later per-key
+    aggregates and windows need no further shuffle.
     """
-    order = F.struct(
-        *[F.col(c) if isinstance(c, str) else c for c in order_by],
-        F.xxhash64(*_fingerprint_parts(df)).alias("_tie"),
-    )
-    if isinstance(key, str) and key_name in (None, key):
-        # The key leaves the aggregate as the grouping column itself, so the
-        # output keeps its hash partitioning on the key and later per-key
-        # aggregates and windows need no further shuffle.
-        others = [c for c in df.columns if c != key]
-        packed = F.struct(*[F.col(f"`{c}`") for c in others])
-        latest = df.groupBy(key).agg(F.max_by(packed, order).alias("_latest"))
-        return latest.select(
-            *[F.col(key) if c == key else F.col(f"_latest.`{c}`").alias(c) for c in df.columns]
-        )
-    key_col = F.col(key) if isinstance(key, str) else key
-    packed = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    return (
-        df.groupBy(key_col.alias(key_name or "_key"))
-        .agg(F.max_by(packed, order).alias("_latest"))
-        .select("_latest.*")
-    )
+    named = isinstance(key, str)
+    others = [c for c in df.columns if c not in order_by and not (named and c == key)]
+    row = F.struct(*[F.col(f"`{c}`") for c in (*order_by, *others)])
+    latest = df.groupBy(key if named else key.alias(key_name or "_key")).agg(F.max(row).alias("_latest"))
+    return latest.select(*[F.col(key) if named and c == key else F.col(f"_latest.`{c}`").alias(c) for c in df.columns])
 
 
 def _fingerprint_parts(df: DataFrame) -> list[Column]:

@@ -178,7 +178,11 @@ def household_latest_snapshot(
 
 
 def upsert_households(spark: SparkSession, rows: DataFrame, path: str, version: int | None = None) -> DataFrame:
-    """Merge household rows into the snapshot at ``path``; older rows never win."""
+    """Merge household rows into the snapshot at ``path``; older rows never win.
+
+    Of rows with the same times, the one with most members wins, then the one
+    with the greatest postal code.
+    """
     batch = rows.select(
         "household_id",
         row_fingerprint(rows).alias("fp"),
@@ -266,14 +270,16 @@ GROUP BY catalog, rule_name
 HOUSEHOLD_LATEST_SNAPSHOT_SQL = """
 WITH counts AS (
   SELECT household_id, count(DISTINCT h) AS n_submissions FROM households h GROUP BY household_id
+), submissions AS (
+  SELECT household_id, received_at, surveyed_at, CAST(coalesce(len(members), 0) AS INTEGER) AS n_members,
+    CASE WHEN trim(location.pincode) <> '' THEN trim(location.pincode) END AS pincode
+  FROM households
 ), latest AS (
-  SELECT * FROM households
-  QUALIFY row_number() OVER (PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC) = 1
+  SELECT * FROM submissions QUALIFY row_number() OVER (
+    PARTITION BY household_id ORDER BY received_at DESC, surveyed_at DESC, n_members DESC, pincode DESC NULLS LAST) = 1
 )
-SELECT l.household_id, l.received_at, l.surveyed_at, c.n_submissions,
-  CAST(coalesce(len(l.members), 0) AS INTEGER) AS n_members,
-  CASE WHEN trim(l.location.pincode) <> '' THEN trim(l.location.pincode) END AS pincode
-FROM latest l JOIN counts c USING (household_id)
+SELECT household_id, received_at, surveyed_at, n_submissions, n_members, pincode
+FROM latest JOIN counts USING (household_id)
 """
 
 

@@ -18,7 +18,7 @@ from rulescore.operators.scoring import criterion_statuses, nested_results, scor
 from rulescore.operators.snapshots import read_snapshot, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
 from rulescore.session import run_dir, table_dir
-from rulescore.sources.schemas import RULE_CRITERIA
+from rulescore.sources.schemas import RULE_CRITERIA, WORKERS
 from rulescore.sources.sinks import write_json_lines, write_table
 from rulescore.sources.tables import read_table
 
@@ -285,6 +285,10 @@ def resubmission_eligibility_changes(
     return both.filter((F.col("_n") == 2) & changed).drop("_n")
 
 
+# Of a worker's records the latest counts; ties go by the other columns in table order.
+_LATEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in WORKERS.names[1:])
+
+
 # Expected-result SQL (DuckDB, tables as views, as_of 2026-01-01) for the worker
 # subject rows and the features derived from them.
 def _worker_subjects_sql(source: str, extra: str = "") -> str:
@@ -312,7 +316,7 @@ FROM latest
 
 
 WORKER_SUBJECTS_SQL = _worker_subjects_sql(
-    "SELECT * FROM workers QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1"
+    f"SELECT * FROM workers QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY {_LATEST_FIRST}) = 1"
 )
 
 WORKER_TENURE_CALENDAR_SQL = f"""
@@ -475,7 +479,7 @@ def _stream_and_change_sql() -> tuple[str, str]:
     stream = f"SELECT worker_id, received_at, rule_name, eligible, score FROM ({every_row})"
     distinct = "(SELECT DISTINCT * FROM workers)"
     latest_src = (
-        f"SELECT * FROM {distinct} QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY received_at DESC) = 1"
+        f"SELECT * FROM {distinct} QUALIFY row_number() OVER (PARTITION BY worker_id ORDER BY {_LATEST_FIRST}) = 1"
     )
     previous_src = (
         f"SELECT d.* FROM {distinct} d JOIN (SELECT worker_id, max(received_at) AS m FROM workers GROUP BY worker_id) x "

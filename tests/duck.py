@@ -1,4 +1,4 @@
-"""Compare a query's Spark result with its DuckDB reference SQL."""
+"""Compare a job's result with SQL that DuckDB runs over the same tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "households", "workers", "sectioned_households", "survey_wide",
-    "rule_criteria", "rule_helpers", "column_map",
+    "rule_criteria", "rule_helpers", "column_map", "documents",
 )
 
 
