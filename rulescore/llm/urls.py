@@ -109,6 +109,9 @@ def judge(pages: DataFrame, rules: dict[str, str], url_col: str = "url", html_co
     ruled = split.withColumn("verdict", verdicts[F.col("rule")])
     scores = host_scores(ruled.select("host", F.col("_html").alias("html"), "verdict"))
     blocked = scores.filter((F.col("host") != "") & (F.col("distrust") > ratio * F.col("trust"))).select("host", F.lit("block").alias("_judged"))
+    # Read from a table, the hosts bring no partitioning that the join would have
+    # to keep, so Spark can split a host with very many pages.
+    blocked = materialise(blocked, "blocked_hosts")
     found = ruled.drop("_html").join(blocked, "host", "left")
     return found.select(*others, "host", "path", "rule", F.coalesce("verdict", "_judged", F.lit("allow")).alias("verdict"))
 
