@@ -184,13 +184,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
-    """Fingerprint and component of every row.
-
-    Returns ``id_col``, fingerprint (long) and component_id, the smallest id
-    that can be reached over links.  NULL and wordless texts have fingerprint
-    0 and are linked like any other; NULL ids take part but name no component.
-    """
+def components_of_prints(documents: DataFrame, id_col: str, text_col: str, words: int, radius: int) -> DataFrame:
+    """id, fingerprint, component_id and root, the component's smallest fingerprint, of every row."""
     prints = materialise(documents.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), words).alias("fingerprint")), "fingerprints")
     # Copies of a fingerprint count once, with their smallest id.
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
@@ -198,18 +193,34 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")
     )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "root", "component_id")
+    return prints.join(named, "fingerprint")
+
+
+def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
+    """Fingerprint and component of every row.
+
+    Returns ``id_col``, fingerprint (long) and component_id, the smallest id
+    that can be reached over links.  NULL and wordless texts have fingerprint
+    0 and are linked like any other; NULL ids take part but name no component.
+    """
+    found = components_of_prints(documents, id_col, text_col, words, radius)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 3, radius: int = 2) -> DataFrame:
     """One row of each component stays, that with the smallest id, with all its
     columns.  Rows that repeat an id stay or go together, save exact repeats.
-    Rows with a NULL id stay only if no row of their component has an id.
+    If no row of a component has an id, one with its smallest fingerprint stays.
     """
-    found = near_duplicates(documents, id_col, text_col, words, radius)
-    keep = found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_keep")).distinct()
-    return documents.join(keep, documents[id_col].eqNullSafe(keep["_keep"]), "left_semi").distinct()
+    found = components_of_prints(documents, id_col, text_col, words, radius)
+    chosen = (F.col("id") == F.col("component_id")) | (F.col("component_id").isNull() & (F.col("fingerprint") == F.col("root")))
+    keep = materialise(found.filter(chosen).select("id", "fingerprint"), "kept_fingerprints")
+    ids = keep.select(F.col("id").alias("_keep")).filter("_keep IS NOT NULL").distinct()
+    named = documents.join(ids, documents[id_col] == ids["_keep"], "left_semi").distinct()
+    nameless = documents.filter(F.col(id_col).isNull()).select(F.struct("*").alias("row"), fingerprint_column(F.col(text_col), words).alias("fingerprint"))
+    nameless = nameless.join(keep.filter("id IS NULL").select("fingerprint"), "fingerprint", "left_semi").dropDuplicates(["fingerprint"])
+    return named.union(nameless.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Exact and near copies against brute force."""
 
 import hashlib
+import os
 import random
 import re
 
 import numpy as np
 import xxhash
+from duck import compare
 from rulescore.llm import exact, simhash
 from rulescore.llm.components import components
 
@@ -22,6 +24,12 @@ def test_copies_match_brute_force(documents, odd):
         assert sorted(map(tuple, exact.find_copies(table).collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_copies_match_their_sql(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    same, message = compare(exact.document_copies(spark, base), exact.DOCUMENT_COPIES_SQL, base)
+    assert same, message
+
+
 def test_one_row_of_each_text_stays_with_its_columns(documents, odd):
     table = documents([(2, "x  y"), (1, "x y"), (1, "x y"), (3, "z"), (None, "x y"), (None, "n"), (None, "n")])
     kept = exact.drop_copies(table)
@@ -97,4 +105,6 @@ def test_one_row_of_each_component_stays(documents, odd):
     kept = simhash.drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 9]
+    nameless = documents([(1, "a b c d"), (None, "a b c d"), (None, "no id here at all"), (None, "No id here at all"), (None, "no id here at all"), (None, None)])
+    assert sorted((r.text or "").lower() for r in simhash.drop_near_duplicates(nameless).collect()) == ["", "a b c d", "no id here at all"]
     assert simhash.drop_near_duplicates(odd.limit(0)).count() == 0
