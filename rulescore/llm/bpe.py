@@ -4,7 +4,9 @@ Texts of up to ``CHUNK`` characters are encoded as they are.  Longer ones are
 cut into overlapping chunks that are split into pre-tokens in parallel.  Two
 neighbouring chunks agree on all pre-tokens behind the first boundary that both
 find in their overlap, so the text can be cut there without changing its
-tokens.  The pieces are then encoded in parallel and put together again.
+tokens.  Boundaries behind white space don't count: how a run of white space is
+split depends on what follows it.  The pieces are then encoded in parallel and
+put together again.
 Decoding concatenates the bytes of the tokens.
 """
 
@@ -59,6 +61,7 @@ class Codec:
         self.one_piece = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         # \s of the tokenizer library is the Unicode property.
         self.split = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}"))
+        self.solid = regex.compile(r"\P{White_Space}")
         self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             self.lengths[rank] = len(token)
@@ -82,9 +85,9 @@ class Codec:
         return self.bytes[offsets + np.arange(len(offsets))].tobytes()
 
     def boundaries(self, text: str, last: bool) -> np.ndarray:
-        """Ends of the pre-tokens of a chunk.  The one at the end of the chunk
-        counts only if the text ends there too."""
-        ends = np.fromiter((m.end() for m in self.split.finditer(text)), np.int64)
+        """Ends of the pre-tokens of a chunk that don't end in white space.  The
+        one at the end of the chunk counts only if the text ends there too."""
+        ends = np.fromiter((m.end() for m in self.split.finditer(text) if self.solid.match(text, m.end() - 1)), np.int64)
         return ends if last else ends[ends < len(text)]
 
 
