@@ -23,6 +23,9 @@ RULES = {
     "com/de/": "block",
 }
 
+# What a link passes on at least, so that no rank is rounded to zero on a long way.
+LEAST_FLOW = 1e-300
+
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -50,29 +53,28 @@ def rule_column(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float, rounds: int) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank (host, rank) over edges (source, target, share).
 
     ``seeds`` has every host with its restart weight.  Links are summed per
     target before the shuffle, so a host that is linked from everywhere stays a
-    small group.  Ends when no rank moves by more than ``tolerance``.
+    small group.  Ends when no rank moves by more than ``tolerance``, nor by more
+    than that share of itself: a host that gets its first rank, however small,
+    still passes it on.  Ranks only grow, so rounding can't keep them moving.
     """
-    ranks = seeds.select("host", "seed", (F.col("seed") * (1 - damping)).alias("rank"), F.lit(1.0).alias("change"))
-    for _ in range(rounds):
-        flows = edges.join(ranks.select(F.col("host").alias("source"), "rank"), "source").groupBy(F.col("target").alias("host"))
-        after = F.col("seed") * (1 - damping) + damping * F.coalesce("flow", F.lit(0.0))
-        ranks = materialise(
-            ranks.join(flows.agg(F.sum(F.col("rank") * F.col("share")).alias("flow")), "host", "left").select(
-                "host", "seed", after.alias("rank"), F.abs(after - F.col("rank")).alias("change")
-            ),
-            "host_ranks",
-        )
-        if (ranks.agg(F.max("change")).first()[0] or 0) <= tolerance:
-            break
+    ranks = seeds.select("host", "seed", (F.col("seed") * (1 - damping)).alias("rank"))
+    moving = True
+    while moving:
+        flows = edges.join(ranks.filter("rank > 0").select(F.col("host").alias("source"), "rank"), "source").groupBy(F.col("target").alias("host"))
+        flow = F.greatest(F.sum(F.col("rank") * F.col("share")), F.lit(LEAST_FLOW)).alias("flow")
+        after = F.greatest("rank", F.col("seed") * (1 - damping) + damping * F.coalesce("flow", F.lit(0.0)))
+        moves = after - F.col("rank") > tolerance * F.least(after, F.lit(1.0))
+        ranks = materialise(ranks.join(flows.agg(flow), "host", "left").select("host", "seed", after.alias("rank"), moves.alias("moves")), "host_ranks")
+        moving = ranks.agg(F.max("moves")).first()[0]
     return ranks.select("host", "rank")
 
 
-def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, rounds: int = 30) -> DataFrame:
+def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Trust and distrust of every host of ``pages`` (host, html, verdict).
 
     The seed weight of a host is the share of its pages that rules allow, or
@@ -90,7 +92,7 @@ def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
     for name, source, target in (("allow", "source", "target"), ("block", "target", "source")):
         total = links.groupBy(source).agg(F.sum("links").alias("total"))
         edges = links.join(total, source).select(F.col(source).alias("source"), F.col(target).alias("target"), (F.col("links") / F.col("total")).alias("share"))
-        ranks[name] = spread(edges, nodes.select("host", F.col(name).alias("seed")), damping, tolerance, rounds)
+        ranks[name] = spread(edges, nodes.select("host", F.col(name).alias("seed")), damping, tolerance)
     return ranks["allow"].withColumnRenamed("rank", "trust").join(ranks["block"].withColumnRenamed("rank", "distrust"), "host")
 
 
