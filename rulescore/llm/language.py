@@ -61,7 +61,7 @@ def position_probabilities(weights: dict[str, np.ndarray], states: np.ndarray) -
 
 
 def train(
-    texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 400, batch: int = 192, seed: int = 7
+    texts: list[bytes], labels: np.ndarray, languages: int, steps: int = 600, batch: int = 192, seed: int = 7
 ) -> dict[str, np.ndarray]:
     """Weights learned from windows of text and their language numbers."""
     rng = np.random.default_rng(seed)
@@ -128,7 +128,9 @@ def fit(labelled: DataFrame, text: str, label: str, key: str, sample_rows: int =
         for i in range(4)
     ]
     known = labelled.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
-    sample = bounded_sample(known, key, sample_rows).select(F.col(label).alias("label"), F.array(*at).alias("parts")).collect()
+    # The windows are cut out first, so that no whole text is sorted or collected.
+    parts = known.select(F.col(key).alias("key"), F.col(label).alias("label"), F.array(*at).alias("parts"))
+    sample = bounded_sample(parts, "key", sample_rows).select("label", "parts").collect()
     sample.sort()
     pairs = [(p.encode()[:WINDOW], r.label) for r in sample for p in r.parts if p]
     languages = sorted({label for _, label in pairs})

@@ -146,17 +146,31 @@ def gradients(weights: dict, words: Words, keep: dict, grad: np.ndarray) -> dict
     }
 
 
+def last_words(data: np.ndarray, low: int, end: int) -> int:
+    """Where the last ``WINDOW`` words between ``low`` and ``end`` begin."""
+    reach = 16 * WINDOW
+    while True:
+        start = max(low, end - reach)
+        inside = WORD_BYTE[data[start:end]] != 0
+        begins = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+        if len(begins) >= WINDOW:
+            return start + int(begins[-WINDOW])
+        if start == low:
+            return low
+        reach *= 2
+
+
 def blocks(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Words]]:
     """Words of about ``BLOCK`` bytes of text at a time, and their first text's number.
 
-    A longer text comes in several blocks that share more than a window.
+    A longer text comes in several blocks that share the words of a window.
     """
     text = 0
     while text < len(bounds) - 1:
         low, high = bounds[text], bounds[text + 1]
         if high - low > BLOCK:
             for start in range(low, high, BLOCK):
-                start, end = max(low, start - 16 * WINDOW), min(start + BLOCK, high)
+                start, end = last_words(data, low, start), min(start + BLOCK, high)
                 yield text, Words(data[start:end], np.array([0, end - start]))
             text += 1
         else:
@@ -179,23 +193,22 @@ def worst_windows(weights: dict, data: np.ndarray, bounds: np.ndarray) -> np.nda
 def common_inputs(data: np.ndarray, bounds: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, and which 4-grams, that enough texts contain.
 
-    The others would only be learned by heart.
+    The others would only be learned by heart.  The stretches of a text lie next
+    to each other, so each text is counted as it passes.
     """
-    least = max(3, len(np.unique(texts)) // 60)
-    seen: tuple[list, list] = ([], [])
-    for first, words in blocks(data, bounds):
-        of_word = np.repeat(texts[first : first + len(words.bounds) - 1], np.diff(words.bounds)).astype(np.uint64)
-        of_gram = np.repeat(of_word, np.diff(np.append(words.first, len(words.grams))))
-        for kind, values, of in ((0, words.hashes, of_word), (1, words.grams, of_gram)):
-            seen[kind].append(np.unique(values.astype(np.uint64) << np.uint64(32) | of))
-    counted = [np.unique(np.unique(np.concatenate(pairs)) >> np.uint64(32), return_counts=True) for pairs in seen]
-    hashes, grams = (values[counts >= least] for values, counts in counted)
-    common = np.zeros(1 << GRAM_BITS, np.float32)
-    common[grams.astype(np.intp)] = 1
-    return np.append(0, hashes).astype(np.uint32), common
-
-
-def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: int = 4, steps: int = 150, seed: int = 7) -> dict[str, np.ndarray]:
+    ends = np.append(np.flatnonzero(np.diff(texts)) + 1, len(texts))
+    words_seen, grams_seen = {}, np.zeros(1 << GRAM_BITS, np.int64)
+    for low, high in zip(np.append(0, ends[:-1]), ends):
+        words = Words(data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low])
+        grams_seen[np.unique(words.grams)] += 1
+        for value in np.unique(words.hashes).tolist():
+            words_seen[value] = words_seen.get(value, 0) + 1
+    least = max(3, len(ends) // 60)
+    hashes = sorted(value for value, count in words_seen.items() if count >= least)
+    return np.append(0, hashes).astype(np.uint32), (grams_seen >= least).astype(np.float32)
+
+
+def train(windows: list[bytes], texts: np.ndarray, labels: np.ndarray, rounds: int = 4, steps: int = 180, seed: int = 7) -> dict[str, np.ndarray]:
     """Weights from sampled windows, the text each is from and its label.
 
     None are learned unless there are toxic and clean texts.
@@ -261,7 +274,7 @@ def fit(documents: DataFrame, labels: DataFrame, label: str = "toxic", sample_ro
     known = labels.select("doc_id", F.col(label).alias("label")).filter("doc_id IS NOT NULL")
     # Bounded by sample_rows, so every task can hold it.
     chosen = [bounded_sample(known.filter(F.col("label") == v), "doc_id", sample_rows) for v in (0, 1)]
-    size = WINDOW * 6
+    size = WINDOW * 7
     parts = [
         F.substring("text", 1 + F.pmod(F.xxhash64("doc_id", F.lit(i)), F.greatest(F.length("text") - size + 1, F.lit(1))).cast("int"), F.lit(size))
         for i in range(sample_windows)

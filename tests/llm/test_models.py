@@ -1,6 +1,8 @@
 """Learned scores on held-out rows.  All texts and labels are made up."""
 
 import random
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -79,3 +81,34 @@ def test_quality_of_unseen_texts(documents, odd, spark):
 
 def test_isotonic_pools_violators():
     assert quality.isotonic(np.array([3, 1, 2]), np.array([0.9, 0.4, 0.2]), np.array([1, 1, 3])).tolist() == [0.25, 0.25, 0.9]
+
+
+def test_common_inputs_are_counted_text_by_text():
+    texts = np.repeat(np.arange(900), 12)
+    stretches = [sentence("aa", random.randint(0, 40)).encode() for _ in texts]
+    data, bounds = np.frombuffer(b" ".join(stretches), np.uint8), np.cumsum([0, *(len(s) + 1 for s in stretches)]).clip(max=sum(map(len, stretches)) + len(texts) - 1)
+    tracemalloc.start()
+    vocabulary, grams = toxicity.common_inputs(data, bounds, texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    seen = Counter(word for i in range(900) for word in set(b" ".join(stretches[12 * i : 12 * i + 12]).split()))
+    common = [word for word, count in seen.items() if count >= 15]
+    hashes = [int(toxicity.Words(np.frombuffer(word, np.uint8), np.array([0, len(word)])).hashes[0]) for word in common]
+    assert set(vocabulary.tolist()) == {0, *hashes} and 0 < grams.sum() < len(grams)
+    # The vocabulary and the table of 4-grams, not a pair for every word and text.
+    assert peak < 4 << 20
+
+
+def test_long_texts_lose_no_window_between_blocks(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 3000)
+    text = " ".join(f"{'long' * random.randint(1, 20)}{i}" for i in range(900)).encode()
+    data, bounds = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    whole = toxicity.Words(data, bounds).hashes.tolist()
+    runs = [words.hashes.tolist() for _, words in toxicity.blocks(data, bounds)]
+    places = {value: i for i, value in enumerate(whole)}
+    covered = set()
+    for run in runs:
+        # A word that the end of a block cuts is whole in the next one.
+        known = [places[value] for value in run if value in places]
+        covered |= {known[k] for k in range(len(known) - toxicity.WINDOW + 1)}
+    assert covered == set(range(len(whole) - toxicity.WINDOW + 1))
