@@ -27,10 +27,12 @@ def iso_z_date(c: str | Column) -> Column:
     return F.when(t.rlike(ISO_Z_PATTERN), F.try_to_date(day, "yyyy-MM-dd"))
 
 
-def as_of_column(as_of: str | _dt.date | None) -> Column:
-    """Reference date as a column: a literal date, or today when None."""
+def as_of_column(as_of: str | _dt.date | Column | None) -> Column:
+    """Reference date as a column: a literal date, each row's own date, or today when None."""
     if as_of is None:
         return F.current_date()
+    if isinstance(as_of, Column):
+        return as_of
     return F.lit(str(as_of)).cast("date")
 
 

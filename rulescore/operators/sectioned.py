@@ -114,23 +114,21 @@ def latest_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def subject_rows(latest: DataFrame, as_of: str | _dt.date | None = None) -> DataFrame:
-    """sectioned_subjects: members whose family_id is their request's household."""
-    hh = F.col("household")
-    staged = latest.select(
-        "request_id",
-        hh["id"].alias("household_id"),
-        blank_to_null(hh["place_of_residence"]).alias("por"),
-        hh["annual_income"].alias("annual_income"),
-        F.filter(union_members(latest), lambda m: m["family_id"] == hh["id"]).alias("_m"),
-    )
-    rows = explode_structs(
-        staged, ["request_id", "household_id", "por", "annual_income"], "_m", "section"
-    )
+def subject_rows(latest: DataFrame, as_of: str | _dt.date | None = None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """sectioned_subjects: members whose family_id is their request's household,
+    with the ``keep`` columns of their request."""
+    members = F.filter(union_members(latest), lambda m: m["family_id"] == F.col("household.id"))
+    staged = latest.select(*keep, "household", members.alias("_m"))
+    return typed_subjects(explode_structs(staged, [*keep, "household"], "_m", "section"), as_of, keep)
+
+
+def typed_subjects(members: DataFrame, as_of: str | _dt.date | None = None, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """Subjects of the sectioned catalog from conformed member rows that carry their ``household``."""
+    household = F.col("household")
     dob = iso_z_date("dob")
-    return rows.select(
-        "request_id",
-        "household_id",
+    return members.select(
+        *keep,
+        household["id"].alias("household_id"),
         "section",
         "position",
         F.col("id").alias("member_id"),
@@ -142,8 +140,8 @@ def subject_rows(latest: DataFrame, as_of: str | _dt.date | None = None) -> Data
         tristate("have_children").alias("have_children"),
         "dsw",
         "received_benefits",
-        "por",
-        "annual_income",
+        blank_to_null(household["place_of_residence"]).alias("por"),
+        household["annual_income"].alias("annual_income"),
         years_crossed(dob, as_of_column(as_of)).alias("age_years"),
         as_of_column(as_of).alias("as_of"),
     )

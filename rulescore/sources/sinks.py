@@ -47,7 +47,10 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_wide_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write one CSV row per subject with a header; nested columns become JSON text."""
+    """Write one CSV row per subject with a header; nested columns become JSON text.
+
+    Quotes, line breaks and outer spaces survive; an empty text reads back as NULL.
+    """
     flat = df.select(
         *[
             F.to_json(F.col(f"`{c}`")).alias(c)
@@ -56,4 +59,5 @@ def write_wide_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
             for c, t in df.dtypes
         ]
     )
-    flat.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    writer = flat.write.mode(mode).option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)

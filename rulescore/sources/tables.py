@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from rulescore.sources.schemas import TABLES
 
@@ -31,20 +31,35 @@ def read_json_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).json(path)
 
 
-def read_json_requests(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read JSON requests, one object a line, whose ``beneficiaries`` list holds
-    documents of table ``name``.
+def parse_request(request: Column, name: str) -> Column:
+    """Struct (readable, documents) of a JSON request: an object whose
+    ``beneficiaries`` list holds documents of table ``name``.
 
-    Returns request (its text), readable and documents.  Keys may come in any
-    order and unknown ones are ignored; an absent key reads as NULL, and true
-    and false as text where an answer is text.  A request that isn't valid, or
-    holds a value of the wrong type, is not readable and has no documents.
+    Keys may come in any order and unknown ones are ignored; an absent key
+    reads as NULL, and true and false as text where an answer is text.  A
+    request that isn't valid, or holds a value of the wrong type, is not
+    readable and has no documents.
     """
-    schema = StructType([StructField("beneficiaries", ArrayType(TABLES[name])), StructField("_unreadable", StringType())])
+    # The parser stops behind an object, so text that follows the request is
+    # only noticed inside of a larger object that goes on after it.
+    around = F.concat(F.lit('{"request":['), request, F.lit('],"whole":true}'))
+    inner = StructType([StructField("beneficiaries", ArrayType(TABLES[name]))])
+    schema = StructType([StructField("request", ArrayType(inner)), StructField("whole", BooleanType()), StructField("_unreadable", StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable", "timestampNTZFormat": REQUEST_TIME}
-    found = spark.read.text(path).filter("trim(value) != ''").select("value", F.from_json("value", schema, options).alias("found"))
-    readable = F.col("found").isNotNull() & F.col("found._unreadable").isNull()
-    return found.select(F.col("value").alias("request"), readable.alias("readable"), F.when(readable, F.col("found.beneficiaries")).alias("documents"))
+
+    def judged(found: Column) -> Column:
+        one = (F.size(found["request"]) == 1) & found["request"][0].isNotNull()
+        readable = F.coalesce(found["_unreadable"].isNull() & found["whole"] & one, F.lit(False))
+        return F.struct(readable.alias("readable"), F.when(readable, found["request"][0]["beneficiaries"]).alias("documents"))
+
+    # As an element of a list, the text is parsed once for all that is asked of it.
+    return F.transform(F.array(F.from_json(around, schema, options)), judged)[0]
+
+
+def read_json_requests(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read JSON requests, one object a line: request (its text), readable and documents."""
+    requests = spark.read.text(path).filter("trim(value) != ''")
+    return requests.select(F.col("value").alias("request"), parse_request(F.col("value"), name).alias("found")).select("request", "found.*")
 
 
 def read_survey_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -108,9 +123,9 @@ def read_multi_header_csv(
     """Read a CSV export whose first ``n_headers`` rows are header rows.
 
     Column names merge each column's header cells (see merge_header_cells).
-    Every file of the export starts with the same header rows; rows equal to
-    a header row are dropped wherever they occur, so a folder of such files
-    reads as one table.  Cells stay text.
+    Every file of the export starts with the same header rows, so a folder of
+    such files reads as one table.  A later row that happens to equal a header
+    row is data and stays.  Cells stay text.
     """
     if n_headers < 1:
         raise ValueError("a CSV export has at least one header row")
@@ -133,4 +148,9 @@ def read_multi_header_csv(
         for i, c in enumerate(raw.columns):
             same = same & F.col(c).eqNullSafe(F.lit(h[i]))
         is_header = is_header | same
-    return raw.filter(~is_header).toDF(*names)
+    # Only rows that look like a header need their place in the file.  A file
+    # with cells over several lines is read by one task, which numbers its rows.
+    numbered = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")).filter(is_header)
+    first = F.min("_row").over(Window.partitionBy("_file"))
+    data = numbered.withColumn("_first", first).filter(F.col("_row") >= F.col("_first") + n_headers).select(*raw.columns)
+    return raw.filter(~is_header).union(data).toDF(*names)

@@ -27,8 +27,7 @@ from rulescore.operators import households as hh
 from rulescore.operators import workers as wk
 from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import score
-from rulescore.operators.latest import row_fingerprint
-from rulescore.operators.snapshots import read_replaced, read_snapshot, replace_by_key, upsert
+from rulescore.operators.snapshots import read_latest, read_replaced, replace_by_key, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
 from rulescore.plans.reports import SUBMISSION_ORDER, read_households, upsert_households
 from rulescore.session import table_dir
@@ -62,7 +61,8 @@ def scores_dir(folder: str, as_of, rules) -> str:
     return f"{folder}/scores-{hashlib.sha1(repr((str(as_of), rules)).encode()).hexdigest()[:12]}"
 
 
-def _run(writer, trigger_once: bool) -> StreamingQuery:
+def run_stream(writer, trigger_once: bool) -> StreamingQuery:
+    """Start a stream; with ``trigger_once``, process what has arrived and wait."""
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -100,7 +100,7 @@ def household_stream_screening(
         .option("path", f"{out}/results")
         .outputMode("append")
     )
-    _run(writer, trigger_once)
+    run_stream(writer, trigger_once)
     return spark.read.schema(results.schema).parquet(f"{out}/results")
 
 
@@ -131,7 +131,7 @@ def worker_stream_screening(
         .option("path", f"{out}/results")
         .outputMode("append")
     )
-    _run(writer, trigger_once)
+    run_stream(writer, trigger_once)
     return spark.read.schema(results.schema).parquet(f"{out}/results")
 
 
@@ -150,7 +150,7 @@ def household_snapshot_stream(
         upsert_households(batch.sparkSession, batch, f"{out}/snapshot", version=batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
-    _run(writer, trigger_once)
+    run_stream(writer, trigger_once)
     return read_households(spark, f"{out}/snapshot")
 
 
@@ -191,7 +191,7 @@ def late_submission_report(
         .foreachBatch(merge)
         .option("checkpointLocation", f"{out}/_checkpoint")
     )
-    _run(writer, trigger_once)
+    run_stream(writer, trigger_once)
     return read_replaced(spark, f"{out}/report", "day").select("day", "n_rows", "n_late", "max_delay_hours")
 
 
@@ -217,7 +217,7 @@ def household_stream_latest_screening(
     """Keep latest-wins household scores current from a stream of submissions.
 
     Each micro batch is merged into a snapshot of whole latest rows; the
-    households the batch touched are re-scored from their current row and
+    households the batch touched are read from their key buckets and re-scored, and
     replace their previous scores.  Only touched households are re-scored,
     and the final table equals screening the latest submission of every
     household read so far.
@@ -232,13 +232,10 @@ def household_stream_latest_screening(
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
-        rows = batch.select("household_id", row_fingerprint(batch).alias("fp"), "received_at", "surveyed_at", "members")
-        version = upsert(session, f"{out}/snapshot", rows, "household_id", SUBMISSION_ORDER, batch_id)
+        version = upsert(session, f"{out}/snapshot", batch, "household_id", SUBMISSION_ORDER, batch_id)
         households = batch.select("household_id").distinct()
-        touched = read_snapshot(
-            session, f"{out}/snapshot", "household_id", SUBMISSION_ORDER, "n_submissions", version, only=households
-        )
-        subjects = hh.subject_rows(touched.drop("n_submissions"), as_of)
+        touched = read_latest(session, f"{out}/snapshot", "household_id", SUBMISSION_ORDER, version, only=households)
+        subjects = hh.subject_rows(touched, as_of)
         scores = score(subjects, rules, ["household_id", "slot"]).select(
             "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
         )
@@ -246,5 +243,5 @@ def household_stream_latest_screening(
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
-    _run(writer, trigger_once)
+    run_stream(writer, trigger_once)
     return read_replaced(spark, f"{out}/scores", "household_id")

@@ -6,6 +6,7 @@ import tempfile
 from rulescore.operators import households as hh
 from rulescore.plans import households as hp
 from rulescore.plans import reports
+from rulescore.sources.sinks import write_wide_csv
 from rulescore.sources.tables import (
     read_json_documents,
     read_multi_header_csv,
@@ -57,6 +58,27 @@ def test_multi_header_csv(spark):
     assert last.columns == ["name", "dob", "record"]
 
 
+def test_data_rows_that_equal_a_header_row_stay(spark):
+    folder = tempfile.mkdtemp(prefix="mh-", dir="/tmp")
+    # Made-up export: a survey of headers, whose answers repeat both header rows.
+    for name, rest in (("a.csv", "name,dob\nmember1,member1\nAsha,1990\n"), ("b.csv", ""), ("c.csv", "name,dob\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("member1,member1\nname,dob\n" + rest)
+    found = read_multi_header_csv(spark, folder, 2, use_last=False)
+    assert _sorted(found) == [("Asha", "1990"), ("member1", "member1"), ("name", "dob"), ("name", "dob")]
+
+
+def test_wide_csv_reads_back_unchanged(spark):
+    folder = tempfile.mkdtemp(prefix="wide-", dir="/tmp")
+    # Made-up cells with everything that CSV treats specially.
+    rows = [(1, ' padded "quoted" ', "two\nlines, one comma", ["a", None]), (2, "", None, []), (3, '"', "\\", None), (4, "\t", " ", ["ü", ' "x"'])]
+    write_wide_csv(spark.createDataFrame(rows, "id int, a string, b string, c array<string>"), f"{folder}/csv")
+    found = {r["id"]: (r["a"], r["b"], r["c"]) for r in read_survey_csv(spark, f"{folder}/csv").collect()}
+    assert found == {
+        "1": (' padded "quoted" ', "two\nlines, one comma", '["a",null]'), "2": (None, None, "[]"), "3": ('"', "\\", None), "4": ("\t", " ", '["ü"," \\"x\\""]'),
+    }
+
+
 def test_stored_tables_screening_equals_documents(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     stored = reports.stored_tables_screening(spark, base, out_dir=tempfile.mkdtemp(prefix="tables-", dir="/tmp"))
