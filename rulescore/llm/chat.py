@@ -56,8 +56,8 @@ def chat_windows(
 
     Lengths are counted in tokens of about four bytes.  A window holds at most
     ``budget`` of them, of which up to ``history`` repeat the system turn and
-    the latest turns before it; only a single turn can exceed this, since turns
-    stay whole.  Turns are ordered by number, then by role and text.  NULL
+    the latest turns before it.  Turns stay whole, so only a single turn, or
+    one with the system turn before it, can exceed this.  Turns are ordered by number, then by role and text.  NULL
     roles and texts count as empty, and turns without a conversation form one.
 
     Returns ``conv_col``, window (from 0), text, repeated (how many turns at
@@ -84,13 +84,18 @@ def chat_windows(
         "end": F.col("before") + F.col("tokens"),
     })
     whole = Window.partitionBy("conv")
-    spans = placed.groupBy("conv", "span").agg(F.max("end").alias("span_end"), F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).alias("prompt"))
+    spans = placed.groupBy("conv", "span").agg(
+        F.max("end").alias("span_end"), F.sum("tokens").alias("size"), F.max(F.when(F.col("system"), F.col("tokens")).otherwise(0)).alias("prompt"),
+    )
     spans = spans.select(
         F.col("conv").alias("_conv"), F.col("span").alias("_span"), "span_end", F.max("prompt").over(whole).alias("prompt"),
         (F.row_number().over(whole.orderBy("span")) - 1).alias("own"), (F.count(F.lit(1)).over(whole) - 1).cast("int").alias("last"),
+        F.lead("size").over(whole.orderBy("span")).alias("next_size"),
     )
     placed = placed.join(spans, F.col("conv").eqNullSafe(F.col("_conv")) & (F.col("span") == F.col("_span")))
-    recent = (F.col("own") < F.col("last")) & (F.col("span_end") - F.col("before") <= history - F.col("prompt"))
+    # History takes only the room that the next span leaves.
+    room = F.least(F.lit(history), budget - F.col("next_size")) - F.col("prompt")
+    recent = (F.col("own") < F.col("last")) & (F.col("span_end") - F.col("before") <= room)
     windows = (
         F.when(F.col("system"), F.sequence(F.lit(0), F.col("last")))
         .when(recent, F.array(F.col("own"), F.col("own") + 1))

@@ -110,9 +110,13 @@ def scan_history(versions: DataFrame, ledger: str, text_col: str = "text", rules
     )
 
 
-def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every document, counted by kind and listed as kind:start:end."""
-    ledger = f"{table_dir(spark, 'secret_ledger')}/{uuid.uuid4().hex}"
+def document_secrets(spark: SparkSession, base_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document, counted by kind and listed as kind:start:end.
+
+    With the ``ledger`` of an earlier run, only texts that it hasn't seen are
+    scanned; by default the run starts one of its own.
+    """
+    ledger = ledger or f"{table_dir(spark, 'secret_ledger')}/{uuid.uuid4().hex}"
     found = scan_history(read(spark, base_dir, "documents").select("doc_id", "text"), ledger)
     listed = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.array_size(F.filter("spans.kind", F.lit(rule.kind).__eq__)).cast("long").alias(f"n_{rule.kind}") for rule in RULES]

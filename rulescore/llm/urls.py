@@ -92,7 +92,8 @@ def host_scores(pages: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
     for name, source, target in (("allow", "source", "target"), ("block", "target", "source")):
         total = links.groupBy(source).agg(F.sum("links").alias("total"))
         edges = links.join(total, source).select(F.col(source).alias("source"), F.col(target).alias("target"), (F.col("links") / F.col("total")).alias("share"))
-        ranks[name] = spread(edges, nodes.select("host", F.col(name).alias("seed")), damping, tolerance)
+        # Every round reads the edges again.
+        ranks[name] = spread(materialise(edges, "host_edges"), nodes.select("host", F.col(name).alias("seed")), damping, tolerance)
     return ranks["allow"].withColumnRenamed("rank", "trust").join(ranks["block"].withColumnRenamed("rank", "distrust"), "host")
 
 

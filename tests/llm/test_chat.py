@@ -29,7 +29,15 @@ def test_windows_cover_each_turn_once_within_the_budget(spark):
     long = [r for r in found if r.conv_id == 1]
     assert len(long) > 50 and all(r.text.startswith("<|im_start|>system\nBe brief.<|im_end|>") for r in long)
     assert all(r.repeated >= 1 for r in long[1:]) and sum(r.repeated > 1 for r in long) > 10
-    assert all(len(r.text) / 4 <= budget or len(r.said) == 1 for r in found)
+    # Repeated turns count too: beyond the budget a turn is alone, save for the system turn.
+    assert all(len(r.text.encode()) / 4 <= budget or len(r.said) == 1 and r.repeated <= r.text.startswith("<|im_start|>system\n") for r in found)
+
+
+def test_history_leaves_room_for_a_large_turn(spark):
+    turns = [(1, i, "user", "w" * 400) for i in range(20)] + [(1, 20, "assistant", "v" * 7000)] + [(1, i, "user", "w" * 400) for i in range(21, 40)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    found = chat.chat_windows(table, 2048, 512).collect()
+    assert max(len(r.text) for r in found) <= 4 * 2048 and any("v" in r.text and r.repeated for r in found)
 
 
 def test_digests_of_nothing(spark):
