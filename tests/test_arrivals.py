@@ -113,4 +113,4 @@ def test_history_grows_in_any_order(spark, data_dir):
     # Only the household's own bucket is read.
     bucket = spark.range(1).select(bucket_of(F.lit(busiest)).alias("b")).first().b
     plan = alone._jdf.queryExecution().executedPlan().toString()
-    assert plan.count(f"bucket#") and all(f"= {bucket})" in line for line in plan.splitlines() if "PartitionFilters" in line)
+    assert "bucket#" in plan and all(f"= {bucket})" in line for line in plan.splitlines() if "PartitionFilters" in line)
