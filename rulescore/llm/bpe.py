@@ -151,7 +151,8 @@ def encode_long(texts: DataFrame, codec: Codec, chunk: int, overlap: int) -> Dat
     )
     encoded = pieces.repartition("row", "number").select("row", "number", encode_column(F.col("piece"), codec).alias("ids"))
     parts = F.sort_array(F.collect_list(F.struct("number", "ids")))
-    return encoded.groupBy("row").agg(F.reduce(parts, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"))
+    # Joined as hex digits: adding one piece at a time would copy all before it.
+    return encoded.groupBy("row").agg(F.unhex(F.array_join(F.transform(parts, lambda part: F.hex(part["ids"])), "")).alias("ids"))
 
 
 def encode(documents: DataFrame, codec: Codec, text_col: str = "text", chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:

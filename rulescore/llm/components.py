@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescore.llm.texts import materialise
 
 
+def least_of(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:
+    """Smallest ``value`` of each ``key``, to be joined to the rows of the key.
+
+    The second grouping column follows from the key.  It only keeps the result
+    from being partitioned by the key alone: the join then shuffles both sides,
+    and Spark can split a key that very many rows share.
+    """
+    return rows.groupBy(key, F.xxhash64(key).alias("_apart")).agg(F.min(value).alias(name)).drop("_apart")
+
+
 def star(edges: DataFrame, larger: bool) -> DataFrame:
     """One step of star contraction over edges (a, b).
 
@@ -20,7 +30,7 @@ def star(edges: DataFrame, larger: bool) -> DataFrame:
         around = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         around = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = least_of(around, "a", F.least("a", "b"), "least")
     joined = around.join(least, "a")
     linked = joined.filter(F.col("b") > F.col("a")) if larger else joined
     linked = linked.select(F.col("b").alias("a"), F.col("least").alias("b"))

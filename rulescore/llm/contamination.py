@@ -9,13 +9,14 @@ hash is in the set is compared word by word before it counts.
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescore.llm.texts import flat_bytes, read
+from rulescore.llm.texts import flat_bytes, materialise, read
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -96,25 +97,26 @@ def with_overlap(documents: DataFrame, benchmark: DataFrame, text_col: str = "te
     from 0) and items (ids as text) of each row.
 
     An item of fewer than ``size`` words is one window, and NULL texts have no
-    words.  The items go to the tasks in blocks of at most about ``BLOCK_BYTES``
-    of text, one scan for each, so a benchmark of any size is searched whole.
+    words.  Items of more than about ``BLOCK_BYTES`` of text are searched in
+    blocks, one after the other, so that a task never holds more than one.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.col(item_text).alias("text")).filter("text IS NOT NULL")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    scans = []
+    if blocks == 1:
+        return documents.withColumn("overlap", overlap_column(F.col(text_col), Windows([tuple(r) for r in items.collect()], size)))
+    # Written once, each row keeps its number for all blocks.
+    numbered = materialise(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered_texts")
+    found = []
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        scans.append(overlap_column(F.col(text_col), Windows([tuple(r) for r in rows], size)))
-    if blocks == 1:
-        return documents.withColumn("overlap", scans[0])
-    return documents.withColumn("overlap", F.array(*scans)).withColumn(
-        "overlap",
-        F.struct(
-            F.col("overlap")[0]["n_words"].alias("n_words"),
-            F.array_sort(F.array_distinct(F.flatten("overlap.hits"))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten("overlap.items"))).alias("items"),
-        ),
-    )
+        scan = overlap_column(F.col("document")[text_col], Windows([tuple(r) for r in rows], size))
+        hits = materialise(numbered.select("number", scan.alias("overlap")), "benchmark_hits")
+        # The first block also brings the number of words of texts without hits.
+        found.append(hits if block == 0 else hits.filter(F.size("overlap.hits") > 0))
+    merge = lambda part: F.array_sort(F.array_distinct(F.flatten(F.collect_list(f"overlap.{part}")))).alias(part)
+    overlap = F.struct(F.max("overlap.n_words").alias("n_words"), merge("hits"), merge("items")).alias("overlap")
+    joined = numbered.join(reduce(DataFrame.union, found).groupBy("number").agg(overlap), "number")
+    return joined.select(*[F.col("document")[c].alias(c) for c in documents.columns if c != "overlap"], "overlap")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text_col: str = "text", size: int = WINDOW) -> DataFrame:

@@ -49,7 +49,8 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """Array of (start, order, kind, end) of a rule's findings, in code points.
 
     The text between matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions.  Adding to an array copies it, so the
+    lengths are taken in slices: as many as each slice is long.
     """
     pattern = F.lit(rule.pattern)
     lengths = F.zip_with(
@@ -71,7 +72,20 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
         found = F.when(part["match"]["value"] >= rule.least, F.concat(so_far["found"], one)).otherwise(so_far["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.reduce(lengths, start, add, lambda total: total["found"])
+    def within_slices(every: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(every))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(every), size), lambda first: F.reduce(F.slice(every, first, size), start, add))
+
+    def follow(so_far: Column, part: Column) -> Column:
+        moved = F.transform(
+            part["found"], lambda s: s.withField("start", s["start"] + so_far["at"]).withField("end", s["end"] + so_far["at"])
+        )
+        return F.struct((so_far["at"] + part["at"]).alias("at"), F.concat(so_far["found"], F.array(moved)).alias("found"))
+
+    # The array of one names the lengths, which each slice would compute again.
+    slices = F.transform(F.array(lengths), within_slices)[0]
+    before = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{span}>>").alias("found"))
+    found = F.reduce(slices, before, follow, lambda total: F.flatten(total["found"]))
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(f"array<{span}>"))
 
 

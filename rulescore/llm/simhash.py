@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -24,13 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescore.llm.components import components
+from rulescore.llm.components import components, least_of
 from rulescore.llm.texts import bounded_sample, flat_bytes, materialise, read
 
 SAMPLE = 20_000
 SHARD = 1_000
 DEPTH = 14
 LEAF = 1_000
+MIDDLE = 31
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -118,6 +120,32 @@ def shards(tree: Split | None, points: np.ndarray, radius: int) -> tuple[np.ndar
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+def more_levels(excess: float, radius: int) -> int:
+    """How many splits at the middle distance make shards ``excess`` times smaller.
+
+    None, if ``radius`` is so wide that each side would get nearly all.
+    """
+    near = sum(comb(64, bits) for bits in range(min(MIDDLE + radius, 64) + 1)) / 2**64
+    return max(0, ceil(log(excess) / -log(near))) if near < 0.9 else 0
+
+
+def split_further(point: np.ndarray, shard: np.ndarray, levels: int, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints, their row numbers and shards after ``levels`` more splits.
+
+    Each shard has a vantage point of its own, which follows from its number,
+    so these splits need no sample and can be as many as a table needs.
+    """
+    row = np.arange(len(point))
+    for _ in range(levels):
+        vantage = shard.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        vantage = (vantage ^ (vantage >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        distance = np.bitwise_count(point ^ vantage ^ (vantage >> np.uint64(32)))
+        near, far = distance <= MIDDLE + radius, distance > MIDDLE
+        shard = np.concatenate([2 * shard[near], 2 * shard[far] + 1])
+        point, row = np.concatenate([point[near], point[far]]), np.concatenate([row[near], row[far]])
+    return point, row, shard
+
+
 def forest(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Smallest node number reachable from each of ``size`` nodes."""
     root = np.arange(size)
@@ -163,16 +191,22 @@ def fingerprint_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     ``fingerprints`` has one column, of different longs.  The tree that deals
     them to shards comes from a sample of at most ``SAMPLE`` of them; it only
     sets the balance of shards, since every fingerprint is dealt and compared.
+    Where the sample is too small for shards of about ``SHARD``, they are split
+    further without one, so shards don't grow with the table.
     """
     (name,) = fingerprints.columns
     total = fingerprints.count()
     sample = bounded_sample(fingerprints, name, SAMPLE).toPandas()[name].to_numpy(np.int64).view(np.uint64)
-    tree = grow(sample, radius, max(8, SHARD * len(sample) / max(total, 1)), DEPTH)
+    size = SHARD * len(sample) / max(total, 1)
+    tree = grow(sample, radius, max(8, size), DEPTH)
+    levels = more_levels(max(8, size) / size, radius) if total > SHARD else 0
 
     @F.arrow_udf("array<long>")
     def deal(column: pa.Array) -> pa.Array:
         points = column.to_numpy(zero_copy_only=False).view(np.uint64)
         point, shard = shards(tree, points, radius)
+        _, row, shard = split_further(points[point], shard, levels, radius)
+        point = point[row]
         order = np.argsort(point, kind="stable")
         ends = np.searchsorted(point[order], np.arange(len(points) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(shard[order]))
@@ -193,7 +227,7 @@ def components_of_prints(documents: DataFrame, id_col: str, text_col: str, words
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root")
     )
-    named = rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("fingerprint", "root", "component_id")
+    named = rooted.join(least_of(rooted, "root", F.col("id"), "component_id"), "root").select("fingerprint", "root", "component_id")
     return prints.join(named, "fingerprint")
 
 
@@ -216,8 +250,13 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     found = components_of_prints(documents, id_col, text_col, words, radius)
     chosen = (F.col("id") == F.col("component_id")) | (F.col("component_id").isNull() & (F.col("fingerprint") == F.col("root")))
     keep = materialise(found.filter(chosen).select("id", "fingerprint"), "kept_fingerprints")
-    ids = keep.select(F.col("id").alias("_keep")).filter("_keep IS NOT NULL").distinct()
-    named = documents.join(ids, documents[id_col] == ids["_keep"], "left_semi").distinct()
+    ids = keep.filter("id IS NOT NULL").groupBy(F.col("id").alias("_keep")).agg(F.count(F.lit(1)).alias("_times"))
+    packed = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"))
+    single = packed.join(ids.filter("_times = 1"), F.col("_id") == F.col("_keep"), "left_semi").select("row.*")
+    # Only ids that repeat can belong to exact repeats, told by a digest of all columns.
+    several = packed.join(ids.filter("_times > 1"), F.col("_id") == F.col("_keep"), "left_semi")
+    several = several.withColumn("_digest", F.sha2(F.to_json("row"), 256)).dropDuplicates(["_id", "_digest"]).select("row.*")
+    named = single.union(several)
     nameless = documents.filter(F.col(id_col).isNull()).select(F.struct("*").alias("row"), fingerprint_column(F.col(text_col), words).alias("fingerprint"))
     nameless = nameless.join(keep.filter("id IS NULL").select("fingerprint"), "fingerprint", "left_semi").dropDuplicates(["fingerprint"])
     return named.union(nameless.select("row.*"))

@@ -8,8 +8,9 @@ import re
 import numpy as np
 import xxhash
 from duck import compare
+from pyspark.sql import functions as F
 from rulescore.llm import exact, simhash
-from rulescore.llm.components import components
+from rulescore.llm.components import components, least_of
 
 
 def test_copies_match_brute_force(documents, odd):
@@ -93,6 +94,44 @@ def test_tree_finds_every_close_pair():
     assert len(np.unique(shard)) > 8 and len(links) < len(point)
 
 
+def test_further_splits_find_every_close_pair_in_smaller_shards():
+    rng = np.random.default_rng(2)
+    seeds = rng.integers(0, 1 << 63, 4000, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (2, 4000)).astype(np.uint64)
+    points = np.unique(np.concatenate([seeds, seeds ^ flips[0] ^ flips[1]]))
+    levels = simhash.more_levels(4, 2)
+    point, row, shard = simhash.split_further(points, np.ones(len(points), int), levels, 2)
+    assert (points[row] == point).all() and levels > 2
+    assert np.bincount(shard).max() < len(points) / 3
+    shards = {}
+    for p, s in zip(point.tolist(), shard.tolist()):
+        shards.setdefault(p, set()).add(s)
+    assert all(shards[p] & shards[q] for p, q in zip(seeds.tolist(), (seeds ^ flips[0] ^ flips[1]).tolist()))
+    assert simhash.more_levels(1, 2) == simhash.more_levels(100, 20) == 0
+
+
+def test_a_node_with_very_many_edges_is_split_over_tasks(spark, tmp_path):
+    spark.range(200_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "id + 1000000 AS b").write.parquet(f"{tmp_path}/edges")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100000",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        edges = spark.read.parquet(f"{tmp_path}/edges")
+        joined = edges.join(least_of(edges, "a", F.col("b"), "least"), "a")
+        assert joined.filter("a = 0 AND least = 1000000").collect()[0].least == 1_000_000
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, i) for i in range(1001, 1300)] + [(5000, 4000), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -108,3 +147,5 @@ def test_one_row_of_each_component_stays(documents, odd):
     nameless = documents([(1, "a b c d"), (None, "a b c d"), (None, "no id here at all"), (None, "No id here at all"), (None, "no id here at all"), (None, None)])
     assert sorted((r.text or "").lower() for r in simhash.drop_near_duplicates(nameless).collect()) == ["", "a b c d", "no id here at all"]
     assert simhash.drop_near_duplicates(odd.limit(0)).count() == 0
+    mapped = documents([(1, "a b c d"), (1, "a b c d"), (2, "A b c d"), (3, "z")]).withColumn("tags", F.create_map(F.lit("k"), F.col("text")))
+    assert sorted((r.doc_id, r.tags["k"]) for r in simhash.drop_near_duplicates(mapped).collect()) == [(1, "a b c d"), (3, "z")]
