@@ -14,10 +14,12 @@ COMMON_LETTERS = "kdmhtslurniea"
 
 
 def letters(name: Column) -> Column:
-    """The characters of a name, rare ones first, each with the number of equal
-    ones before it, so that common elements of two names are common characters."""
-    ranked = F.array_sort(F.transform(F.split(name, ""), lambda c: F.struct(F.instr(F.lit(COMMON_LETTERS), c).alias("rank"), c.alias("letter"))))
-    return F.transform(ranked, lambda c, i: F.struct(c["rank"], c["letter"], (i - F.array_position(ranked, c)).alias("nth")))
+    """The characters of a name as numbers, rare ones first, each with the number
+    of equal ones before it, so that common numbers of two names are common
+    characters."""
+    # From the highest bits: the rank, the character, the number of equal ones.
+    ranked = F.array_sort(F.transform(F.split(name, ""), lambda c: F.instr(F.lit(COMMON_LETTERS), c) * F.lit(1 << 21).cast("long") + F.ascii(c)))
+    return F.transform(ranked, lambda c, i: c * F.lit(1 << 20) + i + 1 - F.array_position(ranked, c))
 
 
 def similar_members(members: DataFrame, threshold: float) -> DataFrame:
@@ -30,15 +32,19 @@ def similar_members(members: DataFrame, threshold: float) -> DataFrame:
     none; the least common letter names the one row in which a pair counts.
     """
     share = threshold / (2 - threshold)
-    size = F.size("letters")
-    rows = members.withColumn("letters", letters(F.col("name")))
-    rows = rows.withColumn("first", F.slice("letters", F.lit(1), F.least(size, size - F.ceil(size * share - 1e-9).cast("int") + 1)))
-    rows = rows.withColumn("letter", F.explode("first"))
-    a, b = (rows.select("dob", "pincode", "letter", *[F.col(c).alias(f"{c}_{side}") for c in ("household_id", "slot", "name", "letters", "first")]) for side in "ab")
+
+    def first(found: str) -> Column:
+        size = F.size(found)
+        return F.slice(found, F.lit(1), F.least(size, size - F.ceil(size * share - 1e-9).cast("int") + 1))
+
+    rows = members.withColumn("letters", letters(F.col("name"))).withColumn("letter", F.explode(first("letters")))
+    a, b = (rows.select("dob", "pincode", "letter", *[F.col(c).alias(f"{c}_{side}") for c in ("household_id", "slot", "name", "letters")]) for side in "ab")
     shared = 2 * F.size(F.array_intersect("letters_a", "letters_b"))
-    pairs = a.join(b, ["dob", "pincode", "letter"]).filter(
+    # Spark takes the rows for far fewer and smaller than they are, and would
+    # send one side whole to every task.
+    pairs = a.hint("merge").join(b, ["dob", "pincode", "letter"]).filter(
         (F.col("household_id_a") < F.col("household_id_b"))
-        & (F.col("letter") == F.array_min(F.array_intersect("first_a", "first_b")))
+        & (F.col("letter") == F.array_min(F.array_intersect(first("letters_a"), first("letters_b"))))
         & (shared >= threshold * (F.size("letters_a") + F.size("letters_b")) - 1e-9)
     )
     found = pairs.select("household_id_a", "slot_a", "household_id_b", "slot_b", similarity("name_a", "name_b").alias("similarity"))

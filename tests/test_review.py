@@ -87,3 +87,10 @@ def test_similar_members_equal_brute_force(spark, names, threshold):
     ratio = lambda a, b: 2 * matched_characters(a, b) / (len(a) + len(b))
     want = sorted((a[0], a[1], b[0], b[1], ratio(a[2], b[2])) for a in rows for b in rows if a[0] < b[0] and ratio(a[2], b[2]) >= threshold)
     assert rows_of(similar_members(members, threshold)) == want
+
+
+def test_similar_members_join_sends_no_side_whole(spark, capsys):
+    members = spark.createDataFrame([("h1", 1, "asha", "1990-01-01", "1")], "household_id string, slot int, name string, dob string, pincode string")
+    similar_members(members.filter("slot > 0").limit(1), 0.85).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
