@@ -135,16 +135,22 @@ def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str, order: Se
     ``batch`` has ``key``, the ``order`` columns and the value columns, and
     ``fp`` (row fingerprint) if different rows are to be counted.
     """
+    if "fp" not in batch.columns:
+        # Read once, so there is nothing to keep.
+        return append_version(spark, path, {"rows": latest_per_key(batch, key, order)}, version, key)
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parts = {"rows": latest_per_key(batch.drop("fp"), key, order)}
-        if "fp" in batch.columns:
-            parts["seen"] = batch.select(key, "fp").distinct()
+        parts = {"rows": latest_per_key(batch.drop("fp"), key, order), "seen": batch.select(key, "fp").distinct()}
         return append_version(spark, path, parts, version, key)
     finally:
         batch.unpersist()
 
 
+def read_brought(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """What one version brought to a snapshot: one row per key of its batch."""
+    return spark.read.parquet(f"{path}/rows/version={version}").drop("bucket")
+
+
 def read_latest(
     spark: SparkSession, path: str, key: str, order: Sequence[str], version: int | None = None, only: DataFrame | None = None
 ) -> DataFrame:

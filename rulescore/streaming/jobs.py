@@ -27,7 +27,7 @@ from rulescore.operators import households as hh
 from rulescore.operators import workers as wk
 from rulescore.operators.rules import load_rules
 from rulescore.operators.scoring import score
-from rulescore.operators.snapshots import read_latest, read_replaced, replace_by_key, upsert
+from rulescore.operators.snapshots import read_brought, read_latest, read_replaced, replace_by_key, upsert
 from rulescore.plans.households import DEFAULT_AS_OF
 from rulescore.plans.reports import SUBMISSION_ORDER, read_households, upsert_households
 from rulescore.session import table_dir
@@ -231,16 +231,14 @@ def household_stream_latest_screening(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
         version = upsert(session, f"{out}/snapshot", batch, "household_id", SUBMISSION_ORDER, batch_id)
-        households = batch.select("household_id").distinct()
+        households = read_brought(session, f"{out}/snapshot", version).select("household_id")
         touched = read_latest(session, f"{out}/snapshot", "household_id", SUBMISSION_ORDER, version, only=households)
         subjects = hh.subject_rows(touched, as_of)
         scores = score(subjects, rules, ["household_id", "slot"]).select(
             "household_id", "slot", "rule_name", "rule_id", "eligible", "n_pass", "n_unknown", "n_fail", "score"
         )
         replace_by_key(session, f"{out}/scores", scores, "household_id", batch_id, touched=households)
-        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{out}/_checkpoint")
     run_stream(writer, trigger_once)

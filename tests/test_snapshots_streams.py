@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rulescore.operators import households as hh
 from rulescore.operators.rules import load_rules
+from rulescore.operators.snapshots import read_brought, upsert
 from rulescore.plans import reports, workers
 from rulescore.sources.tables import read_table
 from rulescore.streaming import jobs
@@ -106,3 +108,11 @@ def test_latest_stream_scores_over_batches_with_late_old_rows(spark, data_dir):
     older.write.mode("append").parquet(f"{work}/households.parquet")
     streamed = jobs.household_stream_latest_screening(spark, work, out_dir=out)
     assert _sorted(streamed) == _sorted(hp.household_scores(spark, base))
+
+
+def test_a_merge_without_counts_reads_its_batch_once(spark, monkeypatch):
+    batch = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, "one")], "id string, at int, v string")
+    monkeypatch.setattr(type(batch), "persist", lambda *args: pytest.fail("the batch is kept in memory"))
+    path = _fresh("merge")
+    version = upsert(spark, path, batch, "id", ["at"])
+    assert _sorted(read_brought(spark, path, version).select("id", "v")) == [("a", "new"), ("b", "one")]
