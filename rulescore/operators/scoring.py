@@ -149,31 +149,34 @@ def _count(flags: list[Column]) -> Column:
     return total
 
 
-def rule_result(rule: Rule, flags: _Flags, unknown_credit: float = UNKNOWN_CREDIT) -> Column:
-    """Struct of one rule's outcome for the current row, from its flag columns."""
-    n = len(rule.criteria)
+def _counts(rule: Rule, flags: _Flags) -> dict[str, Column]:
+    """How many of the rule's criteria pass, are unknown and fail for the current row."""
     flags.scoped(rule)
     probed = [c for c in rule.criteria if c.probe is not None]
-    passes = [flags.passes(c) for c in rule.criteria]
-    unknowns = [flags.unknown(c) for c in probed]
-    fails = [flags.failed(c) for c in probed]
-    n_pass, n_unknown, n_fail = _count(passes), _count(unknowns), _count(fails)
+    counted = {
+        "n_pass": [flags.passes(c) for c in rule.criteria],
+        "n_unknown": [flags.unknown(c) for c in probed],
+        "n_fail": [flags.failed(c) for c in probed],
+    }
+    return {name: _count(found).cast("int") for name, found in counted.items()}
+
+
+def _outcome(n: Column, n_pass: Column, n_unknown: Column, n_fail: Column, unknown_credit: float) -> tuple[Column, Column]:
+    """eligible and score of a rule with ``n`` criteria, from its counts."""
     eligible = n_pass == n
-    score = (
-        F.when(eligible, F.lit(1.0))
-        .when(n_fail > 0, F.lit(0.0))
-        .otherwise((n_pass + F.lit(unknown_credit) * n_unknown) / F.lit(float(n)))
-    )
-    return F.struct(
-        F.lit(rule.name).alias("rule_name"),
-        F.lit(rule.key).alias("rule_id"),
-        F.lit(rule.ord).cast("int").alias("rule_ord"),
-        eligible.alias("eligible"),
-        n_pass.cast("int").alias("n_pass"),
-        n_unknown.cast("int").alias("n_unknown"),
-        n_fail.cast("int").alias("n_fail"),
-        score.cast("double").alias("score"),
-    )
+    partial = (n_pass + F.lit(unknown_credit) * n_unknown) / n.cast("double")
+    return eligible, F.when(eligible, F.lit(1.0)).when(n_fail > 0, F.lit(0.0)).otherwise(partial)
+
+
+def _identity(rule: Rule) -> list[Column]:
+    return [F.lit(rule.name).alias("rule_name"), F.lit(rule.key).alias("rule_id"), F.lit(rule.ord).cast("int").alias("rule_ord")]
+
+
+def rule_result(rule: Rule, flags: _Flags, unknown_credit: float = UNKNOWN_CREDIT) -> Column:
+    """Struct of one rule's outcome for the current row, from its flag columns."""
+    counts = _counts(rule, flags)
+    eligible, score = _outcome(F.lit(len(rule.criteria)), *counts.values(), unknown_credit)
+    return F.struct(*_identity(rule), eligible.alias("eligible"), *[c.alias(name) for name, c in counts.items()], score.alias("score"))
 
 
 def score(
@@ -203,21 +206,25 @@ def score(
             }
         )
     staged, flags = with_flags(source, rules, [*keys, *exclusions.values()], unknowns)
+    # Only the counts are found for all rules at once.  What follows from them is
+    # computed row by row afterwards: code for all rules together would be too
+    # large for the JVM to compile, and run many times slower.
     results = []
     for rule in rules:
-        r = rule_result(rule, flags, unknown_credit)
+        fields = [F.lit(len(rule.criteria)).alias("_n"), *[c.alias(name) for name, c in _counts(rule, flags).items()]]
         if apply_exclusions:
-            r = r.withField("excluded", F.col(exclusions[rule.name]))
-        results.append(r)
+            fields.append(F.col(exclusions[rule.name]).alias("excluded"))
+        results.append(F.struct(*_identity(rule), *fields))
     out = staged.select(*[F.col(f"`{k}`") for k in keys], F.inline_outer(F.array(*results)))
+    counts = ["n_pass", "n_unknown", "n_fail"]
+    eligible, points = _outcome(F.col("_n"), *[F.col(c) for c in counts], unknown_credit)
+    last = []
     if apply_exclusions:
-        out = out.withColumns(
-            {
-                "eligible": F.col("eligible") & ~F.col("excluded"),
-                "score": F.when(F.col("excluded"), F.lit(0.0)).otherwise(F.col("score")),
-            }
-        )
-    return out
+        eligible, points = eligible & ~F.col("excluded"), F.when(F.col("excluded"), F.lit(0.0)).otherwise(points)
+        last = ["excluded"]
+    return out.select(
+        *[F.col(f"`{k}`") for k in keys], "rule_name", "rule_id", "rule_ord", eligible.alias("eligible"), *counts, points.alias("score"), *last
+    )
 
 
 def unknown_probes(rule: Rule, flags: _Flags) -> Column:

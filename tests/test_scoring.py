@@ -1,5 +1,7 @@
 """Rule scoring: statuses, verdicts and the proximity score on hand-built rows."""
 
+import re
+
 import pytest
 from pyspark.sql import Row
 
@@ -124,3 +126,11 @@ def test_wide_and_nested_results(spark):
     assert sorted(map(tuple, wide.collect())) == [("a", 30, True, 1, 1, 1, 1.0, 1, 1, 1.0), ("b", 10, None, 0, 0, 0, 0.0, 0, 0, 0.001)]
     nested = {r.id: [(o.rule_name, o.score, o.probes) for o in r.results] for r in nested_results(people, rules, ["id"]).collect()}
     assert nested == {"a": [("Adults", 1.0, []), ("Card", 1.0, [])], "b": [("Adults", 0.0, ["card"]), ("Card", 0.001, ["card"])]}
+
+
+def test_code_for_many_rules_stays_small_enough_to_compile(spark, capsys):
+    rules = [Rule(f"{STUDY.name} {i}", STUDY.criteria) for i in range(8)]
+    score(_subjects(spark), rules, ["id"]).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM never compiles a method of more than 8,000 bytes.
+    assert sizes and max(sizes) < 8000
