@@ -12,6 +12,7 @@ stream, where ranking windows are not allowed.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,10 +75,9 @@ def latest_households(households: DataFrame) -> DataFrame:
 
 def clean_member(m: Column, slot: Column) -> Column:
     """One raw member struct to a typed, cleaned struct carrying its slot."""
-    name = collapse_whitespace(m["name"])
     return F.struct(
         slot.alias("slot"),
-        name.alias("name"),
+        collapse_whitespace(m["name"]).alias("name"),
         domain(m["gender"], GENDERS).alias("gender"),
         survey_date(m["dob"]).alias("dob"),
         m["relationship_with_respondent"].alias("relationship"),
@@ -92,7 +92,6 @@ def clean_member(m: Column, slot: Column) -> Column:
         survey_date(m["uow_card_issue_date"]).alias("uow_card_issue_date"),
         m["family_role"].alias("supplied_role"),
         m["job"].alias("job"),
-        (name.isNotNull() & (name != "") & (F.lower(name) != "unknown")).alias("kept"),
     )
 
 
@@ -105,7 +104,7 @@ def cleaned_members(members: Column) -> Column:
 
 def kept_members(members: Column) -> Column:
     """Cleaned entries that have a usable name (not blank, not 'unknown')."""
-    return F.filter(cleaned_members(members), lambda x: x["kept"])
+    return F.filter(cleaned_members(members), lambda x: (x["name"] != "") & (F.lower(x["name"]) != "unknown"))
 
 
 def _role(x: Column, resp_slot: Column, resp_gender: Column, parent_listed: Column,
@@ -140,7 +139,7 @@ def _status_code(card: Column, job_type: Column, job_value: str) -> Column:
 
 
 def _decode_status(code: Column) -> Column:
-    return F.when(code == 2, F.lit(True)).when(code == 0, F.lit(False))
+    return F.array(F.lit(False), F.lit(None), F.lit(True))[code]
 
 
 def _best_parent_status(
@@ -189,6 +188,15 @@ def _letter(x: Column, gendered: bool) -> Column:
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once a row.
+
+    Spark copies an expression into the place where it is used, even into a
+    function that runs for every member.  As an element of a list it isn't.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def with_people(df: DataFrame, members: str = "members") -> DataFrame:
     """Add ``people``: kept members with role, parent status and sibling labels.
 
@@ -201,67 +209,51 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
     respondent = F.try_element_at(
         F.filter(k, lambda x: F.lower(F.trim(x["relationship"])) == "self"), F.lit(1)
     )
-    staged = staged.withColumns(
-        {
-            "_resp_slot": respondent["slot"],
-            "_resp_gender": respondent["gender"],
-            # exists() is three-valued: a NULL relationship would make it
-            # NULL rather than false, so the test itself is made two-valued.
-            "_parent_listed": F.exists(
-                k, lambda x: F.coalesce(x["relationship"].isin(*PARENT_RELATIONSHIPS), F.lit(False))
-            ),
-            "_wife_slot": F.array_max(
-                F.transform(F.filter(k, lambda x: x["relationship"] == "wife"), lambda x: x["slot"])
-            ),
-            "_husband_slot": F.array_max(
-                F.transform(F.filter(k, lambda x: x["relationship"] == "husband"), lambda x: x["slot"])
-            ),
-        }
+
+    def last_slot(relationship: str) -> Column:
+        return F.array_max(F.transform(F.filter(k, lambda x: x["relationship"] == relationship), lambda x: x["slot"]))
+
+    home = F.struct(
+        respondent.alias("respondent"),
+        # exists() is three-valued: a NULL relationship would make it
+        # NULL rather than false, so the test itself is made two-valued.
+        F.exists(k, lambda x: F.coalesce(x["relationship"].isin(*PARENT_RELATIONSHIPS), F.lit(False))).alias("parent_listed"),
+        last_slot("wife").alias("wife_slot"),
+        last_slot("husband").alias("husband_slot"),
     )
-    roles = F.transform(
-        k,
-        lambda x: x.withField(
-            "family_role",
-            _role(
-                x,
-                F.col("_resp_slot"),
-                F.col("_resp_gender"),
-                F.col("_parent_listed"),
-                F.col("_wife_slot"),
-                F.col("_husband_slot"),
+    # Members are wide, so what is found out about them is kept beside them, in
+    # narrow entries of the same order, and added to them once at the end.
+    roles = _once(
+        home,
+        lambda h: F.transform(
+            k,
+            lambda x: F.struct(
+                _role(
+                    x, h["respondent"]["slot"], h["respondent"]["gender"], h["parent_listed"], h["wife_slot"], h["husband_slot"]
+                ).alias("family_role"),
+                *[x[c].alias(c) for c in ("gender", "dob", "has_bocw_card", "has_uow_card", "job_type")],
             ),
         ),
     )
     staged = staged.withColumn("_roles", roles)
     p = F.col("_roles")
-    staged = staged.withColumns(
-        {
-            "_parent_builder": _best_parent_status(p, "has_bocw_card", "bocw"),
-            "_parent_unorganised": _best_parent_status(p, "has_uow_card", "uow"),
-            "_father_builder": _best_parent_status(p, "has_bocw_card", "bocw", ("father",)),
-            "_father_card": _best_card(p, "father"),
-            "_mother_card": _best_card(p, "mother"),
-        }
-    )
-    ranked = F.transform(p, lambda x: x.withField("_rank", _rank(p, x)))
-    staged = staged.withColumn("_ranked", ranked)
-    people = F.transform(
-        "_ranked",
-        lambda x: x.withField("parent_builder", F.col("_parent_builder"))
-        .withField("parent_unorganised", F.col("_parent_unorganised"))
-        .withField("father_builder", F.col("_father_builder"))
-        .withField("father_card", F.col("_father_card"))
-        .withField("mother_card", F.col("_mother_card"))
-        .withField("sibling_label", F.concat(_letter(x, True), x["_rank"]))
-        .withField("child_label", F.concat(_letter(x, False), x["_rank"]))
-        .dropFields("_rank"),
-    )
-    return staged.withColumn("people", people).drop(
-        "_ranked",
-        "_kept", "_resp_slot", "_resp_gender", "_parent_listed", "_wife_slot",
-        "_husband_slot", "_roles", "_parent_builder", "_parent_unorganised",
-        "_father_builder", "_father_card", "_mother_card",
+    parents = F.struct(
+        _best_parent_status(p, "has_bocw_card", "bocw").alias("parent_builder"),
+        _best_parent_status(p, "has_uow_card", "uow").alias("parent_unorganised"),
+        _best_parent_status(p, "has_bocw_card", "bocw", ("father",)).alias("father_builder"),
+        _best_card(p, "father").alias("father_card"),
+        _best_card(p, "mother").alias("mother_card"),
     )
+    ranked = F.transform(p, lambda x: F.struct(x["family_role"].alias("family_role"), x["gender"].alias("gender"), _rank(p, x).alias("rank")))
+
+    def person(x: Column, r: Column, of: Column) -> Column:
+        x = x.withField("family_role", r["family_role"])
+        for name in ("parent_builder", "parent_unorganised", "father_builder", "father_card", "mother_card"):
+            x = x.withField(name, of[name])
+        return x.withField("sibling_label", F.concat(_letter(r, True), r["rank"])).withField("child_label", F.concat(_letter(r, False), r["rank"]))
+
+    people = _once(parents, lambda of: F.zip_with(k, ranked, lambda x, r: person(x, r, of)))
+    return staged.withColumn("people", people).drop("_kept", "_roles")
 
 
 def explode_people(df: DataFrame, keep: list[str]) -> DataFrame:

@@ -127,3 +127,11 @@ def test_null_relationship_does_not_block_spouse_role(spark):
     ])])
     assert out[("h7", 1)]["family_role"] == "father"
     assert out[("h7", 3)]["family_role"] == "mother"
+
+
+def test_facts_about_a_household_are_not_computed_for_every_member(spark):
+    df = hh.with_people(frame(spark, [doc("h", [member("Asha", "self")])])).select("people")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    # Each name is cleaned in one place, and so is each parent's card looked up.
+    assert plan.count("regexp_replace(") == 1
+    assert plan.count("= father)") == 2
