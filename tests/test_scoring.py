@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from rulescore.operators.rules import CatalogError, Criterion, Rule, load_rules
 from rulescore.operators.scoring import criterion_statuses, score, verdicts
+from rulescore.plans.survey import pivoted_results, wide_results
 
 STUDY = Rule(
     name="study grant",
@@ -134,3 +135,16 @@ def test_code_for_many_rules_stays_small_enough_to_compile(spark, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM never compiles a method of more than 8,000 bytes.
     assert sizes and max(sizes) < 8000
+
+
+def test_wide_rows_are_made_before_the_shuffle(spark):
+    subjects = _subjects(spark)
+    statuses, scores = criterion_statuses(subjects, [STUDY], ["id"]), score(subjects, [STUDY], ["id"])
+    wide = pivoted_results(subjects, statuses, scores, [STUDY], ["id"])
+    # One shuffle each for the criteria and the outcomes: no other grouping comes before that by person.
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+    assert _values(wide) == _values(wide_results(subjects, [STUDY]))
+
+
+def _values(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
