@@ -78,8 +78,29 @@ def write_part(rows: DataFrame, path: str, key: str | None = None) -> None:
     writer = writer.write.mode("overwrite").option("partitionOverwriteMode", "static")
     (writer if key is None else writer.partitionBy("bucket")).parquet(path)
     if key is not None:
-        # Without a row there is no bucket; this file still tells the columns.
-        rows.sparkSession.createDataFrame([], rows.drop("bucket").schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/bucket=-1")
+        _write_columns(rows, path)
+
+
+def _write_columns(rows: DataFrame, path: str) -> None:
+    # Without a row there is no bucket; this file still tells the columns.
+    rows.sparkSession.createDataFrame([], rows.drop("bucket").schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/bucket=-1")
+
+
+def write_buckets(rows: DataFrame, path: str, key: str) -> None:
+    """Write wide rows in buckets of ``key`` as they are read, without a shuffle.
+
+    Every task keeps a file open for each bucket, so nothing is sorted either.
+    That makes more files than ``write_part`` does, up to ``BUCKETS`` a task.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(BUCKETS + 1))
+    try:
+        writer = rows.withColumn("bucket", bucket_of(key)).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").parquet(path)
+    finally:
+        conf.set(setting, before)
+    _write_columns(rows, path)
 
 
 def append_version(spark: SparkSession, path: str, parts: dict[str, DataFrame], version: int | None = None, key: str | None = None) -> int:

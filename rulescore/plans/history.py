@@ -8,13 +8,13 @@ others stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rulescore.operators.households import pincode_text
 from rulescore.operators.latest import latest_per_key
-from rulescore.operators.snapshots import bucket_of, buckets_of, current_version, read_part, read_replaced, replace_by_key, write_part
+from rulescore.operators.snapshots import bucket_of, buckets_of, current_version, read_part, read_replaced, replace_by_key, write_buckets
 from rulescore.session import table_dir
 from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_table
@@ -23,16 +23,61 @@ KEY, TIME = "household_id", "received_at"
 PERIOD_COLUMNS = [KEY, "valid_from", "valid_to", "changed_fields"]
 
 
+def _ranks() -> dict[str, Column]:
+    """What decides, after ``surveyed_at``, which of several submissions counts."""
+    return {"_size": F.when(F.col("members").isNull(), 0).otherwise(F.size("members")), "_pincode": pincode_text(F.col("location"))}
+
+
 def submissions(rows: DataFrame) -> DataFrame:
     """One row per household and time of arrival.
 
     Of rows that share both, the one surveyed last counts, then that with most
     members, the greatest postal code, and the greatest other columns in order.
     """
-    ranks = {"_size": F.when(F.col("members").isNull(), 0).otherwise(F.size("members")), "_pincode": pincode_text(F.col("location"))}
+    ranks = _ranks()
     return latest_per_key(rows.withColumns(ranks), F.struct(KEY, TIME), ["surveyed_at", *ranks]).drop(*ranks)
 
 
+def marks(rows: DataFrame) -> dict[str, Column]:
+    """For each column of answers a short value that is equal where the answers are.
+
+    Texts are short already; lists and structs, which make up most of a
+    submission, are replaced by a digest of 128 bits.
+    """
+
+    def mark(name: str, dtype: str) -> Column:
+        if not dtype.startswith(("array", "struct")):
+            return F.col(name)
+        return F.substring(F.unhex(F.sha2(F.to_json(name, {"ignoreNullFields": "true"}), 256)), 1, 16)
+
+    return {c: mark(c, t) for c, t in rows.dtypes if c not in (KEY, TIME, "surveyed_at")}
+
+
+def marked_versions(rows: DataFrame, path: str, version: int) -> DataFrame:
+    """The rows of ``submissions`` with marks for answers, as a table under ``path``.
+
+    Only marks are shuffled.  Whole submissions are compared just for the
+    households and times at which different ones rank alike.
+    """
+    found = marks(rows)
+    one = F.xxhash64(*found.values(), *[m.isNull() for m in found.values()])
+    rank = F.struct("surveyed_at", *[c.alias(name) for name, c in _ranks().items()])
+    fields = F.struct(*[m.alias(c) for c, m in found.items()])
+    narrow = rows.select(KEY, TIME, rank.alias("rank"), one.alias("one"), fields.alias("fields"))
+    # The highest-ranking rows are alike if the greatest of their hashes is also the least.
+    greatest = narrow.groupBy(KEY, TIME).agg(F.max(F.struct("rank", "one", "fields")).alias("last"), F.max(F.struct("rank", F.bitwise_not("one").alias("not"))).alias("least"))
+    tied = F.col("last.one") != F.bitwise_not(F.col("least.not"))
+    versions = write_table(greatest.select(KEY, TIME, "last.fields.*", tied.alias("tied")), f"{path}/versions/version={version}")
+    # As a table of its own its size is known, so few ties are sent to the submissions.
+    ties = write_table(versions.filter("tied").select(KEY, TIME), f"{path}/ties/version={version}")
+    versions = versions.filter("NOT tied").drop("tied")
+    if ties.isEmpty():
+        return versions
+    resolved = submissions(rows.join(ties, [KEY, TIME], "left_semi").select(rows.columns))
+    resolved = resolved.select(KEY, TIME, *[m.alias(c) for c, m in marks(resolved).items()])
+    return versions.unionByName(write_table(resolved, f"{path}/resolved/version={version}"))
+
+
 def periods(versions: DataFrame) -> DataFrame:
     """household_id, valid_from, valid_to and changed_fields of each version.
 
@@ -65,14 +110,18 @@ def add_submissions(spark: SparkSession, rows: DataFrame, path: str, version: in
     Only the buckets of their households are read, and only the periods of
     these households are written.
     """
+    newest = current_version(spark, path)
     if version is None:
-        newest = current_version(spark, path)
         version = 0 if newest is None else newest + 1
-    write_part(submissions(rows), f"{path}/submissions/version={version}", KEY)
-    touched = spark.read.parquet(f"{path}/submissions/version={version}").select(KEY).distinct()
-    stored = read_part(spark, path, "submissions", version, buckets_of(touched, KEY)).drop("version", "bucket")
-    versions = write_table(submissions(stored.join(touched, KEY, "left_semi")), f"{path}/versions/version={version}")
-    return replace_by_key(spark, path, periods(versions), KEY, version, touched, bucketed=True)
+    brought = f"{path}/submissions/version={version}"
+    write_buckets(rows, brought, KEY)
+    touched = spark.read.parquet(brought).select(KEY).distinct()
+    if newest is None:
+        stored = spark.read.parquet(brought).drop("bucket")
+    else:
+        stored = read_part(spark, path, "submissions", version, buckets_of(touched, KEY)).drop("version", "bucket")
+        stored = stored.join(touched, KEY, "left_semi")
+    return replace_by_key(spark, path, periods(marked_versions(stored, path, version)), KEY, version, touched, bucketed=True)
 
 
 def read_history(spark: SparkSession, path: str, household_id: str | None = None) -> DataFrame:

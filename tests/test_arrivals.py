@@ -114,3 +114,21 @@ def test_history_grows_in_any_order(spark, data_dir):
     bucket = spark.range(1).select(bucket_of(F.lit(busiest)).alias("b")).first().b
     plan = alone._jdf.queryExecution().executedPlan().toString()
     assert "bucket#" in plan and all(f"= {bucket})" in line for line in plan.splitlines() if "PartitionFilters" in line)
+
+
+def test_history_compares_marks_and_resolves_ties_by_whole_submissions(spark):
+    at = datetime.datetime(2025, 1, 1)
+
+    def submission(day, pincode, *names):
+        members = [{"name": n} for n in names]
+        return ("h", at, at + datetime.timedelta(days=day), {"pincode": pincode}, members)
+
+    # Made-up submissions: on day 1 two rank alike and differ in a name only.
+    rows = [submission(0, "1", "Asha", "Ravi"), submission(1, "1", "Asha", "Ravi"), submission(1, "1", "Asha", "Mina"), submission(2, "2", "Asha", "Ravi")]
+    schema = "household_id string, surveyed_at timestamp_ntz, received_at timestamp_ntz, location struct<pincode: string, village: string>, members array<struct<name: string>>"
+    path = _fresh("history-ties")
+    history.add_submissions(spark, spark.createDataFrame(rows, schema), path)
+    found = history.read_history(spark, path).orderBy("valid_from").collect()
+    assert [r.changed_fields for r in found] == [None, [], ["location"]]
+    stored = dict(spark.read.parquet(f"{path}/versions").dtypes)
+    assert (stored["members"], stored["location"]) == ("binary", "binary")
