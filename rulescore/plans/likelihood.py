@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescore.operators.rules import Rule
-from rulescore.operators.scoring import holds, nested_results
+from rulescore.operators.scoring import holds, nested_results, with_flags
 from rulescore.plans.households import DEFAULT_AS_OF, SUBJECT_KEYS, household_rules, household_subjects
 from rulescore.session import run_dir
 from rulescore.sources.sinks import write_table
@@ -36,22 +37,31 @@ def undecided(subjects: DataFrame, rules: Sequence[Rule], keep: Sequence[str]) -
     return pairs.filter((F.col("n_fail") == 0) & (F.size("probes") > 0)).select(*keep, "rule_name", F.array_sort("probes").alias("probes"), "n_pass")
 
 
+def _all(tests: Iterable[Column]) -> Column:
+    return reduce(Column.__and__, tests, F.lit(True))
+
+
 def hidden_outcomes(subjects: DataFrame, rules: Sequence[Rule], probes: Sequence[str], derived: Mapping[str, Sequence[str]]) -> DataFrame:
     """For people who gave the answers ``probes``: the columns of ``ALIKE`` if the
-    answers were hidden, how many people they describe, and how many qualify."""
+    answers were hidden, how many people they describe, and how many qualify.
+
+    A person would then miss just these answers for a rule if each of them leaves
+    a criterion open and all criteria about other answers are met.
+    """
     known = subjects.filter(" AND ".join(f"`{p}` IS NOT NULL" for p in probes))
-    outcomes = []
-    for rule in rules:
-        met = F.lit(True)
-        for c in rule.criteria:
-            met = met & holds(c.predicate)
-        outcomes.append(F.when(met, F.lit(rule.name)))
+    qualifies = {f"_q{i}": _all(holds(c.predicate) for c in rule.criteria) for i, rule in enumerate(rules)}
     types = dict(subjects.dtypes)
     hidden = {c: F.lit(None).cast(types[c]) for p in probes for c in (p, *derived.get(p, ())) if c in types}
-    blanked = known.withColumn("_qualifies", F.array_compact(F.array(*outcomes))).withColumns(hidden)
-    same = F.col("probes") == F.array(*[F.lit(p) for p in sorted(probes)])
-    found = undecided(blanked, rules, ["_qualifies"]).filter(same)
-    return found.groupBy(*ALIKE).agg(F.count(F.lit(1)).alias("n_known"), F.count_if(F.array_contains("_qualifies", F.col("rule_name"))).alias("n_qualify"))
+    staged, flags = with_flags(known.withColumns(qualifies).withColumns(hidden), rules, list(qualifies))
+    outcomes = []
+    for rule, qualified in zip(rules, qualifies):
+        flags.scoped(rule)
+        others = [flags.passes(c) for c in rule.criteria if c.probe is not None and c.probe not in probes]
+        left_open = [~_all(flags.passes(c) for c in rule.criteria if c.probe == p) for p in probes]
+        n_pass = reduce(Column.__add__, [flags.passes(c).cast("int") for c in rule.criteria])
+        outcomes.append(F.struct(F.lit(rule.name).alias("rule_name"), n_pass.alias("n_pass"), _all(others + left_open).alias("alike"), F.col(qualified).alias("qualifies")))
+    found = staged.select(F.inline_outer(F.array(*outcomes))).filter("alike").withColumn("probes", F.array(*[F.lit(p) for p in sorted(probes)]))
+    return found.groupBy(*ALIKE).agg(F.count(F.lit(1)).alias("n_known"), F.count_if("qualifies").alias("n_qualify"))
 
 
 def likelihoods(subjects: DataFrame, rules: Sequence[Rule], keys: Sequence[str], derived: Mapping[str, Sequence[str]] = DERIVED) -> DataFrame:

@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rulescore.operators.rules import rules_from_rows
+from rulescore.operators.rules import Criterion, Rule, rules_from_rows
 from rulescore.operators.scoring import criterion_statuses
 from rulescore.plans import cohorts, likelihood, questions, survey, versions
 from rulescore.plans.households import SUBJECT_KEYS, household_rules, household_subjects
@@ -93,3 +93,12 @@ def test_stored_long_results_give_the_wide_ones(spark, data_dir):
     scores = spark.createDataFrame([], "household_id string, slot int, rule_name string, eligible boolean, score double")
     pivoted = survey.pivoted_results(household_subjects(spark, base), statuses, scores, household_rules(spark, base), SUBJECT_KEYS)
     assert pivoted.columns == want.columns and pivoted.filter(F.col("slot") > 0).count() == 0
+
+
+def test_hidden_answers_are_judged_without_functions_over_lists(spark):
+    rule = Rule("grant", (Criterion(1, "a = 1", "a"), Criterion(2, "b = 1 OR c = 1", "b"), Criterion(3, "c = 1", None)))
+    people = spark.createDataFrame([(1, 1, 1), (1, 0, 0), (0, 1, 1), (1, 1, 0), (None, 1, 1)], "a int, b int, c int")
+    found = likelihood.hidden_outcomes(people, [rule], ["a"], {})
+    # Whoever fails b isn't undecided when a is hidden, and whoever didn't answer a is no example.
+    assert {(r.n_pass, r.n_known, r.n_qualify) for r in found.collect()} == {(2, 2, 1), (1, 1, 0)}
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
