@@ -237,12 +237,15 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
     )
     staged = staged.withColumn("_roles", roles)
     p = F.col("_roles")
-    parents = F.struct(
-        _best_parent_status(p, "has_bocw_card", "bocw").alias("parent_builder"),
-        _best_parent_status(p, "has_uow_card", "uow").alias("parent_unorganised"),
-        _best_parent_status(p, "has_bocw_card", "bocw", ("father",)).alias("father_builder"),
-        _best_card(p, "father").alias("father_card"),
-        _best_card(p, "mother").alias("mother_card"),
+    parents = _once(
+        F.filter(p, lambda y: y["family_role"].isin(*PARENT_RELATIONSHIPS)),
+        lambda of: F.struct(
+            _best_parent_status(of, "has_bocw_card", "bocw").alias("parent_builder"),
+            _best_parent_status(of, "has_uow_card", "uow").alias("parent_unorganised"),
+            _best_parent_status(of, "has_bocw_card", "bocw", ("father",)).alias("father_builder"),
+            _best_card(of, "father").alias("father_card"),
+            _best_card(of, "mother").alias("mother_card"),
+        ),
     )
     ranked = F.transform(p, lambda x: F.struct(x["family_role"].alias("family_role"), x["gender"].alias("gender"), _rank(p, x).alias("rank")))
 

@@ -4,9 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from rulescore.functions.dates import completed_years, iso_z_date, years_crossed
+from rulescore.functions.dates import completed_years, iso_z_date, survey_date, years_crossed
 from rulescore.functions.similarity import best_match, ratio_percent
-from rulescore.functions.text import collapse_whitespace, tristate
+from rulescore.functions.text import collapse_whitespace, domain, tristate
 
 
 def test_ratio_percent_matches_hand_count():
@@ -55,3 +55,17 @@ def test_survey_parent_listed_ignores_null_relationships(spark):
         "m array<struct<is_respondent:boolean,relationship:string>>",
     )
     assert df.select(parent_listed(F.col("m"))).first()[0] is False
+
+
+def test_each_answer_is_lower_cased_once(spark):
+    df = spark.createDataFrame([(" Yes ",), ("NO",), ("unknown",), ("",), (None,)], "a string")
+    for cleaned, want in ((tristate("a"), [True, False, None, None, None]), (domain("a", ("yes", "no")), ["yes", "no", None, None, None])):
+        found = df.select(cleaned.alias("x"))
+        assert [r.x for r in found.collect()] == want
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
+def test_survey_dates_are_whole_and_real(spark):
+    days = [" 29-02-2024 ", "29-02-2023", "1-2-2024", "01-02-2024\n", "01-02-2024x", "2024-02-01", "", None]
+    found = spark.createDataFrame([(d,) for d in days], "d string").select(survey_date("d").alias("x")).collect()
+    assert [str(r.x) for r in found] == ["2024-02-29"] + ["None"] * 7
