@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -210,7 +211,8 @@ def household_tables_export(
 ) -> DataFrame:
     """Store locations, families and members of the latest submissions; count them back."""
     out = out_dir or run_dir(spark, "household_tables_export", base_dir)
-    families = hp.household_families_clean(spark, base_dir)
+    # Kept for two writes, so that the submissions are read and compared once.
+    families = hp.household_families_clean(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
     location_cols = ["location_type", "pincode", "ward_number", "village"]
     locations = families.select("household_id", *location_cols)
     family_only = families.drop(*location_cols)
@@ -224,11 +226,14 @@ def household_tables_export(
         *hh.MEMBER_COLUMNS,
         "family_role",
     )
-    written = {
-        "locations": (write_table(locations, f"{out}/locations"), "household_id"),
-        "families": (write_table(family_only, f"{out}/families"), "household_id"),
-        "members": (write_table(members, f"{out}/members"), "member_id"),
-    }
+    try:
+        written = {
+            "locations": (write_table(locations, f"{out}/locations"), "household_id"),
+            "families": (write_table(family_only, f"{out}/families"), "household_id"),
+        }
+    finally:
+        families.unpersist()
+    written["members"] = (write_table(members, f"{out}/members"), "member_id")
     counts = [
         t.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"), F.count_distinct(k).alias("n_keys"))
         for name, (t, k) in written.items()

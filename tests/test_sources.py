@@ -6,7 +6,7 @@ import tempfile
 from rulescore.operators import households as hh
 from rulescore.plans import households as hp
 from rulescore.plans import reports
-from rulescore.sources.sinks import write_wide_csv
+from rulescore.sources.sinks import write_table, write_wide_csv
 from rulescore.sources.tables import (
     read_json_documents,
     read_multi_header_csv,
@@ -87,6 +87,18 @@ def test_stored_tables_screening_equals_documents(spark, data_dir):
     assert stored.exceptAll(direct).count() == 0
 
 
+def test_family_rows_are_found_once_for_both_their_tables(spark, data_dir, monkeypatch):
+    plans = []
+
+    def write(df, path):
+        plans.append(df._jdf.queryExecution().withCachedData().toString())
+        return write_table(df, path)
+
+    monkeypatch.setattr(reports, "write_table", write)
+    reports.household_tables_export(spark, os.path.join(data_dir, "odd"), tempfile.mkdtemp(prefix="tables-", dir="/tmp"))
+    assert ["InMemoryRelation" in plan for plan in plans] == [True, True, False]
+
+
 def test_rule_csv_reader_and_load(spark):
     from rulescore.operators.rules import load_rules
 
