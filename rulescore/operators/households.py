@@ -12,7 +12,6 @@ stream, where ranking windows are not allowed.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from rulescore.functions.text import (
     blank_to_null,
 )
 from rulescore.operators.latest import latest_per_key
-from rulescore.operators.arrays import explode_structs
+from rulescore.operators.arrays import explode_structs, once
 
 GENDERS = ("male", "female", "other")
 ROLES = ("grandparent", "father", "mother", "child", "in-law", "other")
@@ -59,6 +58,9 @@ MEMBER_COLUMNS = [
     "uow_card_issue_date",
 ]
 
+# Day of birth, in days since 1970, of members who don't tell it: before any other.
+UNKNOWN_BIRTH = -(2**31)
+
 FEATURE_COLUMNS = [
     "family_role",
     "parent_builder",
@@ -73,38 +75,38 @@ def latest_households(households: DataFrame) -> DataFrame:
     return latest_per_key(households, "household_id", ["received_at", "surveyed_at"])
 
 
-def clean_member(m: Column, slot: Column) -> Column:
-    """One raw member struct to a typed, cleaned struct carrying its slot."""
+def household_answers(m: Column, slot: Column) -> Column:
+    """The cleaned answers of one raw member that household features read, with its slot."""
     return F.struct(
         slot.alias("slot"),
         collapse_whitespace(m["name"]).alias("name"),
         domain(m["gender"], GENDERS).alias("gender"),
         survey_date(m["dob"]).alias("dob"),
         m["relationship_with_respondent"].alias("relationship"),
-        tristate(m["pregnancy"]).alias("pregnancy"),
         lower_text(m["job_type"]).alias("job_type"),
-        tristate(m["in_educational_institute"]).alias("in_educational_institute"),
-        number(m["tenth_percentage_marks"]).alias("tenth_percentage_marks"),
-        number(m["twelfth_percentage_marks"]).alias("twelfth_percentage_marks"),
         tristate(m["has_bocw_card"]).alias("has_bocw_card"),
-        survey_date(m["bocw_card_issue_date"]).alias("bocw_card_issue_date"),
         tristate(m["has_uow_card"]).alias("has_uow_card"),
-        survey_date(m["uow_card_issue_date"]).alias("uow_card_issue_date"),
         m["family_role"].alias("supplied_role"),
-        m["job"].alias("job"),
     )
 
 
-def cleaned_members(members: Column) -> Column:
-    """Every entry of a members list, cleaned, with its 1-based slot."""
-    return F.transform(
-        F.coalesce(members, F.array()), lambda m, i: clean_member(m, i + 1)
-    )
+def own_answers(m: Column) -> dict[str, Column]:
+    """The other answers of one raw member, cleaned: they only matter to itself."""
+    return {
+        "pregnancy": tristate(m["pregnancy"]),
+        "in_educational_institute": tristate(m["in_educational_institute"]),
+        "tenth_percentage_marks": number(m["tenth_percentage_marks"]),
+        "twelfth_percentage_marks": number(m["twelfth_percentage_marks"]),
+        "bocw_card_issue_date": survey_date(m["bocw_card_issue_date"]),
+        "uow_card_issue_date": survey_date(m["uow_card_issue_date"]),
+        "job": m["job"],
+    }
 
 
 def kept_members(members: Column) -> Column:
-    """Cleaned entries that have a usable name (not blank, not 'unknown')."""
-    return F.filter(cleaned_members(members), lambda x: (x["name"] != "") & (F.lower(x["name"]) != "unknown"))
+    """``household_answers`` of the entries that have a usable name (not blank, not 'unknown')."""
+    cleaned = F.transform(F.coalesce(members, F.array()), lambda m, i: household_answers(m, i + 1))
+    return F.filter(cleaned, lambda x: (x["name"] != "") & (F.lower(x["name"]) != "unknown"))
 
 
 def _role(x: Column, resp_slot: Column, resp_gender: Column, parent_listed: Column,
@@ -161,14 +163,12 @@ def _best_card(people: Column, role: str) -> Column:
 
 
 def _rank(people: Column, x: Column) -> Column:
-    """1 + members of x's (role, gender) group born later; NULL dob ranks last."""
+    """1 + members of x's (role, gender) group born later; an unknown birth ranks last."""
     later = F.filter(
         people,
-        lambda y: y["family_role"].eqNullSafe(x["family_role"])
-        & y["gender"].eqNullSafe(x["gender"])
-        & F.when(x["dob"].isNull(), y["dob"].isNotNull()).otherwise(y["dob"] > x["dob"]),
+        lambda y: (y["born"] > x["born"]) & y["family_role"].eqNullSafe(x["family_role"]) & y["gender"].eqNullSafe(x["gender"]),
     )
-    return (F.size(later) + 1).cast("string")
+    return F.size(later) + 1
 
 
 def _letter(x: Column, gendered: bool) -> Column:
@@ -188,17 +188,8 @@ def _letter(x: Column, gendered: bool) -> Column:
     )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once a row.
-
-    Spark copies an expression into the place where it is used, even into a
-    function that runs for every member.  As an element of a list it isn't.
-    """
-    return F.transform(F.array(value), use)[0]
-
-
 def with_people(df: DataFrame, members: str = "members") -> DataFrame:
-    """Add ``people``: kept members with role, parent status and sibling labels.
+    """Add ``people``: kept members with role, parent status and sibling rank.
 
     Every feature reads only the same row's members list, so the result of a
     household never depends on any other household.
@@ -221,9 +212,9 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
         last_slot("wife").alias("wife_slot"),
         last_slot("husband").alias("husband_slot"),
     )
-    # Members are wide, so what is found out about them is kept beside them, in
-    # narrow entries of the same order, and added to them once at the end.
-    roles = _once(
+    # Every step copies its entries, so what is found out about members is kept
+    # beside them, in narrow entries of the same order, and added once at the end.
+    roles = once(
         home,
         lambda h: F.transform(
             k,
@@ -231,13 +222,14 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
                 _role(
                     x, h["respondent"]["slot"], h["respondent"]["gender"], h["parent_listed"], h["wife_slot"], h["husband_slot"]
                 ).alias("family_role"),
-                *[x[c].alias(c) for c in ("gender", "dob", "has_bocw_card", "has_uow_card", "job_type")],
+                F.coalesce(F.unix_date(x["dob"]), F.lit(UNKNOWN_BIRTH)).alias("born"),
+                *[x[c].alias(c) for c in ("gender", "has_bocw_card", "has_uow_card", "job_type")],
             ),
         ),
     )
     staged = staged.withColumn("_roles", roles)
     p = F.col("_roles")
-    parents = _once(
+    parents = once(
         F.filter(p, lambda y: y["family_role"].isin(*PARENT_RELATIONSHIPS)),
         lambda of: F.struct(
             _best_parent_status(of, "has_bocw_card", "bocw").alias("parent_builder"),
@@ -247,21 +239,31 @@ def with_people(df: DataFrame, members: str = "members") -> DataFrame:
             _best_card(of, "mother").alias("mother_card"),
         ),
     )
-    ranked = F.transform(p, lambda x: F.struct(x["family_role"].alias("family_role"), x["gender"].alias("gender"), _rank(p, x).alias("rank")))
+    ranked = F.transform(p, lambda x: F.struct(x["family_role"].alias("family_role"), _rank(p, x).alias("sibling_rank")))
 
     def person(x: Column, r: Column, of: Column) -> Column:
-        x = x.withField("family_role", r["family_role"])
-        for name in ("parent_builder", "parent_unorganised", "father_builder", "father_card", "mother_card"):
-            x = x.withField(name, of[name])
-        return x.withField("sibling_label", F.concat(_letter(r, True), r["rank"])).withField("child_label", F.concat(_letter(r, False), r["rank"]))
+        return F.struct(
+            *[x[c].alias(c) for c in ("slot", "name", "gender", "dob", "relationship", "job_type", "has_bocw_card", "has_uow_card")],
+            *[r[c].alias(c) for c in ("family_role", "sibling_rank")],
+            *[of[c].alias(c) for c in ("parent_builder", "parent_unorganised", "father_builder", "father_card", "mother_card")],
+        )
 
-    people = _once(parents, lambda of: F.zip_with(k, ranked, lambda x, r: person(x, r, of)))
+    people = once(parents, lambda of: F.zip_with(k, ranked, lambda x, r: person(x, r, of)))
     return staged.withColumn("people", people).drop("_kept", "_roles")
 
 
-def explode_people(df: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per person of ``people`` with the ``keep`` columns of its row."""
-    return explode_structs(df, keep, "people", "slot")
+def explode_people(df: DataFrame, keep: list[str], members: str = "members") -> DataFrame:
+    """One row per person of ``people`` with the ``keep`` columns of its row.
+
+    What no other member depends on, the person's own answers and the sibling
+    labels, is found here: Spark compiles that code for rows, but not for the
+    entries of a list, and leaves out what a job doesn't read.
+    """
+    rows = explode_structs(df, [*keep, F.col(members).alias("_members")], "people", "slot")
+    rank = F.col("sibling_rank").cast("string")
+    row = F.struct(F.col("family_role").alias("family_role"), F.col("gender").alias("gender"))
+    labels = {"sibling_label": F.concat(_letter(row, True), rank), "child_label": F.concat(_letter(row, False), rank)}
+    return rows.withColumns(own_answers(F.get("_members", F.col("slot") - 1)) | labels).drop("_members", "sibling_rank")
 
 
 def member_rows(latest: DataFrame) -> DataFrame:

@@ -150,11 +150,10 @@ def household_card_gap_days(
 
 def feature_term(spark: SparkSession, base_dir: str, term: str = "Construction") -> DataFrame:
     """Whether each kept member's raw job text contains ``term`` (case-sensitive)."""
-    people = hh.explode_people(
-        latest(spark, base_dir, MEMBER_INPUT).withColumn("people", hh.kept_members(F.col("members"))),
-        ["household_id"],
-    )
-    return people.select("household_id", "slot", F.col("job").contains(term).alias("has_term"))
+    rows = latest(spark, base_dir, MEMBER_INPUT)
+    people = explode_structs(rows, ["household_id", "members"], hh.kept_members(F.col("members")), "slot")
+    job = F.get("members", F.col("slot") - 1)["job"]
+    return people.select("household_id", "slot", job.contains(term).alias("has_term"))
 
 
 def intake_rejects(latest_rows: DataFrame) -> DataFrame:

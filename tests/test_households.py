@@ -135,3 +135,21 @@ def test_facts_about_a_household_are_not_computed_for_every_member(spark):
     # Each name is cleaned in one place, and so is each parent's card looked up.
     assert plan.count("regexp_replace(") == 1
     assert plan.count("= father)") == 2
+
+
+def test_answers_that_a_job_does_not_read_are_not_cleaned(spark):
+    df = hh.explode_people(hh.with_people(frame(spark, [doc("h", [member("Asha", "self")])])), ["household_id"])
+    plan = df.select("slot", "family_role")._jdf.queryExecution().optimizedPlan().toString()
+    assert "relationship" in plan and "pregnancy" not in plan
+
+
+def test_own_answers_come_from_the_same_member_when_others_are_dropped(spark):
+    # Invented answers.
+    out = people(spark, [doc("h8", [
+        member("unknown", pregnancy="no", job="A", tenth_percentage_marks="50"),
+        member("Rita", gender="female", pregnancy="yes", job="B", tenth_percentage_marks="81.5", uow_card_issue_date="03-02-2024"),
+    ])])
+    assert list(out) == [("h8", 2)]
+    rita = out[("h8", 2)]
+    assert (rita["pregnancy"], rita["job"], rita["tenth_percentage_marks"]) == (True, "B", 81.5)
+    assert rita["uow_card_issue_date"] == dt.date(2024, 2, 3)
