@@ -12,6 +12,7 @@ from rulescore.operators.rules import Criterion, Rule, rules_from_rows
 from rulescore.operators.scoring import criterion_statuses
 from rulescore.plans import cohorts, likelihood, questions, survey, versions
 from rulescore.plans.households import SUBJECT_KEYS, household_rules, household_subjects
+from rulescore.sources.tables import read_table
 
 
 def _fresh(prefix):
@@ -102,3 +103,9 @@ def test_hidden_answers_are_judged_without_functions_over_lists(spark):
     # Whoever fails b isn't undecided when a is hidden, and whoever didn't answer a is no example.
     assert {(r.n_pass, r.n_known, r.n_qualify) for r in found.collect()} == {(2, 2, 1), (1, 1, 0)}
     assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_names_of_a_survey_are_cleaned_once(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    docs = survey.survey_documents(read_table(spark, base, "survey_wide"), survey._column_map(spark, base))
+    assert docs.select("members")._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 1
