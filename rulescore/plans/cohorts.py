@@ -34,12 +34,18 @@ def store_criteria(subjects: DataFrame, rules: Sequence[Rule], keys: Sequence[st
     (rule_name, criterion_ord, bucket, passes, unknown).
     """
     staged, flags = with_flags(subjects, rules, keys)
-    criteria = [(rule, c) for rule in rules for c in rule.criteria]
-    never = F.lit(False)
-    columns = {}
-    for i, (rule, c) in enumerate(criteria):
+    # Rules share many criteria, and one bitmap serves all that are alike.
+    columns, stored = {"never": F.lit(False)}, []
+    names: dict[tuple[str | None, ...], str] = {}
+    for rule, c in [(rule, c) for rule in rules for c in rule.criteria]:
         flags.scoped(rule)
-        columns |= {f"p{i}": flags.passes(c), f"u{i}": never if c.probe is None else flags.unknown(c)}
+        test = (rule.name if rule.features else None, c.predicate)
+        passes, unknown = names.setdefault(test, f"p{len(names)}"), "never"
+        columns[passes] = flags.passes(c)
+        if c.probe is not None:
+            unknown = names.setdefault((*test, c.probe), f"u{len(names)}")
+            columns[unknown] = flags.unknown(c)
+        stored.append((rule, c, passes, unknown))
     # Rows of one task get consecutive numbers, which fill its buckets.
     number = F.monotonically_increasing_id()
     flagged = write_table(staged.select(*keys, number.alias("number"), *[v.alias(k) for k, v in columns.items()]), f"{path}/flags")
@@ -47,8 +53,8 @@ def store_criteria(subjects: DataFrame, rules: Sequence[Rule], keys: Sequence[st
     write_table(flagged.select(*keys, *place), f"{path}/subjects")
     bitmaps = flagged.select(*place, *columns).groupBy("bucket").agg(*[F.bitmap_construct_agg(F.when(F.col(c), F.col("bit"))).alias(c) for c in columns])
     entries = [
-        F.struct(F.lit(r.name).alias("rule_name"), F.lit(c.ord).alias("criterion_ord"), F.col(f"p{i}").alias("passes"), F.col(f"u{i}").alias("unknown"))
-        for i, (r, c) in enumerate(criteria)
+        F.struct(F.lit(r.name).alias("rule_name"), F.lit(c.ord).alias("criterion_ord"), F.col(passes).alias("passes"), F.col(unknown).alias("unknown"))
+        for r, c, passes, unknown in stored
     ]
     write_table(bitmaps.select("bucket", F.inline(F.array(*entries))), f"{path}/criteria")
 

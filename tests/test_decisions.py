@@ -54,6 +54,17 @@ def test_cohorts_of_any_lists_equal_those_from_statuses(spark, data_dir):
         assert {tuple(r) for r in cohorts.cohort(spark, path, meets, lacks).collect()} == want
 
 
+def test_criteria_that_rules_share_are_stored_once(spark):
+    shared = [Criterion(1, "age > 17", "age"), Criterion(2, "tall", None)]
+    rules = [Rule("a", tuple(shared)), Rule("b", (*shared, Criterion(3, "age > 17", None)))]
+    subjects, path = spark.createDataFrame([(1, 20, True), (2, None, False)], "id int, age int, tall boolean"), _fresh("cohort")
+    cohorts.store_criteria(subjects, rules, ["id"], path)
+    # Who is over 17, for whom that is unknown, who is tall, and nobody.
+    assert len(spark.read.parquet(f"{path}/flags").columns) == len(["id", "number"]) + 4
+    assert {tuple(r) for r in cohorts.cohort(spark, path, [("b", 3)], [("a", 2)]).collect()} == set()
+    assert {tuple(r) for r in cohorts.cohort(spark, path, [], [("b", 1)]).collect()} == {(2, False)}
+
+
 def test_applications_keep_the_rules_of_their_day(spark):
     day = lambda text: datetime.date.fromisoformat(text)
     subjects = spark.createDataFrame(
