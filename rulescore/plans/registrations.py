double_registrations: shuffle each member once when looking for pairs

Symptom: The search for people registered twice shuffled 746 MB and read 1,109 MB of it for 53 MB of households.
Evidence: Every member was sent once for each of its rare letters, with a list of all letters: 5.1 million rows for 1.5 million members. Nearly all names have a space, which counted as the rarest letter, so the letters left no fewer pairs to compare.
Fix: Members are joined on birth date and postal code alone, with one narrow row each. Names that are too many edits apart are dropped in the join by the built-in levenshtein, then those with too few letters in common.
Effect: at 1 GB of input CPU 3994 -> 760 s, shuffle 8.24 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 72 -> 20 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 23952 -> 5068 s, shuffle 49.61 -> 26.56 GB, spill 40.81 -> 15.62 GB, read 3.07 -> 3.07 GB, longest task 132 -> 44 s, peak JVM execution memory of a task 1191 -> 1191 MB; with hot keys, at 1 GB of input CPU 4216 -> 810 s, shuffle 8.24 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 57 -> 21 s, peak JVM execution memory of a task 688 -> 688 MB.

@@ -7,45 +7,35 @@ from pyspark.sql import functions as F
 
 from rulescore.functions.similarity import similarity
 from rulescore.operators import households as hh
+from rulescore.operators.arrays import once
 from rulescore.plans.households import MEMBER_INPUT, latest
 
-# The commonest letters of names, from rarer to more common.
-COMMON_LETTERS = "kdmhtslurniea"
-
 
 def letters(name: Column) -> Column:
-    """The characters of a name as numbers, rare ones first, each with the number
-    of equal ones before it, so that common numbers of two names are common
-    characters."""
-    # From the highest bits: the rank, the character, the number of equal ones.
-    ranked = F.array_sort(F.transform(F.split(name, ""), lambda c: F.instr(F.lit(COMMON_LETTERS), c) * F.lit(1 << 21).cast("long") + F.ascii(c)))
-    return F.transform(ranked, lambda c, i: c * F.lit(1 << 20) + i + 1 - F.array_position(ranked, c))
+    """The characters of a name as numbers, each with the number of equal ones
+    before it, so that common numbers of two names are common characters."""
+    characters = F.array_sort(F.transform(F.split(name, ""), lambda c: F.ascii(c).cast("long")))
+    # The number of equal ones is in the lower bits.
+    return once(characters, lambda found: F.transform(found, lambda c, i: c * F.lit(1 << 32) + i + 1 - F.array_position(found, c)))
 
 
 def similar_members(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``members`` (household_id, slot, name, dob, pincode) of different
     households with equal dob and pincode and a name similarity of ``threshold``.
 
-    Names that similar share at least ``share`` of the characters of either, so
-    one of its first few ``letters`` is common to both.  Joining on such a
-    letter too leaves far fewer pairs than dob and pincode alone, and loses
-    none; the least common letter names the one row in which a pair counts.
+    Names that similar are few edits apart and have most of their letters in
+    common.  Both are checked in the join, the cheaper one first, and lose no
+    pair; the similarity itself is only found for the pairs that are left.
     """
-    share = threshold / (2 - threshold)
-
-    def first(found: str) -> Column:
-        size = F.size(found)
-        return F.slice(found, F.lit(1), F.least(size, size - F.ceil(size * share - 1e-9).cast("int") + 1))
-
-    rows = members.withColumn("letters", letters(F.col("name"))).withColumn("letter", F.explode(first("letters")))
-    a, b = (rows.select("dob", "pincode", "letter", *[F.col(c).alias(f"{c}_{side}") for c in ("household_id", "slot", "name", "letters")]) for side in "ab")
-    shared = 2 * F.size(F.array_intersect("letters_a", "letters_b"))
+    a, b = (members.select("dob", "pincode", *[F.col(c).alias(f"{c}_{side}") for c in ("household_id", "slot", "name")]) for side in "ab")
+    both = F.length("name_a") + F.length("name_b")
+    # -1 stands for more edits than the third argument.
+    edits = F.call_function("levenshtein", F.col("name_a"), F.col("name_b"), F.floor((1 - threshold) * both + 1e-9).cast("int"))
+    shared = 2 * F.size(F.array_intersect(letters(F.col("name_a")), letters(F.col("name_b"))))
     # Spark takes the rows for far fewer and smaller than they are, and would
     # send one side whole to every task.
-    pairs = a.hint("merge").join(b, ["dob", "pincode", "letter"]).filter(
-        (F.col("household_id_a") < F.col("household_id_b"))
-        & (F.col("letter") == F.array_min(F.array_intersect(first("letters_a"), first("letters_b"))))
-        & (shared >= threshold * (F.size("letters_a") + F.size("letters_b")) - 1e-9)
+    pairs = a.hint("merge").join(b, ["dob", "pincode"]).filter(
+        (F.col("household_id_a") < F.col("household_id_b")) & (edits >= 0) & (shared >= threshold * both - 1e-9)
     )
     found = pairs.select("household_id_a", "slot_a", "household_id_b", "slot_b", similarity("name_a", "name_b").alias("similarity"))
     return found.filter(F.col("similarity") >= threshold)

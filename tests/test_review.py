@@ -94,3 +94,20 @@ def test_similar_members_join_sends_no_side_whole(spark, capsys):
     similar_members(members.filter("slot > 0").limit(1), 0.85).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_similar_members_shuffles_each_member_once(spark, capsys):
+    members = spark.createDataFrame([("h1", 1, "asha", "1990-01-01", "1")], "household_id string, slot int, name string, dob string, pincode string")
+    similar_members(members, 0.85).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and "hashpartitioning(dob" in plan
+
+
+def test_similar_members_of_odd_rows(spark):
+    rows = [
+        ("h1", 1, "asha devi", "1990-01-01", "1"), ("h2", 1, "asha devi", "1990-01-01", "1"), ("h2", 1, "asha devi", "1990-01-01", "1"),
+        ("h3", 1, None, "1990-01-01", "1"), ("h3", 2, "asha devi", None, "1"), ("h3", 3, "asha devi", "1990-01-01", None),
+        ("h4", 1, "asha devi", "1990-01-01", "2"), (None, 1, "asha devi", "1990-01-01", "1"), ("h5", 1, "", "1990-01-01", "1"),
+    ]
+    members = spark.createDataFrame(rows, "household_id string, slot int, name string, dob string, pincode string")
+    assert rows_of(similar_members(members, 0.85)) == [("h1", 1, "h2", 1, 1.0)] * 2
