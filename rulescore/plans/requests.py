@@ -16,6 +16,12 @@ from rulescore.sources.sinks import write_table
 from rulescore.sources.tables import read_json_requests
 
 
+def request_documents(requests: DataFrame) -> DataFrame:
+    """The documents of readable requests, one a row."""
+    # For explode, Spark infers a filter on the list and parses every request again for it.
+    return requests.select(F.explode_outer("documents").alias("document")).filter("document IS NOT NULL").select("document.*")
+
+
 def request_screening(
     spark: SparkSession, folders: dict[str, str], rule_criteria: DataFrame, out_dir: str, as_of: str | _dt.date | None = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -31,8 +37,7 @@ def request_screening(
     for catalog, folder in folders.items():
         requests = read_json_requests(spark, folder, DOCUMENTS[catalog])
         rejects.append(requests.filter("NOT readable").select(F.lit(catalog).alias("catalog"), "request"))
-        documents = requests.select(F.explode("documents").alias("document")).filter("document IS NOT NULL").select("document.*")
-        found = score(catalog_subjects(documents, catalog, as_of), catalogs[catalog], ["subject_id"])
+        found = score(catalog_subjects(request_documents(requests), catalog, as_of), catalogs[catalog], ["subject_id"])
         scores.append(found.select(F.lit(catalog).alias("catalog"), "subject_id", "rule_name", "eligible", "score"))
     write_table(reduce(DataFrame.unionByName, rejects), f"{out_dir}/rejects")
     return write_table(reduce(DataFrame.unionByName, scores), f"{out_dir}/results")

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rulescore.operators.survey import typed_cell
-from rulescore.plans.requests import request_screening
+from rulescore.plans.requests import request_documents, request_screening
 from rulescore.plans.survey import typed_survey_documents
 from rulescore.sources.tables import read_json_requests, read_survey_csv
 
@@ -34,6 +34,17 @@ def test_requests_are_scored_and_broken_ones_kept(spark):
     assert read_json_requests(spark, folder, "workers").count() == 4
 
 
+def test_documents_of_odd_requests_are_parsed_once(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="requests-", dir="/tmp")
+    lists = [[], None, [None, {"worker_id": "w1"}], [{}], [{"worker_id": "w1"}]]
+    with open(f"{folder}/requests.json", "w") as file:
+        file.write("\n".join([*(json.dumps({"beneficiaries": x}) for x in lists), '{"beneficiaries": 1}', "{"]))
+    documents = request_documents(read_json_requests(spark, folder, "workers"))
+    assert sorted(str(r.worker_id) for r in documents.collect()) == ["None", "w1", "w1"]
+    documents.explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_typed_cells(spark):
     cases = {
         "string": [("  a\n", "  a\n"), (" \t", None), ("", None), (None, None)],
