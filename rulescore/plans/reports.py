followup_question_list: score each member once

Symptom: Listing the answers to collect took 3,188 CPU seconds a GB of households, nearly all of it after the only shuffle.
Evidence: The filter for members with at least one open rule was pushed below the scoring. The plan held all rules, and the cleaning of the answers they read, a second time in that filter; the stage took 161 task seconds.
Fix: The result row of a member is built first and filtered after it has been taken out with explode_structs, which Spark doesn't push down.
Effect: at 1 GB of input CPU 2568 -> 1046 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 15081 -> 5848 s, shuffle 20.88 -> 20.88 GB, spill 15.47 -> 15.40 GB, read 2.94 -> 2.94 GB, longest task 94 -> 49 s, peak JVM execution memory of a task 1091 -> 1091 MB; with hot keys, at 1 GB of input CPU 2670 -> 1068 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 47 -> 16 s, peak JVM execution memory of a task 654 -> 654 MB.

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulescore.operators.arrays import explode_structs
 from rulescore.operators.households import pincode_text
 from rulescore.operators.latest import row_fingerprint
 from rulescore.operators.rules import Rule, catalog_rules, display_labels
@@ -99,15 +100,13 @@ def followup_question_list(
         lambda o: (o["score"] < 1) & (o["score"] >= threshold) & (o["n_fail"] == 0),
     )
     staged = staged.select("household_id", "slot", near.alias("_near"))
-    return staged.filter(F.size("_near") > 0).select(
-        "household_id",
-        "slot",
+    follow_up = F.struct(
         F.size("_near").cast("int").alias("n_rules"),
         F.array_max(F.transform("_near", lambda o: o["score"])).alias("best_score"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("_near", lambda o: o["probes"])))).alias(
-            "questions"
-        ),
+        F.array_sort(F.array_distinct(F.flatten(F.transform("_near", lambda o: o["probes"])))).alias("questions"),
     )
+    # A filter on _near itself would be pushed below the scoring and score every member twice.
+    return explode_structs(staged, ["household_id", "slot"], F.array(follow_up), "n_rules").filter("n_rules > 0")
 
 
 def household_benefit_counts(

@@ -1,9 +1,11 @@
 """Household features on invented documents (names and ids are made up)."""
 
 import datetime as dt
+import tempfile
 
 from rulescore.operators import households as hh
-from rulescore.sources.schemas import HOUSEHOLDS, MEMBER
+from rulescore.plans.reports import followup_question_list
+from rulescore.sources.schemas import HOUSEHOLDS, MEMBER, TABLES
 
 
 def member(name, rel=None, gender=None, dob=None, role=None, card=None, job_type=None, **kw):
@@ -153,3 +155,23 @@ def test_own_answers_come_from_the_same_member_when_others_are_dropped(spark):
     rita = out[("h8", 2)]
     assert (rita["pregnancy"], rita["job"], rita["tenth_percentage_marks"]) == (True, "B", 81.5)
     assert rita["uow_card_issue_date"] == dt.date(2024, 2, 3)
+
+
+def test_follow_up_scores_each_member_once(spark, capsys):
+    base = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    docs = [
+        doc("h1", [member("Asha", gender="female"), member("Ravi", gender="male"), member(" "), member(None), member("Mina")]),
+        doc("h2", None), doc("h3", []), doc("h4", [member("Uma")], received="2025-01-01 00:00:00"), doc("h4", [member("Uma", gender="male")]),
+    ]
+    frame(spark, docs + docs[:1]).write.parquet(f"{base}/households.parquet")
+    blank = dict.fromkeys(f.name for f in TABLES["rule_criteria"].fields)
+    criteria = [("gender = 'female'", "gender"), ("has_uow_card", "has_uow_card")]
+    rules = [blank | {"catalog": "household", "rule_name": "grant", "rule_ord": 1, "criterion_ord": i, "predicate": p, "probe": c} for i, (p, c) in enumerate(criteria, 1)]
+    spark.createDataFrame(rules, TABLES["rule_criteria"]).write.parquet(f"{base}/rule_criteria.parquet")
+    found = followup_question_list(spark, base, threshold=0.0005)
+    assert sorted((r.household_id, r.slot, r.n_rules, r.best_score, r.questions) for r in found.collect()) == [
+        ("h1", 1, 1, 0.5005, ["has_uow_card"]), ("h1", 5, 1, 0.001, ["gender", "has_uow_card"]),
+    ]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "inline" in plan and not any("named_struct(rule_name" in line for line in plan.splitlines() if "Filter" in line)
